@@ -497,3 +497,45 @@ def publish_metrics(spark: SparkSession, root: str, url: str | None = None) -> D
     publish(metrics, url, "daily_campaign_sales")
     publish(metrics, url, "daily_campaign_sales")
     return read_published(spark, url, "daily_campaign_sales")
+
+
+# ---------------------------------------------------------------- raw landing lines
+
+def parse_session_lines(spark: SparkSession, root: str) -> DataFrame:
+    from daymark.sources.raw_lines import parse_lines
+
+    return parse_lines(Tables(spark, root).raw_lines, SESSIONS)
+
+
+def parse_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    from daymark.sources.raw_lines import parse_lines
+
+    return parse_lines(Tables(spark, root).raw_lines, ORDERS)
+
+
+def parse_product_lines(spark: SparkSession, root: str) -> DataFrame:
+    from daymark.sources.raw_lines import parse_lines
+
+    return parse_lines(Tables(spark, root).raw_lines, PRODUCTS)
+
+
+def check_landing_headers(spark: SparkSession, root: str) -> DataFrame:
+    from daymark.sources.raw_lines import check_headers
+
+    return check_headers(Tables(spark, root).raw_lines)
+
+
+def quarantine_session_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Split raw session lines into clean and quarantined; quarantine to a table, load the clean."""
+    from daymark.sources.raw_lines import quarantine_sessions
+
+    wh = _fresh(spark)
+    marked = quarantine_sessions(Tables(spark, root).raw_lines)
+    name = wh.table("sessions_quarantine")
+    bad = marked.where(F.col("status") == "quarantined").select("file_path", "line_no", "reason", "line", "file_date")
+    W.create_table(spark, name, bad.schema, "file_date")
+    W.append(spark, bad, name)
+    clean = marked.where(F.col("status") == "clean")
+    days = [r[0] for r in clean.select("file_date").distinct().collect()]
+    L.replace_fact_days(spark, wh.table(SESSIONS.table), L.fact_rows(SESSIONS, clean), days)
+    return marked.select("file_path", "line_no", "status", "reason", "line")

@@ -178,6 +178,15 @@ def _has_dynamic_overwrite(spark: SparkSession, name: str) -> bool:
 
 # ---------------------------------------------------------------- writes
 
+def refresh(spark: SparkSession, name: str) -> None:
+    """Drop cached file listings of a table in this session.
+
+    A write issued from another session (a streaming micro-batch runs in a clone of
+    the session that started it) only refreshes that session's cache.
+    """
+    spark.catalog.refreshTable(name)
+
+
 def align_to_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Select the table's columns by name, in table order, cast to the table's types.
 
@@ -202,6 +211,7 @@ def add_columns(spark: SparkSession, name: str, columns: Sequence[tuple[str, str
     if columns:
         ddl = ", ".join(f"`{c}` {t}" for c, t in columns)
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl})")
+        refresh(spark, name)
 
 
 def _spread(df: DataFrame, spark: SparkSession, name: str, max_files: int | None) -> DataFrame:
@@ -219,6 +229,7 @@ def append(spark: SparkSession, df: DataFrame, name: str, max_files: int | None
     """Append rows by name; creates nothing (see :func:`create_table`)."""
     aligned = align_to_table(spark, df, name)
     _spread(aligned, spark, name, max_files).write.insertInto(name)
+    refresh(spark, name)
 
 
 def _partition_value(raw: str) -> int | str | None:
@@ -251,6 +262,7 @@ def drop_partitions(spark: SparkSession, name: str, values: Iterable) -> None:
         else:
             spec = f"`{col}` = {v}"
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+    refresh(spark, name)
 
 
 def overwrite_partitions(
@@ -277,6 +289,7 @@ def overwrite_partitions(
         F.max(F.col(col).isNull().cast("int")).alias("has_null"),
     )
     _spread(aligned, spark, name, max_files).write.insertInto(name, overwrite=True)
+    refresh(spark, name)
     got = obs.get
     written = set(got.get("values") or [])
     if got.get("has_null"):
@@ -311,6 +324,7 @@ def overwrite_table(spark: SparkSession, df: DataFrame, name: str) -> None:
     checkpoint_root(spark)
     staged = staged.checkpoint(eager=True)
     staged.write.insertInto(name, overwrite=True)
+    refresh(spark, name)
 
 
 def compact_partitions(spark: SparkSession, name: str, max_files: int = 10) -> None:
@@ -334,6 +348,7 @@ def compact_partitions(spark: SparkSession, name: str, max_files: int = 10) -> N
     # written by at most ``max_files`` tasks, one file each.
     spread = df.repartition(len(values) * max_files, F.col(col), bucket)
     align_to_table(spark, spread, name).write.insertInto(name, overwrite=True)
+    refresh(spark, name)
 
 
 def append_failure_log(spark: SparkSession, wh: Warehouse, rows: Sequence[dict]) -> DataFrame:

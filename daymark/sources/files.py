@@ -68,3 +68,21 @@ def register_views(
         df.createOrReplaceTempView(name)
         frames[name] = df
     return frames
+
+
+def view_file_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Per registered view: how many files it reads and how many data rows they hold."""
+    from pyspark.sql import functions as F
+
+    parts = [
+        df.select(F.col("_metadata.file_path").alias("p")).agg(
+            F.lit(name).alias("view_name"),
+            F.count_distinct("p").alias("files"),
+            F.count(F.lit(1)).alias("data_rows"),
+        )
+        for name, df in frames.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
