@@ -41,7 +41,8 @@ def rank_within(
 
 # Latest delivered version first: newest file, newest time, then the smallest values,
 # NULL lowest throughout (so NULL wins an ascending tie-break and loses a descending one).
-SESSION_LATEST_ORDER = (
+def session_latest_order() -> tuple[Column, ...]:
+    return (
     F.col("file_date").desc_nulls_last(),
     F.col("created_at").desc_nulls_last(),
     F.col("utm_source").asc_nulls_first(),
@@ -51,25 +52,23 @@ SESSION_LATEST_ORDER = (
     F.col("http_referer").asc_nulls_first(),
     F.col("user_id").asc_nulls_first(),
     F.col("is_repeat_session").asc_nulls_first(),
-)
+    )
 
-# Within one file, the version of a session that the first delivery keeps.
-SESSION_IN_FILE_ORDER = SESSION_LATEST_ORDER[1:]
 
-ORDER_LATEST_ORDER = (
+def order_latest_order() -> tuple[Column, ...]:
+    return (
     F.col("file_date").desc_nulls_last(),
     F.col("created_at").desc_nulls_last(),
     F.col("website_session_id").asc_nulls_first(),
     F.col("user_id").asc_nulls_first(),
     F.col("product_Id").asc_nulls_first(),
     F.col("amount").asc_nulls_first(),
-)
+    )
 
-# Within one product file: latest creation date, then the greatest name by code point.
-PRODUCT_IN_FILE_ORDER = (
-    F.col("created_at").desc_nulls_last(),
-    F.col("product_name").desc_nulls_last(),
-)
+
+def product_in_file_order() -> tuple[Column, ...]:
+    """Within one product file: latest creation date, then the greatest name by code point."""
+    return (F.col("created_at").desc_nulls_last(), F.col("product_name").desc_nulls_last())
 
 
 def latest_sessions(session_feed: DataFrame) -> DataFrame:
@@ -77,14 +76,14 @@ def latest_sessions(session_feed: DataFrame) -> DataFrame:
     return dedupe_by_key(
         session_feed.where(F.col("website_session_id").isNotNull()),
         ["website_session_id"],
-        SESSION_LATEST_ORDER,
+        session_latest_order(),
     )
 
 
 def latest_orders(order_feed: DataFrame) -> DataFrame:
     """One row per order id, the most recently delivered version."""
     return dedupe_by_key(
-        order_feed.where(F.col("order_id").isNotNull()), ["order_id"], ORDER_LATEST_ORDER
+        order_feed.where(F.col("order_id").isNotNull()), ["order_id"], order_latest_order()
     )
 
 
@@ -96,8 +95,8 @@ def product_survivors(products: DataFrame, per_file: bool = False) -> DataFrame:
     """
     keyed = products.where(F.col("product_Id").isNotNull())
     if per_file:
-        return dedupe_by_key(keyed, ["product_Id", "file_date"], PRODUCT_IN_FILE_ORDER)
-    order = (F.col("file_date").desc_nulls_last(), *PRODUCT_IN_FILE_ORDER)
+        return dedupe_by_key(keyed, ["product_Id", "file_date"], product_in_file_order())
+    order = (F.col("file_date").desc_nulls_last(), *product_in_file_order())
     return dedupe_by_key(keyed, ["product_Id"], order)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from daymark.feeds import ORDERS, PRODUCTS, SESSIONS, Feed
 from daymark.functions.columns import as_date, date_lit, ingestion_time, on_day, year_month
-from daymark.operators.dedupe import PRODUCT_IN_FILE_ORDER, dedupe_by_key, latest_sessions
+from daymark.operators.dedupe import product_in_file_order, dedupe_by_key, latest_sessions
 from daymark.operators.merge import merge_on_condition
 from daymark.plans import loaders as L
 from daymark.plans import metrics as M
@@ -344,7 +344,7 @@ def merge_products_new_columns(spark: SparkSession, root: str, since: str = "202
     t = Tables(spark, root)
     wh = _seeded(spark, t)
     rows = t.product_feed.where((F.col("file_date") >= date_lit(since)) & F.col("product_Id").isNotNull())
-    order = (F.col("file_date").desc_nulls_last(), *PRODUCT_IN_FILE_ORDER)
+    order = (F.col("file_date").desc_nulls_last(), *product_in_file_order())
     source = dedupe_by_key(rows, ["product_Id"], order).drop("file_date").withColumn("ingestion_date", ingestion_time())
     L.upsert_dimension(spark, wh.table(PRODUCTS.table), source)
     return spark.table(wh.table(PRODUCTS.table)).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daymark.feeds import SESSION_SCHEMA
 from daymark.functions.tags import is_untagged
-from daymark.operators.dedupe import PRODUCT_IN_FILE_ORDER, latest_orders, latest_sessions, rank_within
+from daymark.operators.dedupe import product_in_file_order, latest_orders, latest_sessions, rank_within
 
 SESSION_COLUMNS = [f.name for f in SESSION_SCHEMA.fields]
 TAG_COLUMNS = ["utm_source", "utm_campaign", "utm_content", "device_type"]
@@ -158,7 +158,7 @@ def distinct_utm_values(session_feed: DataFrame) -> DataFrame:
 
 def product_row_status(product_feed: DataFrame) -> DataFrame:
     """Every product file row with its status: loaded, superseded or null_key."""
-    ranked = rank_within(product_feed, ["product_Id", "file_date"], PRODUCT_IN_FILE_ORDER, "__r")
+    ranked = rank_within(product_feed, ["product_Id", "file_date"], product_in_file_order(), "__r")
     status = (
         F.when(F.col("product_Id").isNull(), "null_key").when(F.col("__r") == 1, "loaded").otherwise("superseded")
     )
