@@ -539,3 +539,37 @@ def quarantine_session_rows(spark: SparkSession, root: str) -> DataFrame:
     days = [r[0] for r in clean.select("file_date").distinct().collect()]
     L.replace_fact_days(spark, wh.table(SESSIONS.table), L.fact_rows(SESSIONS, clean), days)
     return marked.select("file_path", "line_no", "status", "reason", "line")
+
+
+# ---------------------------------------------------------------- approximate and learned
+
+def approx_daily_users(spark: SparkSession, root: str) -> DataFrame:
+    from daymark.plans.approx import approx_daily_users as run
+
+    return run(Tables(spark, root).sessions)
+
+
+def approx_order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from daymark.plans.approx import approx_order_amount_quantiles as run
+
+    t = Tables(spark, root)
+    return run(t.sessions, t.orders)
+
+
+def approx_top_referer_hosts(spark: SparkSession, root: str) -> DataFrame:
+    from daymark.plans.approx import approx_top_referer_hosts as run
+
+    return run(Tables(spark, root).sessions)
+
+
+def predict_session_conversion(spark: SparkSession, root: str) -> DataFrame:
+    from daymark.plans.models import predict_session_conversion as run
+
+    t = Tables(spark, root)
+    return run(t.sessions, t.orders)
+
+
+def forecast_campaign_sessions(spark: SparkSession, root: str) -> DataFrame:
+    from daymark.plans.models import forecast_campaign_sessions as run
+
+    return run(Tables(spark, root).sessions)
