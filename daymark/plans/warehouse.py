@@ -257,10 +257,10 @@ def drop_partitions(spark: SparkSession, name: str, values: Iterable) -> None:
     for v in values:
         if v is None:
             spec = f"`{col}` = NULL"
-        elif isinstance(v, str):
-            spec = f"`{col}` = '{v}'"
-        else:
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
             spec = f"`{col}` = {v}"
+        else:
+            spec = f"`{col}` = '{v}'"
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
     refresh(spark, name)
 
@@ -290,7 +290,20 @@ def overwrite_partitions(
     )
     _spread(aligned, spark, name, max_files).write.insertInto(name, overwrite=True)
     refresh(spark, name)
-    got = obs.get
+    return _observed_values(obs, df, col)
+
+
+def _observed_values(obs: Observation, df: DataFrame, col: str) -> set:
+    """Partition values seen by an observed write.
+
+    A write of zero rows can leave the observation without a typed row; the values
+    are then recomputed from the written frame, so a partition is never taken for
+    empty when it received rows.
+    """
+    try:
+        got = obs.get
+    except Exception:
+        return {r[0] for r in df.select(col).distinct().collect()}
     written = set(got.get("values") or [])
     if got.get("has_null"):
         written.add(None)
