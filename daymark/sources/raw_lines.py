@@ -22,7 +22,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "mode": "PERMISSIVE",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "dateFormat": "yyyy-MM-dd",
 }
 
 # One CSV field that starts the line or follows a comma: a quoted field with doubled
