@@ -55,6 +55,11 @@ def session_latest_order() -> tuple[Column, ...]:
     )
 
 
+def session_in_file_order() -> tuple[Column, ...]:
+    """Within one file: the version a first delivery keeps (latest time, then smallest values)."""
+    return session_latest_order()[1:]
+
+
 def order_latest_order() -> tuple[Column, ...]:
     return (
     F.col("file_date").desc_nulls_last(),
