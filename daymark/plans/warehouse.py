@@ -25,7 +25,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, DateType
 
@@ -270,8 +270,8 @@ def overwrite_partitions(
     df: DataFrame,
     name: str,
     max_files: int | None = None,
-) -> set:
-    """Replace only the partitions present in ``df``; returns the partition values written.
+) -> None:
+    """Replace only the partitions present in ``df``.
 
     Refuses tables without the dynamic-overwrite table option, which would otherwise
     lose every partition absent from ``df``.
@@ -281,33 +281,14 @@ def overwrite_partitions(
         raise ValueError(f"{name} must have exactly one partition column")
     if not _has_dynamic_overwrite(spark, name):
         raise ValueError(f"{name} lacks the table option partitionOverwriteMode=dynamic")
-    col = parts[0]
-    obs = Observation(f"written_{uuid.uuid4().hex[:8]}")
-    aligned = align_to_table(spark, df, name).observe(
-        obs,
-        F.collect_set(F.col(col)).alias("values"),
-        F.max(F.col(col).isNull().cast("int")).alias("has_null"),
-    )
+    aligned = align_to_table(spark, df, name)
     _spread(aligned, spark, name, max_files).write.insertInto(name, overwrite=True)
     refresh(spark, name)
-    return _observed_values(obs, df, col)
-
 
-def _observed_values(obs: Observation, df: DataFrame, col: str) -> set:
-    """Partition values seen by an observed write.
 
-    A write of zero rows can leave the observation without a typed row; the values
-    are then recomputed from the written frame, so a partition is never taken for
-    empty when it received rows.
-    """
-    try:
-        got = obs.get
-    except Exception:
-        return {r[0] for r in df.select(col).distinct().collect()}
-    written = set(got.get("values") or [])
-    if got.get("has_null"):
-        written.add(None)
-    return written
+def partition_values(df: DataFrame, col: str) -> set:
+    """Distinct values of a partition column in ``df``; only the columns it depends on are read."""
+    return {r[0] for r in df.select(col).distinct().collect()}
 
 
 def replace_partitions(
@@ -319,16 +300,20 @@ def replace_partitions(
 ) -> set:
     """Make ``affected`` partitions hold exactly ``df``'s rows; others are untouched.
 
-    ``df`` may only hold rows of affected partitions. Affected partitions that receive
-    no rows are dropped.
+    ``df`` may only hold rows of affected partitions. Which affected partitions end
+    empty is worked out before writing (a dynamic overwrite leaves a partition that
+    receives no rows as it was); those are dropped after the write.
     """
     affected = set(affected)
-    written = overwrite_partitions(spark, df, name, max_files)
-    stray = written - affected
+    col = partition_columns(spark, name)[0]
+    present = partition_values(df, col)
+    stray = present - affected
     if stray:
         raise ValueError(f"rows for partitions {sorted(stray, key=str)} outside {sorted(affected, key=str)}")
-    drop_partitions(spark, name, [v for v in affected if v not in written])
-    return written
+    if present:
+        overwrite_partitions(spark, df, name, max_files)
+    drop_partitions(spark, name, [v for v in affected if v not in present])
+    return present
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, name: str) -> None:
