@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from daymark.functions.columns import year_month
 from daymark.functions.tags import is_untagged, referer_host
 from daymark.operators.dedupe import latest_orders, latest_sessions
+from daymark.operators.quantiles import exact_percentiles
 
 MONEY = "decimal(22,2)"
 
@@ -438,29 +439,24 @@ def minutes_between(start: str, end: str) -> Column:
 
 
 def session_to_order_minutes(session_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
-    """Median and upper-quartile minutes from session start to order per source and campaign."""
+    """Median and upper-quartile minutes from session start to order per source and campaign.
+
+    Percentiles are exact (linear interpolation at p*(n-1)) and computed without
+    holding a campaign's values in one task.
+    """
     m = credited_orders(session_feed, order_feed).withColumn("minutes", minutes_between("session_created_at", "created_at"))
-    return (
-        m.where(F.col("minutes").isNotNull())
-        .groupBy("utm_source", "utm_campaign")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.percentile("minutes", 0.5).alias("median_minutes"),
-            F.percentile("minutes", 0.75).alias("p75_minutes"),
-        )
-    )
+    q = exact_percentiles(m, ["utm_source", "utm_campaign"], "minutes", {"median_minutes": 0.5, "p75_minutes": 0.75})
+    return q.select("utm_source", "utm_campaign", F.col("n").alias("orders"), "median_minutes", "p75_minutes")
 
 
 def order_amount_percentiles(order_feed: DataFrame) -> DataFrame:
     """Exact percentiles (linear interpolation at p*(n-1)) and mean of amounts per month."""
     o = latest_orders(order_feed).where(F.col("amount").isNotNull()).withColumn("year_month", year_month("created_at"))
-    amount = F.col("amount").cast("double")
-    return o.groupBy("year_month").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.avg(amount).alias("mean_amount"),
-        F.percentile(amount, 0.5).alias("p50"),
-        F.percentile(amount, 0.9).alias("p90"),
-        F.percentile(amount, 0.99).alias("p99"),
+    means = o.groupBy("year_month").agg(F.avg(F.col("amount").cast("double")).alias("mean_amount"))
+    q = exact_percentiles(o, ["year_month"], "amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    j = q.alias("q").join(means.alias("m"), F.col("q.year_month").eqNullSafe(F.col("m.year_month")), "inner")
+    return j.select(
+        F.col("q.year_month").alias("year_month"), F.col("n").alias("orders"), "mean_amount", "p50", "p90", "p99"
     )
 
 
