@@ -199,3 +199,66 @@ def test_range_merge_condition(spark):
     source = spark.createDataFrame([(5, 99), (30, 1)], "lo int, v int")
     out = sorted(tuple(r) for r in merge_on_condition(target, source, "src.lo BETWEEN tgt.lo AND tgt.lo + 5").collect())
     assert out == [(5, 99), (10, 20), (30, 1)]
+
+
+def _fact_with_days(spark, wh, landing, days, users):
+    for i, day in enumerate(days):
+        user = users[i % len(users)]
+        user_text = "" if user is None else str(user)
+        write_file(landing, "website_sessions", day, "sessions.csv",
+                   SESSION_HEADER + f"\n{i},{day} 09:00:00,{user_text},0,a,b,c,d,e\n")
+    src = FolderLanding(spark, SESSIONS, landing)
+    for day in days:
+        L.load_fact_day(spark, wh, SESSIONS, src, day)
+    return wh.table("sessions_staging")
+
+
+def _files_per_month(spark, name):
+    rows = spark.table(name).select("year_month", F.input_file_name().alias("f")).distinct().collect()
+    out = {}
+    for r in rows:
+        out.setdefault(r.year_month, set()).add(r.f)
+    return out
+
+
+def test_compaction_caps_files_per_month_and_keeps_rows(spark, wh, landing):
+    days = [f"2024-01-{d:02d}" for d in range(1, 15)] + [f"2024-02-{d:02d}" for d in range(1, 4)]
+    name = _fact_with_days(spark, wh, landing, days, [1, 2])
+    before = sorted(tuple(r) for r in spark.table(name).collect())
+    assert len(_files_per_month(spark, name)[202401]) == 14
+    W.compact_partitions(spark, name, max_files=3)
+    files = _files_per_month(spark, name)
+    assert all(len(f) <= 3 for f in files.values())
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == before
+
+
+def test_purge_rewrites_only_partitions_holding_the_users(spark, wh, landing):
+    days = ["2024-01-05", "2024-02-05", "2024-02-06", "2024-03-05"]
+    name = _fact_with_days(spark, wh, landing, days, [42, 7, None, 42])
+    feb_before = _files_per_month(spark, name)
+    L.purge_rows(spark, name, F.col("user_id").isin([42]))
+    after = spark.table(name)
+    assert sorted(r.website_session_id for r in after.collect()) == [1.0, 2.0]
+    assert W.list_partitions(spark, name) == [202402]
+    assert _files_per_month(spark, name)[202402] == feb_before[202402]
+    L.purge_rows(spark, name, F.col("user_id").isin([42]))
+    assert after.count() == 2
+
+
+def test_partition_overwrite_leaves_other_months(spark, wh, landing):
+    days = ["2024-01-05", "2024-02-05", "2024-03-05"]
+    name = _fact_with_days(spark, wh, landing, days, [1])
+    before = _files_per_month(spark, name)
+    batch = spark.table(name).where("year_month = 202402").withColumn("utm_source", F.lit("changed"))
+    W.overwrite_partitions(spark, batch, name)
+    after = _files_per_month(spark, name)
+    assert after[202401] == before[202401] and after[202403] == before[202403]
+    assert after[202402] != before[202402]
+    assert [r.utm_source for r in spark.table(name).where("year_month = 202402").collect()] == ["changed"]
+
+
+def test_partition_overwrite_refuses_tables_without_dynamic_mode(spark, wh):
+    name = wh.table("plain_partitioned")
+    spark.sql(f"CREATE TABLE {name} (v int, p int) USING parquet PARTITIONED BY (p)")
+    with pytest.raises(ValueError):
+        W.overwrite_partitions(spark, spark.createDataFrame([(1, 1)], "v int, p int"), name)
