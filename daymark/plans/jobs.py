@@ -573,3 +573,75 @@ def forecast_campaign_sessions(spark: SparkSession, root: str) -> DataFrame:
     from daymark.plans.models import forecast_campaign_sessions as run
 
     return run(Tables(spark, root).sessions)
+
+
+# ---------------------------------------------------------------- single operators over the feeds
+
+def project_session_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The nine declared session columns of every landed row, in declared order."""
+    from daymark.functions.columns import project_columns
+
+    return project_columns(Tables(spark, root).sessions, SESSIONS.columns)
+
+
+def sessions_with_year_month(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed session row with its ``year_month`` (yyyyMM of created_at)."""
+    from daymark.functions.columns import derive_year_month
+
+    return derive_year_month(Tables(spark, root).sessions.select(*SESSIONS.columns, "file_date"))
+
+
+def sessions_partition_last(spark: SparkSession, root: str) -> DataFrame:
+    """Session rows shaped for the partitioned fact: the partition column moved to the end."""
+    from daymark.functions.columns import derive_year_month, partition_column_last
+
+    df = derive_year_month(Tables(spark, root).sessions.select(*SESSIONS.columns))
+    df = df.select("year_month", *SESSIONS.columns)
+    return partition_column_last(df, "year_month")
+
+
+def stamped_latest_file(spark: SparkSession, root: str) -> DataFrame:
+    """The latest session file's rows stamped with their file date and the load time."""
+    from daymark.functions.columns import stamp_file_date, stamp_ingestion_time
+
+    landing = Tables(spark, root).landing(SESSIONS)
+    day = _latest_day(landing)
+    batch = landing.day(day).select(*SESSIONS.columns)
+    return stamp_ingestion_time(stamp_file_date(batch, day))
+
+
+def sessions_on_latest_day(spark: SparkSession, root: str) -> DataFrame:
+    """Landed session rows whose start falls on the latest file date, whatever their file."""
+    from daymark.functions.columns import filter_event_day
+
+    t = Tables(spark, root)
+    day = _latest_day(t.landing(SESSIONS))
+    return filter_event_day(t.sessions, "created_at", day)
+
+
+def product_file_survivors(spark: SparkSession, root: str) -> DataFrame:
+    """One product row per key and file: latest creation date, then greatest name."""
+    from daymark.operators.dedupe import product_survivors
+
+    return product_survivors(Tables(spark, root).product_feed, per_file=True)
+
+
+def distinct_traffic_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct utm_source values of the session feed, NULL included."""
+    from daymark.operators.dedupe import distinct_values
+
+    return distinct_values(Tables(spark, root).sessions, "utm_source")
+
+
+def current_products(spark: SparkSession, root: str) -> DataFrame:
+    """The initial dimension upserted with every product file (type 1), as a DataFrame."""
+    return Tables(spark, root).current_products().select(*PRODUCT_COLUMNS)
+
+
+def create_products_on_first_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write the current product dimension to a table that does not exist yet; it is created."""
+    wh = W.new_warehouse(spark)
+    W.create_database(spark, wh)
+    name = wh.table("products_by_creation_date")
+    W.write_or_create(spark, Tables(spark, root).current_products(), name, partition_by="created_at")
+    return spark.table(name).select(*PRODUCT_COLUMNS)

@@ -232,6 +232,28 @@ def append(spark: SparkSession, df: DataFrame, name: str, max_files: int | None
     refresh(spark, name)
 
 
+def write_or_create(
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    partition_by: str | None = None,
+    max_files: int | None = None,
+) -> bool:
+    """Append to ``name``, creating it from the frame's schema first if it is missing.
+
+    Returns True when the table was created. A created table is partitioned by
+    ``partition_by`` (moved to the end of its columns) and overwrites dynamically.
+    """
+    created = not table_exists(spark, name)
+    if created:
+        schema = df.schema
+        if partition_by:
+            schema = StructType([f for f in schema.fields if f.name != partition_by] + [schema[partition_by]])
+        create_table(spark, name, schema, partition_by)
+    append(spark, df, name, max_files)
+    return created
+
+
 def _partition_value(raw: str) -> int | str | None:
     value = raw.split("=", 1)[1]
     if value == NULL_PARTITION:

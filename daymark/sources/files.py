@@ -86,3 +86,24 @@ def view_file_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def write_landing_files(df: DataFrame, root: str, folder: str, file_format: str = "csv") -> str:
+    """Write rows with a ``file_date`` as one file per day under ``<root>/<folder>/file_date=<day>/``.
+
+    CSV keeps microseconds and surrounding blanks, so reading the files back with the
+    declared schema gives the same rows.
+    """
+    from pyspark.sql import functions as F
+
+    path = f"{root.rstrip('/')}/{folder}"
+    writer = df.repartition(F.col("file_date")).write.mode("append").partitionBy("file_date").format(file_format)
+    if file_format == "csv":
+        writer = (
+            writer.option("header", True)
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
+    writer.save(path)
+    return path

@@ -79,7 +79,11 @@ class TableLanding:
 
 @dataclass
 class FolderLanding:
-    """Dated landing folders read as CSV (or another format) with the declared schema."""
+    """Dated landing folders read as CSV (or another format) with the declared schema.
+
+    ``day_folder`` names a day's folder; ``"{day}"`` gives ``2024-03-01`` and
+    ``"file_date={day}"`` the layout a partitioned Spark write produces.
+    """
 
     spark: SparkSession
     feed: Feed
@@ -87,9 +91,11 @@ class FolderLanding:
     file_format: str = "csv"
     header: bool = True
     check_header: bool = False
+    day_folder: str = "{day}"
 
     def folder_for(self, day) -> str:
-        return f"{self.root.rstrip('/')}/{self.feed.folder}/{as_date(day).isoformat()}"
+        name = self.day_folder.format(day=as_date(day).isoformat())
+        return f"{self.root.rstrip('/')}/{self.feed.folder}/{name}"
 
     def path_for(self, day) -> str:
         return f"{self.folder_for(day)}/{self.feed.file_name}"
@@ -99,7 +105,7 @@ class FolderLanding:
         if self.check_header and self.file_format == "csv":
             options["enforceSchema"] = False
         df = read_typed(self.spark, paths, self.feed.schema, self.header, self.file_format, **options)
-        day = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/[^/]*$", 1)
+        day = F.regexp_extract(F.col("_metadata.file_path"), r"(\d{4}-\d{2}-\d{2})/[^/]*$", 1)
         return df.withColumn("file_date", F.to_date(day))
 
     def present_days(self, start=None, end=None) -> list[dt.date]:
