@@ -71,9 +71,13 @@ def order_latest_order() -> tuple[Column, ...]:
     )
 
 
-def product_in_file_order() -> tuple[Column, ...]:
-    """Within one product file: latest creation date, then the greatest name by code point."""
-    return (F.col("created_at").desc_nulls_last(), F.col("product_name").desc_nulls_last())
+def product_in_file_order(with_price: bool = False) -> tuple[Column, ...]:
+    """Within one product file: latest creation date, then the greatest name by code point.
+
+    Rows equal on both are told apart by the greatest price, so the choice is repeatable.
+    """
+    order = (F.col("created_at").desc_nulls_last(), F.col("product_name").desc_nulls_last())
+    return order + ((F.col("list_price").desc_nulls_last(),) if with_price else ())
 
 
 def latest_sessions(session_feed: DataFrame) -> DataFrame:
@@ -99,9 +103,10 @@ def product_survivors(products: DataFrame, per_file: bool = False) -> DataFrame:
     row per key, which is what applying the files in date order leaves behind.
     """
     keyed = products.where(F.col("product_Id").isNotNull())
+    in_file = product_in_file_order("list_price" in products.columns)
     if per_file:
-        return dedupe_by_key(keyed, ["product_Id", "file_date"], product_in_file_order())
-    order = (F.col("file_date").desc_nulls_last(), *product_in_file_order())
+        return dedupe_by_key(keyed, ["product_Id", "file_date"], in_file)
+    order = (F.col("file_date").desc_nulls_last(), *in_file)
     return dedupe_by_key(keyed, ["product_Id"], order)
 
 

@@ -344,7 +344,7 @@ def merge_products_new_columns(spark: SparkSession, root: str, since: str = "202
     t = Tables(spark, root)
     wh = _seeded(spark, t)
     rows = t.product_feed.where((F.col("file_date") >= date_lit(since)) & F.col("product_Id").isNotNull())
-    order = (F.col("file_date").desc_nulls_last(), *product_in_file_order())
+    order = (F.col("file_date").desc_nulls_last(), *product_in_file_order(with_price=True))
     source = dedupe_by_key(rows, ["product_Id"], order).drop("file_date").withColumn("ingestion_date", ingestion_time())
     L.upsert_dimension(spark, wh.table(PRODUCTS.table), source)
     return spark.table(wh.table(PRODUCTS.table)).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daymark.feeds import SESSION_SCHEMA
 from daymark.functions.tags import is_untagged
-from daymark.operators.dedupe import product_in_file_order, latest_orders, latest_sessions, rank_within
+from daymark.operators.dedupe import latest_orders, latest_sessions
 
 SESSION_COLUMNS = [f.name for f in SESSION_SCHEMA.fields]
 TAG_COLUMNS = ["utm_source", "utm_campaign", "utm_content", "device_type"]
@@ -157,14 +157,33 @@ def distinct_utm_values(session_feed: DataFrame) -> DataFrame:
 
 
 def product_row_status(product_feed: DataFrame) -> DataFrame:
-    """Every product file row with its status: loaded, superseded or null_key."""
-    ranked = rank_within(product_feed, ["product_Id", "file_date"], product_in_file_order(), "__r")
+    """Every product file row with its status: loaded, superseded or null_key.
+
+    Exactly one row per key and file is loaded: the one with the latest creation date,
+    then the greatest name, then the greatest price (NULL lowest); among identical best
+    rows any one. The best
+    row of each key and file is found with a partial aggregate and matched back by a
+    row id, so a key with very many rows in one file never sits in one task.
+    """
+    rows = product_feed.withColumn("__rid", F.monotonically_increasing_id())
+    ranking = ["created_at", "product_name"] + (["list_price"] if "list_price" in product_feed.columns else [])
+    best = (
+        rows.where(F.col("product_Id").isNotNull())
+        .groupBy("product_Id", "file_date")
+        .agg(F.max_by("__rid", F.struct(*ranking)).alias("__rid"))
+        .select("__rid", F.lit(True).alias("__best"))
+    )
+    marked = rows.join(best, "__rid", "left")
     status = (
-        F.when(F.col("product_Id").isNull(), "null_key").when(F.col("__r") == 1, "loaded").otherwise("superseded")
+        F.when(F.col("product_Id").isNull(), "null_key")
+        .when(F.col("__best").isNotNull(), "loaded")
+        .otherwise("superseded")
+    )
+    return (
+        marked.withColumn("status", status)
+        .withColumn("reason", F.when(F.col("status") != "loaded", F.col("status")))
+        .select(*product_feed.columns, "status", "reason")
     )
-    return ranked.withColumn("status", status).withColumn(
-        "reason", F.when(F.col("status") != "loaded", F.col("status"))
-    ).drop("__r")
 
 
 def product_merge_counts(product_feed: DataFrame, product_dim: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ pv AS (
     WHERE product_Id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY product_Id
-        ORDER BY file_date DESC NULLS LAST, created_at DESC NULLS LAST, product_name DESC NULLS LAST) = 1
+        ORDER BY file_date DESC NULLS LAST, created_at DESC NULLS LAST, product_name DESC NULLS LAST, list_price DESC NULLS LAST) = 1
 ),
 dim AS (
     SELECT product_Id, created_at, product_name FROM product_dim

@@ -1,6 +1,6 @@
 WITH st AS (
     SELECT *, CASE WHEN product_Id IS NULL THEN 'null_key'
-                   WHEN row_number() OVER (PARTITION BY product_Id, file_date ORDER BY created_at DESC NULLS LAST, product_name DESC NULLS LAST) = 1 THEN 'loaded'
+                   WHEN row_number() OVER (PARTITION BY product_Id, file_date ORDER BY created_at DESC NULLS LAST, product_name DESC NULLS LAST, list_price DESC NULLS LAST) = 1 THEN 'loaded'
                    ELSE 'superseded' END AS status
     FROM product_feed
 ),

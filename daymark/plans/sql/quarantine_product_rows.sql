@@ -1,5 +1,5 @@
 WITH r AS (
-    SELECT *, row_number() OVER (PARTITION BY product_Id, file_date ORDER BY created_at DESC NULLS LAST, product_name DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY product_Id, file_date ORDER BY created_at DESC NULLS LAST, product_name DESC NULLS LAST, list_price DESC NULLS LAST) AS rn
     FROM product_feed
 )
 SELECT product_Id, created_at, product_name, list_price, file_date,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from daymark.feeds import PRODUCT_PRICE, PRODUCTS, Feed
-from daymark.functions.columns import as_date, date_lit, days_between
+from daymark.functions.columns import as_date, date_lit
 from daymark.sources.files import read_typed
 
 
@@ -109,16 +109,28 @@ class FolderLanding:
         return df.withColumn("file_date", F.to_date(day))
 
     def present_days(self, start=None, end=None) -> list[dt.date]:
-        if start is None or end is None:
-            raise ValueError("folder landing needs an explicit date range")
-        found = []
-        for d in days_between(start, end):
-            try:
-                self.spark.read.format("binaryFile").load(self.folder_for(d)).select("path").limit(1).collect()
-                found.append(d)
-            except AnalysisException:
-                continue
-        return found
+        """Days in ``[start, end]`` with a landing folder, from one listing of the feed folder.
+
+        Only file paths are listed (the binary-file source skips contents that are not
+        selected), so the cost is one metadata pass, not one job per day.
+        """
+        try:
+            paths = self.spark.read.format("binaryFile").load(f"{self.root.rstrip('/')}/{self.feed.folder}/*/")
+        except AnalysisException:
+            return []
+        day = F.to_date(F.regexp_extract(F.col("path"), r"(\d{4}-\d{2}-\d{2})/[^/]*$", 1))
+        found = paths.select(day.alias("d")).where(F.col("d").isNotNull())
+        if start is not None:
+            found = found.where(F.col("d") >= date_lit(start))
+        if end is not None:
+            found = found.where(F.col("d") <= date_lit(end))
+        return sorted(r[0] for r in found.distinct().collect())
+
+    def bounds(self) -> tuple[dt.date, dt.date]:
+        days = self.present_days()
+        if not days:
+            raise MissingLandingFile(f"no landing files under {self.root}/{self.feed.folder}")
+        return days[0], days[-1]
 
     def day(self, day) -> DataFrame:
         try:
