@@ -130,7 +130,6 @@ PRODUCTS = Feed(
 )
 
 FEEDS = {f.folder: f for f in (SESSIONS, ORDERS, PRODUCTS)}
-FEEDS_BY_LABEL = {f.label: f for f in (SESSIONS, ORDERS, PRODUCTS)}
 
 
 def table_schema(feed: Feed) -> StructType:

@@ -31,13 +31,6 @@ def dedupe_by_key(
     return df.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")
 
 
-def rank_within(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "row_rank"
-) -> DataFrame:
-    """Add the 1-based position of each row among the rows of its key."""
-    w = Window.partitionBy(*keys).orderBy(*_order_columns(order))
-    return df.withColumn(name, F.row_number().over(w))
-
 
 # Latest delivered version first: newest file, newest time, then the smallest values,
 # NULL lowest throughout (so NULL wins an ascending tie-break and loses a descending one).

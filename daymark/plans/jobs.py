@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from daymark.feeds import ORDERS, PRODUCTS, SESSIONS, Feed
 from daymark.functions.columns import as_date, date_lit, ingestion_time, on_day, year_month
-from daymark.operators.dedupe import product_in_file_order, dedupe_by_key, latest_sessions
+from daymark.operators.dedupe import dedupe_by_key, latest_orders, latest_sessions, product_in_file_order
 from daymark.operators.merge import merge_on_condition
 from daymark.plans import loaders as L
 from daymark.plans import metrics as M
@@ -208,8 +208,6 @@ def dedupe_sessions_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_orders_latest(spark: SparkSession, root: str) -> DataFrame:
-    from daymark.operators.dedupe import latest_orders
-
     return latest_orders(Tables(spark, root).orders)
 
 
@@ -397,7 +395,7 @@ def compact_session_months(spark: SparkSession, root: str, max_files: int = 10)
 def upsert_session_corrections(spark: SparkSession, root: str, cut: str = "2024-07-01") -> DataFrame:
     """Merge later session deliveries into earlier ones on (session id, month)."""
     t = Tables(spark, root)
-    feed = t.sessions.where(F.col("created_at").isNotNull())
+    feed = t.sessions
     before = latest_sessions(feed.where(F.col("file_date") < date_lit(cut)))
     after = latest_sessions(feed.where(F.col("file_date") >= date_lit(cut)))
     target = before.where(F.col("created_at").isNotNull()).withColumn("year_month", year_month("created_at"))

@@ -119,17 +119,33 @@ def replace_fact_days(
             W.append(spark, rows, name)
             return
         kept = keep_unless(existing, replaced)
-        W.replace_partitions(spark, kept.unionByName(rows.select(*kept.columns)), name, months)
+        present = _filled_partitions(rows, kept, months)
+        W.replace_partitions(spark, kept.unionByName(rows.select(*kept.columns)), name, months, present=present)
         return
     replaced = F.col("file_date").isin([F.lit(d.isoformat()).cast("date") for d in days])
     held = [r[0] for r in table.where(replaced).select("year_month").distinct().collect()]
     if not held:
         W.append(spark, rows, name)
         return
-    incoming = [r[0] for r in rows.select("year_month").distinct().collect()]
-    affected = set(held) | set(incoming)
+    incoming = W.partition_values(rows, "year_month")
+    affected = set(held) | incoming
     kept = keep_unless(table.where(null_safe_in("year_month", affected)), replaced)
-    W.replace_partitions(spark, kept.unionByName(rows.select(*kept.columns)), name, affected)
+    present = _filled_partitions(rows, kept, affected, incoming)
+    W.replace_partitions(spark, kept.unionByName(rows.select(*kept.columns)), name, affected, present=present)
+
+
+def _filled_partitions(rows: DataFrame, kept: DataFrame, affected, incoming: set | None = None) -> set:
+    """Affected months that will hold rows: those the batch fills, plus those where kept rows remain.
+
+    Only the batch (one day) is scanned in full; a month the batch does not fill is
+    probed for a single kept row, so a reload never reads a whole month twice.
+    """
+    present = set(incoming) if incoming is not None else W.partition_values(rows, "year_month")
+    for m in set(affected) - present:
+        probe = kept.where(F.col("year_month").isNull() if m is None else F.col("year_month") == m)
+        if probe.limit(1).collect():
+            present.add(m)
+    return present
 
 
 def _log_and_raise(spark, wh, feed, function_name, exc):

@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import date_lit
@@ -73,12 +73,15 @@ def predict_session_conversion(session_feed: DataFrame, order_feed: DataFrame, c
     )
 
 
-def forecast_campaign_sessions(session_feed: DataFrame, horizon: int = 28, weeks: int = 4) -> DataFrame:
+def forecast_campaign_sessions(
+    session_feed: DataFrame, horizon: int = 28, weeks: int = 4, until=None
+) -> DataFrame:
     """Daily sessions per source and campaign for the ``horizon`` days after the history.
 
     Seasonal average: each forecast day gets the mean of the same weekday over the last
     ``weeks`` weeks of that campaign's zero-filled daily series, scaled by the ratio of
     the last ``weeks`` weeks to the ``weeks`` before them (the trend), capped to [0.5, 2].
+    ``until`` ends the history early (for back-testing against the days after it).
     """
     daily = (
         latest_sessions(session_feed)
@@ -87,6 +90,8 @@ def forecast_campaign_sessions(session_feed: DataFrame, horizon: int = 28, weeks
         .groupBy("utm_source", "utm_campaign", "day")
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
+    if until is not None:
+        daily = daily.where(F.col("day") <= date_lit(until))
     last_day = daily.agg(F.max("day")).first()[0]
     spans = daily.groupBy("utm_source", "utm_campaign").agg(F.min("day").alias("first_day")).withColumn(
         "last_day", date_lit(last_day)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.feeds import SESSION_SCHEMA
-from daymark.functions.tags import is_untagged
 from daymark.operators.dedupe import latest_orders, latest_sessions
 
 SESSION_COLUMNS = [f.name for f in SESSION_SCHEMA.fields]

@@ -1,5 +1,5 @@
 WITH f AS (
-    SELECT * FROM session_feed WHERE created_at IS NOT NULL AND website_session_id IS NOT NULL
+    SELECT * FROM session_feed WHERE website_session_id IS NOT NULL
 ),
 ranked AS (
     SELECT *, file_date < DATE '2024-07-01' AS early,
@@ -11,8 +11,10 @@ ranked AS (
                         is_repeat_session ASC NULLS FIRST) AS rn
     FROM f
 ),
-tgt AS (SELECT *, CAST(year(created_at) * 100 + month(created_at) AS INTEGER) AS year_month FROM ranked WHERE early AND rn = 1),
-src AS (SELECT *, CAST(year(created_at) * 100 + month(created_at) AS INTEGER) AS year_month FROM ranked WHERE NOT early AND rn = 1)
+tgt AS (SELECT *, CAST(year(created_at) * 100 + month(created_at) AS INTEGER) AS year_month FROM ranked
+        WHERE early AND rn = 1 AND created_at IS NOT NULL),
+src AS (SELECT *, CAST(year(created_at) * 100 + month(created_at) AS INTEGER) AS year_month FROM ranked
+        WHERE NOT early AND rn = 1 AND created_at IS NOT NULL)
 SELECT website_session_id, created_at, user_id, is_repeat_session, utm_source, utm_campaign, utm_content,
        device_type, http_referer, file_date, year_month
 FROM src

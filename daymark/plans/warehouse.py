@@ -319,16 +319,19 @@ def replace_partitions(
     name: str,
     affected: Iterable,
     max_files: int | None = None,
+    present: set | None = None,
 ) -> set:
     """Make ``affected`` partitions hold exactly ``df``'s rows; others are untouched.
 
     ``df`` may only hold rows of affected partitions. Which affected partitions end
     empty is worked out before writing (a dynamic overwrite leaves a partition that
-    receives no rows as it was); those are dropped after the write.
+    receives no rows as it was); those are dropped after the write. Callers that
+    already know which partitions ``df`` fills pass them as ``present``.
     """
     affected = set(affected)
     col = partition_columns(spark, name)[0]
-    present = partition_values(df, col)
+    if present is None:
+        present = partition_values(df, col)
     stray = present - affected
     if stray:
         raise ValueError(f"rows for partitions {sorted(stray, key=str)} outside {sorted(affected, key=str)}")

@@ -37,16 +37,6 @@ def read_typed(
     return reader.load(path)
 
 
-def write_landing_csv(df: DataFrame, path: str) -> None:
-    """Write rows as one landing CSV folder with a header, keeping microseconds."""
-    (
-        df.coalesce(1)
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .csv(path)
-    )
-
 
 def register_views(
     spark: SparkSession,

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.feeds import FEEDS, ORDERS, PRODUCTS, SESSIONS, Feed
+from daymark.feeds import FEEDS, SESSIONS, Feed
 
 CSV_OPTIONS = {
     "sep": ",",
@@ -174,5 +174,3 @@ def quarantine_sessions(raw_lines: DataFrame) -> DataFrame:
         "file_date",
     )
 
-
-PARSE_FEEDS = {"sessions": SESSIONS, "orders": ORDERS, "products": PRODUCTS}

@@ -172,3 +172,23 @@ def test_parse_covers_every_data_line(spark):
         blank = n["line"].str.replace("\r", "", regex=False).str.strip() == ""
         assert parse_lines(raw, feed).count() == int((~blank).sum())
     assert isinstance(pd.__version__, str)
+
+
+def test_forecast_beats_a_flat_average_on_held_out_weeks(spark):
+    from daymark.plans.models import forecast_campaign_sessions
+
+    root = data_dir(SF)
+    feed = spark.read.parquet(f"{root}/session_feed.parquet")
+    daily = jobs.daily_campaign_traffic(spark, root).toPandas()
+    last = daily["day"].max()
+    cut = last - dt.timedelta(days=28)
+    fc = forecast_campaign_sessions(feed, until=cut).toPandas()
+    actual = daily[daily["day"] > cut].groupby(["utm_source", "utm_campaign"], dropna=False)["sessions"].sum()
+    history = daily[daily["day"] <= cut]
+    flat = history.groupby(["utm_source", "utm_campaign"], dropna=False)["sessions"].mean() * 28
+    predicted = fc.groupby(["utm_source", "utm_campaign"], dropna=False)["forecast_sessions"].sum()
+    frame = pd.DataFrame({"actual": actual, "predicted": predicted, "flat": flat}).dropna()
+    frame = frame[frame["actual"] >= 100]
+    err = (frame["predicted"] - frame["actual"]).abs().sum() / frame["actual"].sum()
+    flat_err = (frame["flat"] - frame["actual"]).abs().sum() / frame["actual"].sum()
+    assert err < 0.25 and err < flat_err
