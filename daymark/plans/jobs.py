@@ -643,3 +643,13 @@ def create_products_on_first_write(spark: SparkSession, root: str) -> DataFrame:
     name = wh.table("products_by_creation_date")
     W.write_or_create(spark, Tables(spark, root).current_products(), name, partition_by="created_at")
     return spark.table(name).select(*PRODUCT_COLUMNS)
+
+
+def order_load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per order file: rows landed, loaded and rejected by reason, and rows landed in other files."""
+    return R.load_reconciliation(Tables(spark, root).orders, key="order_id")
+
+
+def late_order_report(spark: SparkSession, root: str) -> DataFrame:
+    """How late order rows arrive: per event day and lag, rows, distinct orders and share."""
+    return R.late_order_report(Tables(spark, root).orders)

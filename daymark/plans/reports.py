@@ -42,18 +42,23 @@ def feed_quality_profile(session_feed: DataFrame) -> DataFrame:
     )
 
 
-def load_reconciliation(session_feed: DataFrame) -> DataFrame:
-    """Per landing day: rows landed, loaded and rejected by first reason, and rows lost to it."""
-    key, t = F.col("website_session_id"), F.col("created_at")
-    per_file = session_feed.groupBy("file_date").agg(
+def load_reconciliation(feed_rows: DataFrame, key: str = "website_session_id", time: str = "created_at") -> DataFrame:
+    """Per landing day: rows landed, loaded and rejected by first reason, and rows lost to it.
+
+    Works for any fact feed: ``key`` and ``time`` name its id and event-time columns.
+    ``arrived_elsewhere`` counts keyed rows of other files whose time falls on the day,
+    which the day's load does not receive.
+    """
+    k, t = F.col(key), F.col(time)
+    per_file = feed_rows.groupBy("file_date").agg(
         F.count(F.lit(1)).alias("landed"),
-        F.sum((key.isNotNull() & t.isNotNull() & (F.to_date(t) == F.col("file_date"))).cast("long")).alias("loaded"),
-        F.sum(key.isNull().cast("long")).alias("null_key"),
-        F.sum((key.isNotNull() & t.isNull()).cast("long")).alias("null_time"),
-        F.sum((key.isNotNull() & t.isNotNull() & (F.to_date(t) != F.col("file_date"))).cast("long")).alias("off_day"),
+        F.sum((k.isNotNull() & t.isNotNull() & (F.to_date(t) == F.col("file_date"))).cast("long")).alias("loaded"),
+        F.sum(k.isNull().cast("long")).alias("null_key"),
+        F.sum((k.isNotNull() & t.isNull()).cast("long")).alias("null_time"),
+        F.sum((k.isNotNull() & t.isNotNull() & (F.to_date(t) != F.col("file_date"))).cast("long")).alias("off_day"),
     )
     elsewhere = (
-        session_feed.where(key.isNotNull() & t.isNotNull() & (F.to_date(t) != F.col("file_date")))
+        feed_rows.where(k.isNotNull() & t.isNotNull() & (F.to_date(t) != F.col("file_date")))
         .groupBy(F.to_date(t).alias("file_date"))
         .agg(F.count(F.lit(1)).alias("arrived_elsewhere"))
     )
@@ -63,19 +68,31 @@ def load_reconciliation(session_feed: DataFrame) -> DataFrame:
     )
 
 
-def late_session_report(session_feed: DataFrame) -> DataFrame:
+def late_arrival_report(
+    feed_rows: DataFrame, key: str = "website_session_id", time: str = "created_at", distinct_name: str = "sessions"
+) -> DataFrame:
     """Rows per event day and arrival lag (file day minus event day), with the day's share."""
     rows = (
-        session_feed.where(F.col("created_at").isNotNull())
-        .withColumn("event_day", F.to_date("created_at"))
+        feed_rows.where(F.col(time).isNotNull())
+        .withColumn("event_day", F.to_date(time))
         .withColumn("lag_days", F.datediff("file_date", "event_day").cast("int"))
         .groupBy("event_day", "lag_days")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("website_session_id").alias("sessions"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias(distinct_name))
     )
     day_total = F.sum("rows").over(Window.partitionBy("event_day"))
     return rows.withColumn("share", F.col("rows") / day_total)
 
 
+def late_session_report(session_feed: DataFrame) -> DataFrame:
+    """How late session rows arrive, per event day and lag."""
+    return late_arrival_report(session_feed)
+
+
+def late_order_report(order_feed: DataFrame) -> DataFrame:
+    """How late order rows arrive, per event day and lag."""
+    return late_arrival_report(order_feed, "order_id", "created_at", "orders")
+
+
 def duplicate_session_report(session_feed: DataFrame) -> DataFrame:
     """Session ids delivered more than once: rows, files, first and last file, versions."""
     keyed = session_feed.where(F.col("website_session_id").isNotNull())
