@@ -653,3 +653,9 @@ def order_load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def late_order_report(spark: SparkSession, root: str) -> DataFrame:
     """How late order rows arrive: per event day and lag, rows, distinct orders and share."""
     return R.late_order_report(Tables(spark, root).orders)
+
+
+def product_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Per product file and key it carries: inserted, updated or unchanged, with old and new values."""
+    t = Tables(spark, root)
+    return R.product_changes(t.product_feed, t.product_dim)

@@ -202,14 +202,17 @@ def product_row_status(product_feed: DataFrame) -> DataFrame:
     )
 
 
-def product_merge_counts(product_feed: DataFrame, product_dim: DataFrame) -> DataFrame:
-    """Per product file applied in date order: rows rejected, superseded, inserted, updated, unchanged.
-
-    The value a key held before a file is the previous surviving row of that key in an
-    earlier file, else its row in the initial dimension; a window over each key's
-    surviving rows finds it without replaying the files one by one.
+def product_changes(product_feed: DataFrame, product_dim: DataFrame, status: DataFrame | None = None) -> DataFrame:
+    """Each product file's surviving row per key with what it did to the dimension.
+
+    ``change`` is ``inserted`` (key new to the dimension), ``updated`` (creation date,
+    name or price differs from the value before, NULLs equal to each other) or
+    ``unchanged``; the ``previous_*`` columns hold the values before the file. The value
+    before a file is the key's surviving row in its latest earlier file, else its row in
+    the initial dimension (price NULL), found by one window per key instead of replaying
+    the files in order.
     """
-    status = product_row_status(product_feed)
+    status = status if status is not None else product_row_status(product_feed)
     has_price = "list_price" in product_feed.columns
     price = F.col("list_price") if has_price else F.lit(None).cast("decimal(10,2)")
     survivors = status.where(F.col("status") == "loaded").select(
@@ -223,22 +226,31 @@ def product_merge_counts(product_feed: DataFrame, product_dim: DataFrame) -> Dat
         F.lit(None).cast("decimal(10,2)").alias("list_price"),
         F.lit(0).alias("is_file"),
     )
-    history = survivors.unionByName(initial)
     w = Window.partitionBy("product_Id").orderBy(F.col("is_file"), F.col("file_date"))
-    prev = history.select(
+    prev = survivors.unionByName(initial).select(
         "*",
         F.lag("is_file").over(w).alias("p_exists"),
-        F.lag("created_at").over(w).alias("p_created_at"),
-        F.lag("product_name").over(w).alias("p_name"),
-        F.lag("list_price").over(w).alias("p_price"),
+        F.lag("created_at").over(w).alias("previous_created_at"),
+        F.lag("product_name").over(w).alias("previous_name"),
+        F.lag("list_price").over(w).alias("previous_price"),
     ).where(F.col("is_file") == 1)
     same = (
-        F.col("created_at").eqNullSafe(F.col("p_created_at"))
-        & F.col("product_name").eqNullSafe(F.col("p_name"))
-        & F.col("list_price").eqNullSafe(F.col("p_price"))
+        F.col("created_at").eqNullSafe(F.col("previous_created_at"))
+        & F.col("product_name").eqNullSafe(F.col("previous_name"))
+        & F.col("list_price").eqNullSafe(F.col("previous_price"))
+    )
+    change = F.when(F.col("p_exists").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
+    return prev.select(
+        "file_date", "product_Id", change.alias("change"),
+        "previous_created_at", "created_at", "previous_name", "product_name", "previous_price", "list_price",
     )
-    kind = F.when(F.col("p_exists").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
-    changes = prev.groupBy("file_date").agg(
+
+
+def product_merge_counts(product_feed: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Per product file applied in date order: rows rejected, superseded, inserted, updated, unchanged."""
+    status = product_row_status(product_feed)
+    kind = F.col("change")
+    changes = product_changes(product_feed, product_dim, status).groupBy("file_date").agg(
         F.sum((kind == "inserted").cast("long")).alias("inserted"),
         F.sum((kind == "updated").cast("long")).alias("updated"),
         F.sum((kind == "unchanged").cast("long")).alias("unchanged"),
