@@ -16,7 +16,7 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_statement(spark, name, folder):
     root = data_dir(folder)
     df = getattr(jobs, name)(spark, root)
     cols, expected = duckdb_rows(root, (SQL_DIR / f"{name}.sql").read_text())
