@@ -262,3 +262,16 @@ def test_partition_overwrite_refuses_tables_without_dynamic_mode(spark, wh):
     spark.sql(f"CREATE TABLE {name} (v int, p int) USING parquet PARTITIONED BY (p)")
     with pytest.raises(ValueError):
         W.overwrite_partitions(spark, spark.createDataFrame([(1, 1)], "v int, p int"), name)
+
+
+def test_append_binds_columns_by_name_and_casts(spark, wh):
+    name = wh.table("orders_staging")
+    row = spark.createDataFrame(
+        [("2024-01-02", 202401, "10.5", 3, 1, "2024-01-02 10:00:00", 7.0, 9)],
+        "file_date string, year_month int, amount string, product_Id int, user_id int, created_at string, "
+        "website_session_id double, order_id long",
+    ).withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+    W.append(spark, row, name)
+    got = spark.table(name).collect()[0]
+    assert (got.order_id, got.user_id, got.product_Id, float(got.amount)) == (9, 1, 3, 10.5)
+    assert got.file_date == dt.date(2024, 1, 2) and got.ingestion_date is None
