@@ -371,7 +371,11 @@ def purge_user_sessions(spark: SparkSession, root: str, users=(42,)) -> DataFram
 
 
 def overwrite_session_months(spark: SparkSession, root: str, months=(202405, 202406)) -> DataFrame:
-    """Rewrite two months of a backfilled fact from the deduplicated feed; others stay."""
+    """Make two months of a backfilled fact hold exactly the deduplicated feed's rows for them.
+
+    Only those months are rewritten (a month the batch leaves empty is dropped); every
+    other month keeps its files.
+    """
     t = Tables(spark, root)
     wh = _backfilled(spark, root, SESSIONS)
     name = wh.table(SESSIONS.table)
@@ -381,7 +385,7 @@ def overwrite_session_months(spark: SparkSession, root: str, months=(202405, 202
         .where(F.col("year_month").isin(list(months)))
         .withColumn("ingestion_date", ingestion_time())
     )
-    W.overwrite_partitions(spark, batch, name)
+    W.replace_partitions(spark, batch, name, set(months))
     return spark.table(name).select(*SESSION_FACT_COLUMNS)
 
 

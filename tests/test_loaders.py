@@ -176,6 +176,10 @@ def test_backfill_equals_daily_loads(spark, landing):
     a = sorted(spark.table(daily.table("sessions_staging")).select(*cols).collect())
     b = sorted(spark.table(once.table("sessions_staging")).select(*cols).collect())
     assert a == b and len(a) == 6
+    L.backfill_fact(spark, once, SESSIONS, src, days[0], days[-1])
+    L.load_fact_day(spark, once, SESSIONS, src, days[1])
+    again = sorted(spark.table(once.table("sessions_staging")).select(*cols).collect())
+    assert again == a
 
 
 def test_bare_merge_rejects_two_source_rows_for_one_target(spark):
