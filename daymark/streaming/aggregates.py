@@ -13,12 +13,14 @@ state at the cost of ignoring rows later than it.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.feeds import ORDERS, SESSIONS
 from daymark.plans import warehouse as W
-from daymark.streaming.files import landing_stream, run_available
+from daymark.streaming.files import landing_stream, run_all_available, run_available
 
 GROUP = ["day", "utm_source", "utm_campaign"]
 
@@ -52,38 +54,69 @@ def stream_campaign_traffic(
 ) -> None:
     """Keep rows and distinct sessions per day, source and campaign current as files arrive.
 
-    Two queries share the source: one counts rows per group and batch; the other drops
-    repeated (group, session) pairs in the state store and counts the first arrivals.
-    Totals are the sums over batches.
+    Two queries run together over the same files: one counts rows per group and batch;
+    the other drops repeated (group, session) pairs in the state store and counts the
+    first arrivals. After every micro-batch of either, the result table
+    ``campaign_traffic_current`` is rebuilt from the per-batch counts; it holds one row
+    per group, so the rebuild costs groups, not rows.
     """
     rows = _counted_sessions(landing_stream(spark, SESSIONS, landing_root, file_format))
     if watermark:
         rows = rows.withWatermark("created_at", watermark)
+    lock = threading.Lock()
 
     def per_group(batch: DataFrame, _batch_id: int) -> DataFrame:
         return batch.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"))
 
-    run_available(
-        rows.writeStream.foreachBatch(_batch_sink(spark, wh.table("traffic_rows"), per_group)),
-        f"{checkpoint}/rows",
-    )
+    def counted(table: str):
+        write = _batch_sink(spark, wh.table(table), per_group)
+
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            with lock:
+                write(batch, batch_id)
+                _refresh_traffic(spark, wh)
+
+        return sink
+
     keys = [*GROUP, "website_session_id"]
     firsts = rows.dropDuplicates(keys) if not watermark else rows.dropDuplicatesWithinWatermark(keys)
-    run_available(
-        firsts.writeStream.foreachBatch(_batch_sink(spark, wh.table("traffic_sessions"), per_group)),
-        f"{checkpoint}/sessions",
+    run_all_available(
+        [
+            (rows.writeStream.foreachBatch(counted("traffic_rows")), f"{checkpoint}/rows"),
+            (firsts.writeStream.foreachBatch(counted("traffic_sessions")), f"{checkpoint}/sessions"),
+        ]
     )
 
 
-def campaign_traffic_result(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
-    rows = spark.table(wh.table("traffic_rows")).groupBy(*GROUP).agg(F.sum("n").cast("long").alias("rows"))
-    sessions = spark.table(wh.table("traffic_sessions")).groupBy(*GROUP).agg(F.sum("n").cast("long").alias("sessions"))
+def _traffic_totals(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
+    def totals(table: str, column: str) -> DataFrame:
+        if not W.table_exists(spark, wh.table(table)):
+            schema = "day date, utm_source string, utm_campaign string, " + column + " bigint"
+            return spark.createDataFrame([], schema)
+        return spark.table(wh.table(table)).groupBy(*GROUP).agg(F.sum("n").cast("long").alias(column))
+
+    rows, sessions = totals("traffic_rows", "rows"), totals("traffic_sessions", "sessions")
     cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in GROUP]
-    return rows.alias("r").join(sessions.alias("s"), cond, "left").select(
-        *[F.col(f"r.{c}").alias(c) for c in GROUP], "rows", F.coalesce("sessions", F.lit(0)).alias("sessions")
+    return rows.alias("r").join(sessions.alias("s"), cond, "full").select(
+        *[F.coalesce(F.col(f"r.{c}"), F.col(f"s.{c}")).alias(c) for c in GROUP],
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
     )
 
 
+def _refresh_traffic(spark: SparkSession, wh: W.Warehouse) -> None:
+    name = wh.table("campaign_traffic_current")
+    current = _traffic_totals(spark, wh)
+    if not W.table_exists(spark, name):
+        W.create_table(spark, name, current.schema)
+    W.overwrite_table(spark, current, name)
+
+
+def campaign_traffic_result(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
+    """The current counts per day, source and campaign."""
+    return spark.table(wh.table("campaign_traffic_current"))
+
+
 def _micros_desc(col: str) -> F.Column:
     micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {col})")
     return F.coalesce(-micros, F.lit(9223372036854775807))

@@ -49,7 +49,15 @@ def landing_stream(
 
 def run_available(writer, checkpoint: str) -> None:
     """Process every file available now, then stop; progress goes to ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    run_all_available([(writer, checkpoint)])
+
+
+def run_all_available(writers) -> None:
+    """Start several (writer, checkpoint) queries together, each over the files available now,
+    and wait for all of them."""
+    queries = [w.option("checkpointLocation", ck).trigger(availableNow=True).start() for w, ck in writers]
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception():
+            raise q.exception()
