@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 
 def as_date(day) -> dt.date:
+    """A date from a date, datetime or ISO text."""
     if isinstance(day, dt.datetime):
         return day.date()
     if isinstance(day, dt.date):
@@ -22,10 +23,12 @@ def as_date(day) -> dt.date:
 
 
 def date_lit(day) -> Column:
+    """A DATE literal."""
     return F.lit(as_date(day).isoformat()).cast("date")
 
 
 def ntz_lit(value: dt.datetime | str) -> Column:
+    """A zone-free timestamp literal."""
     text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
     return F.lit(text).cast("timestamp_ntz")
 
@@ -64,10 +67,12 @@ def year_month(col: str | Column) -> Column:
 
 
 def derive_year_month(df: DataFrame, time_column: str = "created_at") -> DataFrame:
+    """Add ``year_month`` (yyyyMM) from a time column."""
     return df.withColumn("year_month", year_month(time_column))
 
 
 def month_of(day) -> int:
+    """The yyyyMM integer of a day."""
     d = as_date(day)
     return d.year * 100 + d.month
 
@@ -100,6 +105,7 @@ def filter_event_day(df: DataFrame, col: str, day) -> DataFrame:
 
 
 def days_between(start, end) -> list[dt.date]:
+    """Every day from ``start`` to ``end``, both included."""
     a, b = as_date(start), as_date(end)
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
 

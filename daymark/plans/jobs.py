@@ -86,168 +86,203 @@ def _fresh(spark: SparkSession) -> W.Warehouse:
 # ---------------------------------------------------------------- metrics
 
 def daily_campaign_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, distinct visitors, repeat and new sessions per day, source and campaign."""
     return M.daily_campaign_traffic(Tables(spark, root).sessions)
 
 
 def daily_campaign_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, converted sessions, orders, revenue and rates per day, source and campaign."""
     t = Tables(spark, root)
     return M.daily_campaign_sales(t.sessions, t.orders)
 
 
 def daily_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, revenue, sessions and average amount per day and product, with current names."""
     t = Tables(spark, root)
     return M.daily_product_sales(t.orders, t.current_products())
 
 
 def daily_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One headline row per day: sessions, visitors, orders, revenue, conversion and order value."""
     t = Tables(spark, root)
     return M.daily_kpi_summary(t.sessions, t.orders)
 
 
 def daily_device_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, conversions, orders and revenue per day and device type."""
     t = Tables(spark, root)
     return M.daily_device_conversion(t.sessions, t.orders)
 
 
 def daily_referer_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, orders and revenue per day and referring host (no referrer is its own row)."""
     t = Tables(spark, root)
     return M.daily_referer_traffic(t.sessions, t.orders)
 
 
 def utm_content_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-period performance of each ad creative within its source and campaign."""
     t = Tables(spark, root)
     return M.utm_content_performance(t.sessions, t.orders)
 
 
 def new_vs_repeat_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, conversions, orders and revenue per day for first-time and returning visitors."""
     t = Tables(spark, root)
     return M.new_vs_repeat_conversion(t.sessions, t.orders)
 
 
 def monthly_campaign_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sessions, visitors, conversions, orders and revenue per source and campaign."""
     t = Tables(spark, root)
     return M.monthly_campaign_summary(t.sessions, t.orders)
 
 
 def campaign_traffic_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, orders and revenue per day, source and campaign with subtotals and a grand total."""
     t = Tables(spark, root)
     return M.campaign_traffic_rollup(t.sessions, t.orders)
 
 
 def cumulative_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue per source with its running month-to-date total."""
     t = Tables(spark, root)
     return M.cumulative_monthly_revenue(t.sessions, t.orders)
 
 
 def weekly_campaign_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Week-over-week sessions and revenue per source and campaign."""
     t = Tables(spark, root)
     return M.weekly_campaign_growth(t.sessions, t.orders)
 
 
 def rolling_7day_campaign_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-day sessions and orders per day, source and campaign."""
     t = Tables(spark, root)
     return M.rolling_7day_campaign_sessions(t.sessions, t.orders)
 
 
 def untagged_traffic_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each day's sessions and revenue without a source tag (tracking quality)."""
     t = Tables(spark, root)
     return M.untagged_traffic_share(t.sessions, t.orders)
 
 
 def hourly_traffic_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and conversion by weekday, hour and device over the whole period."""
     t = Tables(spark, root)
     return M.hourly_traffic_profile(t.sessions, t.orders)
 
 
 def first_touch_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each visitor's orders and revenue credited to the tags of their first session."""
     t = Tables(spark, root)
     return M.first_touch_revenue(t.sessions, t.orders)
 
 
 def user_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per visitor: sessions, orders, revenue, first and last activity."""
     t = Tables(spark, root)
     return M.user_order_summary(t.sessions, t.orders)
 
 
 def top_products_per_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """The five products with the most revenue per source and campaign, ties kept."""
     t = Tables(spark, root)
     return M.top_products_per_campaign(t.sessions, t.orders, t.current_products())
 
 
 def top_users_by_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The visitors with the most sessions per month (ten ranks, ties kept)."""
     t = Tables(spark, root)
     return M.top_users_by_sessions(t.sessions, t.orders)
 
 
 def session_to_order_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and upper-quartile minutes from session start to order per campaign."""
     t = Tables(spark, root)
     return M.session_to_order_minutes(t.sessions, t.orders)
 
 
 def order_amount_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact 50th, 90th and 99th percentile and mean order amount per month."""
     return M.order_amount_percentiles(Tables(spark, root).orders)
 
 
 def session_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per session: credited orders, revenue and whether it converted."""
     t = Tables(spark, root)
     return M.session_outcomes(t.sessions, t.orders)
 
 
 def enrich_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with its session's tags and its product's current name."""
     t = Tables(spark, root)
     return M.enrich_orders(t.sessions, t.orders, t.current_products())
 
 
 def product_first_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: creation date, first order, days between, lifetime orders and revenue."""
     t = Tables(spark, root)
     return M.product_first_sale(t.orders, t.current_products())
 
 
 def dedupe_sessions_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The session feed reduced to the most recently delivered version of each session."""
     return latest_sessions(Tables(spark, root).sessions)
 
 
 def dedupe_orders_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The order feed reduced to the most recently delivered version of each order."""
     return latest_orders(Tables(spark, root).orders)
 
 
 # ---------------------------------------------------------------- reports
 
 def feed_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per session file: rows, distinct sessions, null counts, exact repeats, off-day rows."""
     return R.feed_quality_profile(Tables(spark, root).sessions)
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per session file: rows landed, loaded, rejected by reason, and landed in other files."""
     return R.load_reconciliation(Tables(spark, root).sessions)
 
 
 def late_session_report(spark: SparkSession, root: str) -> DataFrame:
+    """How late session rows arrive: rows per event day and arrival lag, with shares."""
     return R.late_session_report(Tables(spark, root).sessions)
 
 
 def duplicate_session_report(spark: SparkSession, root: str) -> DataFrame:
+    """Session ids delivered more than once, with rows, files and distinct versions."""
     return R.duplicate_session_report(Tables(spark, root).sessions)
 
 
 def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose session id is missing or never arrived, which attribution would drop."""
     t = Tables(spark, root)
     return R.orphan_orders(t.orders, t.sessions)
 
 
 def unknown_product_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders naming a product found in no product file and not in the initial dimension."""
     t = Tables(spark, root)
     return R.unknown_product_orders(t.orders, t.product_dim, t.product_feed)
 
 
 def recompute_repeat_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions whose stored repeat flag is missing or contradicts the visitor's history."""
     return R.recompute_repeat_flags(Tables(spark, root).sessions)
 
 
 def distinct_utm_values(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct values of each tag column with their row counts, NULL included."""
     return R.distinct_utm_values(Tables(spark, root).sessions)
 
 
 def product_merge_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per product file in date order: rows rejected, superseded, inserted, updated, unchanged."""
     t = Tables(spark, root)
     return R.product_merge_counts(t.product_feed, t.product_dim)
 
@@ -289,10 +324,12 @@ def load_sessions_day(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 
 def load_sessions_by_file_date(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Load the latest session file twice keyed by delivering file; return that file's rows."""
     return _fact_day(spark, root, SESSIONS, "file_date", day)
 
 
 def load_orders_day(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Load the latest order file twice (first load, then a rerun) and return its day."""
     return _fact_day(spark, root, ORDERS, "event_date", day)
 
 
@@ -304,11 +341,13 @@ def _backfilled(spark: SparkSession, root: str, feed: Feed, wh: W.Warehouse | No
 
 
 def backfill_sessions_range(spark: SparkSession, root: str) -> DataFrame:
+    """Load every session file into an empty fact in one job; return the fact."""
     wh = _backfilled(spark, root, SESSIONS)
     return spark.table(wh.table(SESSIONS.table)).select(*SESSION_FACT_COLUMNS)
 
 
 def backfill_orders_range(spark: SparkSession, root: str) -> DataFrame:
+    """Load every order file into an empty fact in one job; return the fact."""
     wh = _backfilled(spark, root, ORDERS)
     return spark.table(wh.table(ORDERS.table)).select(*ORDER_FACT_COLUMNS)
 
@@ -331,6 +370,7 @@ def load_products_day(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 
 def backfill_products_range(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every product file to the initial dimension in date order; return it."""
     t = Tables(spark, root)
     wh = _seeded(spark, t)
     L.backfill_products(spark, wh, t.landing(PRODUCTS))
@@ -351,6 +391,7 @@ def merge_products_new_columns(spark: SparkSession, root: str, since: str = "202
 
 
 def list_fact_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Month partitions of the backfilled sessions fact with rows, sessions and days covered."""
     wh = _backfilled(spark, root, SESSIONS)
     fact = spark.table(wh.table(SESSIONS.table))
     day = F.to_date("created_at")
@@ -364,6 +405,7 @@ def list_fact_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purge_user_sessions(spark: SparkSession, root: str, users=(42,)) -> DataFrame:
+    """Delete the given visitors' sessions from the backfilled fact, rewriting only their months."""
     wh = _backfilled(spark, root, SESSIONS)
     name = wh.table(SESSIONS.table)
     L.purge_rows(spark, name, F.col("user_id").isin(list(users)))
@@ -390,6 +432,7 @@ def overwrite_session_months(spark: SparkSession, root: str, months=(202405, 202
 
 
 def compact_session_months(spark: SparkSession, root: str, max_files: int = 10) -> DataFrame:
+    """Rewrite the backfilled fact so each month has at most ``max_files`` files."""
     wh = _backfilled(spark, root, SESSIONS)
     name = wh.table(SESSIONS.table)
     W.compact_partitions(spark, name, max_files)
@@ -504,24 +547,28 @@ def publish_metrics(spark: SparkSession, root: str, url: str | None = None) -> D
 # ---------------------------------------------------------------- raw landing lines
 
 def parse_session_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed session rows from the raw landing lines, as the declared-schema read gives them."""
     from daymark.sources.raw_lines import parse_lines
 
     return parse_lines(Tables(spark, root).raw_lines, SESSIONS)
 
 
 def parse_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed order rows from the raw landing lines, as the declared-schema read gives them."""
     from daymark.sources.raw_lines import parse_lines
 
     return parse_lines(Tables(spark, root).raw_lines, ORDERS)
 
 
 def parse_product_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed product rows from the raw landing lines, bound by position."""
     from daymark.sources.raw_lines import parse_lines
 
     return parse_lines(Tables(spark, root).raw_lines, PRODUCTS)
 
 
 def check_landing_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw landing file's header checked against its feed's declared columns."""
     from daymark.sources.raw_lines import check_headers
 
     return check_headers(Tables(spark, root).raw_lines)
@@ -546,12 +593,14 @@ def quarantine_session_rows(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate and learned
 
 def approx_daily_users(spark: SparkSession, root: str) -> DataFrame:
+    """Exact sessions and approximate distinct visitors per day and source."""
     from daymark.plans.approx import approx_daily_users as run
 
     return run(Tables(spark, root).sessions)
 
 
 def approx_order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate order amount quantiles per source with bounded rank error."""
     from daymark.plans.approx import approx_order_amount_quantiles as run
 
     t = Tables(spark, root)
@@ -559,12 +608,14 @@ def approx_order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_referer_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty referring hosts with the most sessions."""
     from daymark.plans.approx import approx_top_referer_hosts as run
 
     return run(Tables(spark, root).sessions)
 
 
 def predict_session_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion probability of each session from September on, learned from earlier ones."""
     from daymark.plans.models import predict_session_conversion as run
 
     t = Tables(spark, root)
@@ -572,6 +623,7 @@ def predict_session_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_campaign_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sessions per source and campaign for the four weeks after the history."""
     from daymark.plans.models import forecast_campaign_sessions as run
 
     return run(Tables(spark, root).sessions)

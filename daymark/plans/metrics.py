@@ -27,11 +27,13 @@ MONEY = "decimal(22,2)"
 
 
 def money(col: Column | str) -> Column:
+    """A revenue column as DECIMAL(22,2), NULL as zero."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c, F.lit(0)).cast(MONEY)
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:
+    """A double ratio that is NULL instead of failing when the denominator is zero."""
     n = F.col(num) if isinstance(num, str) else num
     d = F.col(den) if isinstance(den, str) else den
     return F.try_divide(n.cast("double"), d.cast("double"))
@@ -121,6 +123,7 @@ def campaign_sales(outcomes: DataFrame, by: list[str]) -> DataFrame:
 
 
 def daily_campaign_sales(session_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Sessions, conversions, orders, revenue and rates per day, source and campaign."""
     return campaign_sales(attributed(session_feed, order_feed), ["day", "utm_source", "utm_campaign"]).select(
         "day", "utm_source", "utm_campaign", "sessions", "converted_sessions", "orders",
         "revenue", "conversion_rate", "revenue_per_session",
@@ -177,12 +180,14 @@ def daily_kpi_summary(session_feed: DataFrame, order_feed: DataFrame) -> DataFra
 
 
 def daily_device_conversion(session_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Sessions, conversions, orders and revenue per day and device type."""
     return _finish(attributed(session_feed, order_feed).groupBy("day", "device_type").agg(*_outcome_aggs())).select(
         "day", "device_type", "sessions", "converted_sessions", "orders", "revenue", "conversion_rate"
     )
 
 
 def daily_referer_traffic(session_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Sessions, orders and revenue per day and referring host."""
     return (
         attributed(session_feed, order_feed)
         .withColumn("referer_host", referer_host())
@@ -193,6 +198,7 @@ def daily_referer_traffic(session_feed: DataFrame, order_feed: DataFrame) -> Dat
 
 
 def utm_content_performance(session_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Whole-period performance of each creative within its source and campaign."""
     out = attributed(session_feed, order_feed).groupBy("utm_source", "utm_campaign", "utm_content").agg(
         *_outcome_aggs(), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )
@@ -203,12 +209,14 @@ def utm_content_performance(session_feed: DataFrame, order_feed: DataFrame) -> D
 
 
 def new_vs_repeat_conversion(session_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Sessions, conversions, orders and revenue per day and repeat flag."""
     return _finish(attributed(session_feed, order_feed).groupBy("day", "is_repeat_session").agg(*_outcome_aggs())).select(
         "day", "is_repeat_session", "sessions", "converted_sessions", "orders", "revenue", "conversion_rate"
     )
 
 
 def monthly_campaign_summary(session_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Monthly sessions, visitors, conversions, orders and revenue per source and campaign."""
     out = (
         attributed(session_feed, order_feed)
         .withColumn("year_month", year_month("created_at"))
@@ -248,6 +256,7 @@ def _daily_tag_totals(session_feed: DataFrame, order_feed: DataFrame, by: list[s
 
 
 def cumulative_monthly_revenue(session_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Daily revenue per source and its running month-to-date total."""
     daily = _daily_tag_totals(session_feed, order_feed, ["day", "utm_source"])
     w = (
         Window.partitionBy("utm_source", year_month("day"))
@@ -263,6 +272,7 @@ def cumulative_monthly_revenue(session_feed: DataFrame, order_feed: DataFrame) -
 
 
 def weekly_campaign_growth(session_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Sessions and revenue per week (from Monday) with the previous week's values and change."""
     week_start = F.date_sub(F.next_day("day", "Mon"), 7)
     weekly = (
         attributed(session_feed, order_feed)
@@ -291,6 +301,7 @@ def weekly_campaign_growth(session_feed: DataFrame, order_feed: DataFrame) -> Da
 
 
 def rolling_7day_campaign_sessions(session_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Trailing seven-calendar-day sessions and orders per day, source and campaign."""
     daily = _daily_tag_totals(session_feed, order_feed, ["day", "utm_source", "utm_campaign"])
     w = (
         Window.partitionBy("utm_source", "utm_campaign")
@@ -307,6 +318,7 @@ def rolling_7day_campaign_sessions(session_feed: DataFrame, order_feed: DataFram
 
 
 def untagged_traffic_share(session_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Share of each day's sessions and revenue without a usable source tag."""
     untagged = is_untagged("utm_source")
     out = (
         attributed(session_feed, order_feed)
@@ -329,6 +341,7 @@ def untagged_traffic_share(session_feed: DataFrame, order_feed: DataFrame) -> Da
 
 
 def hourly_traffic_profile(session_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Sessions and conversion by ISO weekday, hour and device."""
     out = (
         attributed(session_feed, order_feed)
         .withColumn("weekday", (F.weekday("created_at") + 1).cast("int"))
@@ -367,6 +380,7 @@ def first_touch_revenue(session_feed: DataFrame, order_feed: DataFrame) -> DataF
 
 
 def user_order_summary(session_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Per visitor seen in either feed: sessions, orders, revenue, first and last times."""
     s = (
         latest_sessions(session_feed)
         .where(F.col("user_id").isNotNull())
@@ -435,6 +449,7 @@ def top_users_by_sessions(session_feed: DataFrame, order_feed: DataFrame, k: int
 # ---------------------------------------------------------------- order-level metrics
 
 def minutes_between(start: str, end: str) -> Column:
+    """Minutes from ``start`` to ``end`` as a double, exact to the microsecond."""
     return F.expr(f"timestampdiff(MICROSECOND, {start}, {end})").cast("double") / 60_000_000.0
 
 
@@ -489,6 +504,7 @@ def enrich_orders(session_feed: DataFrame, order_feed: DataFrame, products: Data
 
 
 def product_first_sale(order_feed: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product of the dimension: first order, days to it, lifetime orders and revenue."""
     sales = latest_orders(order_feed).groupBy("product_Id").agg(
         F.min("created_at").alias("first_order_at"),
         F.count(F.lit(1)).alias("orders"),

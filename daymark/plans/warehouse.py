@@ -128,6 +128,7 @@ LOG_TABLE = "logs"
 
 
 def create_feed_table(spark: SparkSession, wh: Warehouse, feed: Feed, partition_by: str | None = None) -> str:
+    """Create a feed's target table (partitioned as the feed declares) if absent."""
     name = wh.table(feed.table)
     create_table(spark, name, table_schema(feed), partition_by or feed.partition_column)
     return name
@@ -149,6 +150,7 @@ def prepare_warehouse(spark: SparkSession, wh: Warehouse, products_partition: st
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether a (qualified) table exists in the catalog."""
     db, tbl = _split(name)
     return spark.catalog.tableExists(f"`{db}`.`{tbl}`" if db else f"`{tbl}`")
 
@@ -159,6 +161,7 @@ def _split(name: str) -> tuple[str | None, str]:
 
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """Partition column names of a table."""
     db, tbl = _split(name)
     qualified = f"`{db}`.`{tbl}`" if db else f"`{tbl}`"
     return [c.name for c in spark.catalog.listColumns(qualified) if c.isPartition]

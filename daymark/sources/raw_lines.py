@@ -35,14 +35,17 @@ def clean_line(col: str = "line") -> Column:
 
 
 def is_blank(line: Column) -> Column:
+    """True for an empty or whitespace-only line."""
     return F.regexp_like(line, F.lit(r"^\s*$"))
 
 
 def feed_of(path: str = "file_path") -> Column:
+    """The feed folder named in a landing path."""
     return F.split(F.col(path), "/").getItem(1)
 
 
 def file_date_of(path: str = "file_path") -> Column:
+    """The date folder of a landing path."""
     return F.to_date(F.split(F.col(path), "/").getItem(2))
 
 

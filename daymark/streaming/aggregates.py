@@ -173,6 +173,7 @@ def stream_session_dedupe(
 
 
 def first_seen_sessions(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
+    """Every session as first delivered, from the stream's output table."""
     return spark.table(wh.table("sessions_first_seen")).drop("batch_id")
 
 
@@ -224,4 +225,5 @@ def stream_order_session_join(
 
 
 def order_session_matches(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
+    """The distinct order-to-session matches found by the stream so far."""
     return spark.table(wh.table("order_session_matches")).drop("batch_id").distinct()
