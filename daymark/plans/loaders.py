@@ -217,24 +217,38 @@ def backfill_fact(
     return LoadResult(name, present, rejects, failures)
 
 
-def check_requested_days(spark: SparkSession, wh: W.Warehouse, feed: Feed, landing, days: Sequence) -> DataFrame:
+def check_requested_days(
+    spark: SparkSession,
+    wh: W.Warehouse,
+    feed: Feed,
+    landing,
+    days: Sequence,
+    *,
+    raise_on_missing: bool = False,
+) -> DataFrame:
     """Log one failure per requested day that has no landing file; returns the log rows.
 
     This is what a daily load of each requested day leaves in the log, without
-    touching any target: a missing file fails before anything is written.
+    touching any target: a missing file fails before anything is written. With
+    ``raise_on_missing`` the error is raised after logging, as a daily load does.
     """
     ds = sorted({as_date(d) for d in days})
     have = set(landing.present_days(ds[0], ds[-1])) if ds else set()
     now = dt.datetime.now()
-    return log_failures(
+    missing = [d for d in ds if d not in have]
+    logged = log_failures(
         spark,
         wh,
         [
             failure_record(feed, "read_file", MissingLandingFile(f"landing file not found: {landing.path_for(d)}"), now)
-            for d in ds
-            if d not in have
+            for d in missing
         ],
     )
+    if raise_on_missing and missing:
+        raise MissingLandingFile(
+            f"{len(missing)} landing files not found, first {landing.path_for(missing[0])}"
+        )
+    return logged
 
 
 # ---------------------------------------------------------------- dimension

@@ -279,3 +279,16 @@ def test_append_binds_columns_by_name_and_casts(spark, wh):
     got = spark.table(name).collect()[0]
     assert (got.order_id, got.user_id, got.product_Id, float(got.amount)) == (9, 1, 3, 10.5)
     assert got.file_date == dt.date(2024, 1, 2) and got.ingestion_date is None
+
+
+def test_requested_days_without_files_are_logged_and_raised(spark, wh, landing):
+    write_file(landing, "website_sessions", "2024-01-31", "sessions.csv", SESSION_FILE_A)
+    src = FolderLanding(spark, SESSIONS, landing)
+    rows = L.check_requested_days(spark, wh, SESSIONS, src, ["2024-01-30", "2024-01-31", "2024-02-01"])
+    remarks = sorted(r.remarks for r in rows.collect())
+    assert len(remarks) == 2
+    assert remarks[0].endswith("2024-01-30/sessions.csv") and remarks[1].endswith("2024-02-01/sessions.csv")
+    with pytest.raises(MissingLandingFile):
+        L.check_requested_days(spark, wh, SESSIONS, src, ["2024-02-02"], raise_on_missing=True)
+    assert spark.table(wh.table("logs")).count() == 3
+    assert spark.table(wh.table("sessions_staging")).count() == 0
