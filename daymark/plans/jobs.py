@@ -715,3 +715,8 @@ def product_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Per product file and key it carries: inserted, updated or unchanged, with old and new values."""
     t = Tables(spark, root)
     return R.product_changes(t.product_feed, t.product_dim)
+
+
+def campaign_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per first-touch month, source and campaign: visitors active N months later and the share."""
+    return M.campaign_cohort_retention(Tables(spark, root).sessions)

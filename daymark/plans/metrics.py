@@ -518,3 +518,38 @@ def product_first_sale(order_feed: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
         money("revenue").alias("revenue"),
     )
+
+
+def campaign_cohort_retention(session_feed: DataFrame) -> DataFrame:
+    """Share of each first-touch cohort that comes back in later months.
+
+    A visitor's cohort is the month and tags of their first session (earliest start,
+    then smallest id). Per cohort and months since that first month: visitors active
+    (with a session) and that count over the cohort's size. Visitors are reduced to one
+    first-touch row and one row per active month before they meet, so a visitor with
+    very many sessions never sits in one task.
+    """
+    sessions = latest_sessions(session_feed).where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+    first = sessions.groupBy("user_id").agg(
+        F.min_by(F.struct("created_at", "utm_source", "utm_campaign"), F.struct("created_at", "website_session_id")).alias("f")
+    ).select(
+        "user_id",
+        F.trunc(F.to_date("f.created_at"), "month").alias("cohort_month"),
+        F.col("f.utm_source").alias("utm_source"),
+        F.col("f.utm_campaign").alias("utm_campaign"),
+    )
+    active = sessions.select("user_id", F.trunc(F.to_date("created_at"), "month").alias("month")).distinct()
+    joined = first.join(active, "user_id", "inner").withColumn(
+        "months_since", F.months_between("month", "cohort_month").cast("int")
+    )
+    keys = ["cohort_month", "utm_source", "utm_campaign"]
+    counts = joined.groupBy(*keys, "months_since").agg(F.count(F.lit(1)).alias("active_users"))
+    sizes = first.groupBy(*keys).agg(F.count(F.lit(1)).alias("cohort_users"))
+    cond = [F.col(f"c.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    return counts.alias("c").join(sizes.alias("s"), cond, "inner").select(
+        *[F.col(f"c.{k}").alias(k) for k in keys],
+        "months_since",
+        "active_users",
+        "cohort_users",
+        ratio("active_users", "cohort_users").alias("retention"),
+    )
