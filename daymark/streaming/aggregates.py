@@ -38,6 +38,14 @@ def _batch_sink(spark: SparkSession, name: str, transform=None):
     return sink
 
 
+def event_time(col: str) -> F.Column:
+    """A zone-aware copy of a wall-clock time, for watermarks (which need TIMESTAMP).
+
+    Only state eviction uses it; matching and grouping keep the wall-clock value.
+    """
+    return F.col(col).cast("timestamp")
+
+
 def _counted_sessions(stream: DataFrame) -> DataFrame:
     return stream.where(
         F.col("website_session_id").isNotNull() & F.col("created_at").isNotNull()
@@ -62,7 +70,7 @@ def stream_campaign_traffic(
     """
     rows = _counted_sessions(landing_stream(spark, SESSIONS, landing_root, file_format))
     if watermark:
-        rows = rows.withWatermark("created_at", watermark)
+        rows = rows.withColumn("event_time", event_time("created_at")).withWatermark("event_time", watermark)
     lock = threading.Lock()
 
     def per_group(batch: DataFrame, _batch_id: int) -> DataFrame:
@@ -203,14 +211,20 @@ def stream_order_session_join(
         F.col("created_at").alias("order_created_at"),
         "amount",
     )
-    if watermark:
-        sessions = sessions.withWatermark("session_created_at", watermark)
-        orders = orders.withWatermark("order_created_at", watermark)
     cond = (
         (F.col("website_session_id") == F.col("s_id"))
         & (F.col("order_created_at") >= F.col("session_created_at"))
         & (F.col("order_created_at") <= F.col("session_created_at") + F.expr(f"INTERVAL {within}"))
     )
+    if watermark:
+        sessions = sessions.withColumn("s_event", event_time("session_created_at")).withWatermark("s_event", watermark)
+        orders = orders.withColumn("o_event", event_time("order_created_at")).withWatermark("o_event", watermark)
+        # A slightly wider range on the zone-aware copies lets the state store evict old
+        # rows; the wall-clock condition above still decides every match.
+        cond = cond & (
+            (F.col("o_event") >= F.col("s_event") - F.expr("INTERVAL 1 DAY"))
+            & (F.col("o_event") <= F.col("s_event") + F.expr(f"INTERVAL {within}") + F.expr("INTERVAL 1 DAY"))
+        )
     joined = orders.join(sessions, cond, "inner").select(
         "order_id", "website_session_id", "order_created_at", "session_created_at", "utm_source", "utm_campaign", "amount"
     )
