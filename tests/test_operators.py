@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from daymark.functions.tags import is_untagged, referer_host
@@ -87,3 +89,44 @@ def test_product_survivor_prefers_newest_file_then_latest_date_then_greatest_nam
     per_file = product_survivors(spark.createDataFrame(rows, cols), per_file=True)
     assert per_file.count() == 3
     assert per_file.where(F.col("product_Id") == 1).count() == 2
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json", "orc", "csv"])
+def test_read_typed_round_trips_every_format(spark, file_format):
+    from daymark.feeds import SESSION_SCHEMA
+    from daymark.sources.files import read_typed
+
+    t = dt.datetime(2024, 3, 1, 10, 0, 0, 123456)
+    rows = [(1.0, t, 7, 0, " searchco", "été_promo", None, "mobile", "NULL"), (2.0, None, None, 1, "a,b", 'x"y', "c", None, None)]
+    df = spark.createDataFrame(rows, SESSION_SCHEMA)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/data"
+    writer = df.write.format(file_format)
+    if file_format == "json":
+        writer = writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    if file_format == "csv":
+        writer = (
+            writer.option("header", True)
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
+    writer.save(path)
+    back = read_typed(spark, path, SESSION_SCHEMA, header=True, file_format=file_format)
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_require_headers_names_the_bad_files(spark):
+    from daymark.feeds import PRODUCTS
+    from daymark.sources.raw_lines import HeaderMismatch, require_headers
+
+    # Made-up landing lines: one good product file and one with a renamed column.
+    raw = spark.createDataFrame(
+        [
+            ("raw/products/2024-11-05/p.csv", 1, "product_Id,created_at,product_name"),
+            ("raw/products/2024-11-06/p.csv", 1, "product_Id,created,product_name"),
+        ],
+        "file_path string, line_no int, line string",
+    )
+    with pytest.raises(HeaderMismatch, match="2024-11-06"):
+        require_headers(raw, PRODUCTS)
+    require_headers(raw.where(F.col("file_path").contains("11-05")), PRODUCTS)
