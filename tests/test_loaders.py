@@ -292,3 +292,13 @@ def test_requested_days_without_files_are_logged_and_raised(spark, wh, landing):
         L.check_requested_days(spark, wh, SESSIONS, src, ["2024-02-02"], raise_on_missing=True)
     assert spark.table(wh.table("logs")).count() == 3
     assert spark.table(wh.table("sessions_staging")).count() == 0
+
+
+def test_null_safe_composite_merge_condition(spark):
+    target = spark.createDataFrame([(None, 1, "old"), ("x", 1, "old"), ("x", 2, "keep")], "a string, b int, v string")
+    source = spark.createDataFrame([(None, 1, "new"), ("y", 1, "add")], "a string, b int, v string")
+    cond = "tgt.a <=> src.a AND tgt.b = src.b"
+    out = sorted((tuple(r) for r in merge_on_condition(target, source, cond).collect()), key=str)
+    assert out == sorted([(None, 1, "new"), ("x", 1, "old"), ("x", 2, "keep"), ("y", 1, "add")], key=str)
+    plain = sorted((tuple(r) for r in merge_on_condition(target, source, "tgt.a = src.a AND tgt.b = src.b").collect()), key=str)
+    assert (None, 1, "old") in plain and (None, 1, "new") in plain
