@@ -93,9 +93,11 @@ def fit(docs: DataFrame, size: int = 4096, centroids: int = 4, max_examples: int
     nearest centroid is at least half of the least one met while learning.
     """
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("mix", "doc_id"))
+    spoken = docs.where("lang is not null and text rlike '[a-zA-Z\\u00c0-\\uffff]'")
+    enough = spoken.groupBy("lang").agg((F.lit(2.0 * max_examples) / F.count("*")).alias("share"))
     chosen = (
-        docs.where("lang is not null and text rlike '[a-zA-Z\\u00c0-\\uffff]'")
-        .select("doc_id", "lang", F.xxhash64("doc_id").alias("mix"))
+        spoken.select("doc_id", "lang", F.xxhash64("doc_id").alias("mix"))
+        .join(enough, "lang").where(F.pmod("mix", F.lit(1 << 30)) < F.col("share") * (1 << 30))  # before ranking a language in one task
         .withColumn("turn", turn).where(F.col("turn") <= max_examples)
         .orderBy("turn", "mix", "lang").limit(max_examples).select("doc_id", "mix")
     )
