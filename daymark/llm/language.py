@@ -97,7 +97,7 @@ def fit(docs: DataFrame, size: int = 4096, centroids: int = 4, max_examples: int
     enough = spoken.groupBy("lang").agg((F.lit(2.0 * max_examples) / F.count("*")).alias("share"))
     chosen = (
         spoken.select("doc_id", "lang", F.xxhash64("doc_id").alias("mix"))
-        .join(enough, "lang").where(F.pmod("mix", F.lit(1 << 30)) < F.col("share") * (1 << 30))  # before ranking a language in one task
+        .join(F.broadcast(enough), "lang").where(F.pmod("mix", F.lit(1 << 30)) < F.col("share") * (1 << 30))  # two numbers per language
         .withColumn("turn", turn).where(F.col("turn") <= max_examples)
         .orderBy("turn", "mix", "lang").limit(max_examples).select("doc_id", "mix")
     )

@@ -58,7 +58,7 @@ def proportionate_slots(parts: Mapping[str | None, int]) -> dict[str | None, lis
 
 def mix(
     docs: DataFrame, weights: Mapping[str | None, float], block_chars: int = 32_768, period: int = 1000,
-    bucket_docs: int = 20_000,
+    bucket_docs: int = 5_000,
 ) -> DataFrame:
     """Orders all documents so that every stretch holds the sources in proportion to ``weights``.
 
