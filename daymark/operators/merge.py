@@ -29,10 +29,13 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     """Type-1 upsert for unique keys.
 
     Matched target rows take every source value, NULLs included; unmatched source rows
-    are inserted; other target rows stay. Columns present on one side only are carried
-    with NULLs on the other (source-only columns are added, target-only ones are kept
-    on unmatched target rows and NULL on source rows).
+    are inserted; other target rows stay. Source-only columns are added, NULL on target
+    rows. Target-only columns keep their values, on matched rows too, and are NULL on
+    inserted rows.
     """
+    own = [c for c in target.columns if c not in source.columns]
+    if own:
+        source = source.join(target.select(*keys, *own).dropDuplicates(list(keys)), list(keys), "left")
     kept = target.join(source.select(*keys).distinct(), list(keys), "left_anti")
     merged = kept.unionByName(source, allowMissingColumns=True)
     columns = list(target.columns) + [c for c in source.columns if c not in target.columns]

@@ -466,7 +466,10 @@ def log_load_failures(
     wh = _fresh(spark)
     days = days_between(start, end)
     for feed in (SESSIONS, ORDERS, PRODUCTS):
-        L.check_requested_days(spark, wh, feed, t.landing(feed), days)
+        try:
+            L.check_requested_days(spark, wh, feed, t.landing(feed), days, raise_on_missing=True)
+        except MissingLandingFile:
+            continue  # logged; the other feeds are checked too
     return spark.table(wh.table(W.LOG_TABLE))
 
 
@@ -654,6 +657,13 @@ def sessions_partition_last(spark: SparkSession, root: str) -> DataFrame:
     return partition_column_last(df, "year_month")
 
 
+def stamped_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed session row with its file date, stamped with the load time."""
+    from daymark.functions.columns import stamp_ingestion_time
+
+    return stamp_ingestion_time(Tables(spark, root).sessions.select(*SESSIONS.columns, "file_date"))
+
+
 def stamped_latest_file(spark: SparkSession, root: str) -> DataFrame:
     """The latest session file's rows stamped with their file date and the load time."""
     from daymark.functions.columns import stamp_file_date, stamp_ingestion_time

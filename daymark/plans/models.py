@@ -79,8 +79,9 @@ def forecast_campaign_sessions(
     """Daily sessions per source and campaign for the ``horizon`` days after the history.
 
     Seasonal average: each forecast day gets the mean of the same weekday over the last
-    ``weeks`` weeks of that campaign's zero-filled daily series, scaled by the ratio of
-    the last ``weeks`` weeks to the ``weeks`` before them (the trend), capped to [0.5, 2].
+    ``weeks`` weeks of that campaign's zero-filled daily series, scaled by the trend: the
+    daily mean of those weeks over that of up to ``weeks`` weeks before them. A campaign
+    without a full week before them has no trend, and none more than halves or doubles.
     ``until`` ends the history early (for back-testing against the days after it).
     """
     daily = (
@@ -111,10 +112,11 @@ def forecast_campaign_sessions(
         F.avg(F.when(recent, F.col("sessions"))).alias("level")
     )
     trend = series.groupBy("utm_source", "utm_campaign").agg(
-        F.sum(F.when(recent, F.col("sessions")).otherwise(0)).alias("now"),
-        F.sum(F.when(~recent, F.col("sessions")).otherwise(0)).alias("before"),
+        F.avg(F.when(recent, F.col("sessions"))).alias("now"),
+        F.avg(F.when(~recent, F.col("sessions"))).alias("before"),
+        F.count_if(~recent).alias("days_before"),
     )
-    factor = F.when(F.col("before") > 0, F.least(F.lit(2.0), F.greatest(F.lit(0.5), F.col("now") / F.col("before")))).otherwise(1.0)
+    factor = F.when((F.col("before") > 0) & (F.col("days_before") >= 7), F.least(F.lit(2.0), F.greatest(F.lit(0.5), F.col("now") / F.col("before")))).otherwise(1.0)
     horizon_days = stats.select("utm_source", "utm_campaign", "last_day").distinct().select(
         "utm_source", "utm_campaign",
         F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("forecast_day"),

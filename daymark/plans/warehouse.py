@@ -57,14 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Uses the session's checkpoint directory (``spark.checkpoint.dir`` or one set on the
-    context). When none is set, one is created under the SQL warehouse directory, which
-    is shared storage by the same configuration that makes managed tables work.
+    context). Without one, a session on a single machine gets a folder under its SQL
+    warehouse directory; on a cluster that may be a local disk, so it is an error there.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = _conf(spark, "spark.checkpoint.dir")
     if not configured:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
         configured = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)

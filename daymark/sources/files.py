@@ -4,8 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+
+# How landing files write values: two quotes inside a quoted field stand for one.
+CSV_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+}
+
+PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def csv_schema(schema: StructType) -> StructType:
+    """The schema to parse CSV with: decimals as text, since the parser takes commas out of them."""
+    return StructType([
+        StructField(f.name, StringType() if isinstance(f.dataType, DecimalType) else f.dataType) for f in schema.fields
+    ])
+
+
+def typed_value(value: Column, field: StructField) -> Column:
+    """A value parsed by :func:`csv_schema` as its declared type; amounts such as ``12,50`` are NULL."""
+    if isinstance(field.dataType, DecimalType):
+        return F.when(value.rlike(PLAIN_NUMBER), value.try_cast(field.dataType))
+    return value
 
 
 def read_typed(
@@ -23,19 +49,16 @@ def read_typed(
     load time. Timestamps keep microseconds.
     """
     reader = spark.read.format(file_format)
-    if schema is not None:
-        reader = reader.schema(schema)
     if file_format == "csv":
-        reader = (
-            reader.option("header", header)
-            .option("mode", "PERMISSIVE")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .option("nullValue", "")
-        )
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load(path)
-
+        reader = reader.options(**CSV_OPTIONS).option("header", header)
+    reader = reader.options(**options)
+    if schema is None:
+        return reader.load(path)
+    if file_format != "csv":
+        return reader.schema(schema).load(path)
+    rows = reader.schema(csv_schema(schema)).load(path)
+    return rows.withColumns({
+        f.name: typed_value(F.col(f"`{f.name}`"), f) for f in schema.fields if isinstance(f.dataType, DecimalType)})
 
 
 def register_views(
@@ -52,22 +75,20 @@ def register_views(
     frames = {}
     for name, path in views.items():
         reader = spark.read.format(file_format).option("header", True)
-        for k, v in options.items():
-            reader = reader.option(k, v)
-        df = reader.load(path)
+        if file_format == "csv":
+            reader = reader.option("escape", CSV_OPTIONS["escape"])
+        df = reader.options(**options).load(path)
         df.createOrReplaceTempView(name)
         frames[name] = df
     return frames
 
 
 def view_file_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Per registered view: how many files it reads and how many data rows they hold."""
-    from pyspark.sql import functions as F
-
+    """Per registered view: how many files it reads, empty ones included, and their data rows."""
     parts = [
-        df.select(F.col("_metadata.file_path").alias("p")).agg(
+        df.agg(
             F.lit(name).alias("view_name"),
-            F.count_distinct("p").alias("files"),
+            F.lit(len(df.inputFiles())).cast("long").alias("files"),
             F.count(F.lit(1)).alias("data_rows"),
         )
         for name, df in frames.items()
@@ -84,13 +105,12 @@ def write_landing_files(df: DataFrame, root: str, folder: str, file_format: str
     CSV keeps microseconds and surrounding blanks, so reading the files back with the
     declared schema gives the same rows.
     """
-    from pyspark.sql import functions as F
-
     path = f"{root.rstrip('/')}/{folder}"
     writer = df.repartition(F.col("file_date")).write.mode("append").partitionBy("file_date").format(file_format)
     if file_format == "csv":
         writer = (
             writer.option("header", True)
+            .option("escape", CSV_OPTIONS["escape"])
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

@@ -18,11 +18,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from daymark.feeds import PRODUCT_PRICE, PRODUCTS, Feed
 from daymark.functions.columns import as_date, date_lit
 from daymark.sources.files import read_typed
+from daymark.sources.raw_lines import HeaderMismatch, clean_line
 
 
 class MissingLandingFile(FileNotFoundError):
@@ -100,11 +102,37 @@ class FolderLanding:
     def path_for(self, day) -> str:
         return f"{self.folder_for(day)}/{self.feed.file_name}"
 
+    def _headers(self, paths: list[str]) -> dict[str, str]:
+        """The first line of each file, by path."""
+        lines = self.spark.read.text(paths).select(
+            F.col("_metadata.file_path").alias("path"), clean_line("value").alias("line"),
+            F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("place"))
+        first = lines.where("start = 0").groupBy("path").agg(F.min_by("line", "place"))
+        return {path: line for path, line in first.collect()}
+
+    def _schema(self, paths: list[str]) -> StructType:
+        """The declared columns, and the price where product files have one."""
+        if self.feed is not PRODUCTS or not self.header:
+            if self.header and self.check_header and self.file_format == "csv":
+                self._require(self._headers(paths), {",".join(self.feed.columns)})
+            return self.feed.schema
+        priced = StructType([*self.feed.schema.fields, PRODUCT_PRICE])
+        if self.file_format != "csv":
+            found = self.spark.read.format(self.file_format).load(paths).columns
+            return priced if PRODUCT_PRICE.name in found else self.feed.schema
+        headers = self._headers(paths)
+        if self.check_header:
+            self._require(headers, {",".join(self.feed.columns), ",".join(priced.names)})
+        return priced if any(PRODUCT_PRICE.name in line.split(",") for line in headers.values()) else self.feed.schema
+
+    @staticmethod
+    def _require(headers: dict[str, str], allowed: set[str]) -> None:
+        wrong = sorted(path for path, line in headers.items() if line not in allowed)
+        if wrong:
+            raise HeaderMismatch("header does not match declared columns: " + ", ".join(wrong))
+
     def _read(self, paths: list[str]) -> DataFrame:
-        options = {}
-        if self.check_header and self.file_format == "csv":
-            options["enforceSchema"] = False
-        df = read_typed(self.spark, paths, self.feed.schema, self.header, self.file_format, **options)
+        df = read_typed(self.spark, paths, self._schema(paths), self.header, self.file_format)
         day = F.regexp_extract(F.col("_metadata.file_path"), r"(\d{4}-\d{2}-\d{2})/[^/]*$", 1)
         return df.withColumn("file_date", F.to_date(day))
 

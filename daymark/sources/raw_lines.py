@@ -4,9 +4,8 @@ A table of ``(file_path, line_no, line)`` rows is what a landing folder looks li
 before any schema is applied (``file_path`` is ``raw/<feed folder>/<yyyy-mm-dd>/<name>``).
 Lines are parsed with Spark's own CSV parser (``from_csv``), so a typed row here is
 exactly what the declared-schema file read produces: fields bind by position, bad
-cells become NULL, short rows are padded and long rows cut. Field counts and
-emptiness, which that parser hides, come from splitting the line with a regular
-expression that honours quotes.
+cells become NULL, short rows are padded and long rows cut. Field counts, which that
+parser hides, come from the commas left when quoted stretches are taken out.
 """
 
 from __future__ import annotations
@@ -15,18 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.feeds import FEEDS, SESSIONS, Feed
+from daymark.sources.files import CSV_OPTIONS, csv_schema, typed_value
 
-CSV_OPTIONS = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-}
-
-# One CSV field that starts the line or follows a comma: a quoted field with doubled
-# quotes inside, or anything up to the next comma.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# A quoted stretch at the start of a field, or after the first of two doubled quotes.
+QUOTED = r'(?<=^|,|")"[^"]*"'
 
 
 def clean_line(col: str = "line") -> Column:
@@ -49,16 +40,9 @@ def file_date_of(path: str = "file_path") -> Column:
     return F.to_date(F.split(F.col(path), "/").getItem(2))
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields as an array of strings, quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
+def field_count(line: Column) -> Column:
+    """How many fields the line has; commas inside quotes don't end one."""
+    return F.length(F.regexp_replace(F.regexp_replace(line, QUOTED, ""), "[^,]", "")) + 1
 
 
 def data_lines(raw_lines: DataFrame, feed: Feed) -> DataFrame:
@@ -75,8 +59,9 @@ def data_lines(raw_lines: DataFrame, feed: Feed) -> DataFrame:
 def parse_lines(raw_lines: DataFrame, feed: Feed) -> DataFrame:
     """Typed rows of a feed's landing files, one per data line."""
     lines = data_lines(raw_lines, feed)
-    parsed = lines.withColumn("r", F.from_csv(F.col("text"), feed.schema.simpleString(), CSV_OPTIONS))
-    return parsed.select("file_path", "line_no", *[F.col(f"r.`{c}`").alias(c) for c in feed.columns], "file_date")
+    parsed = lines.withColumn("r", F.from_csv(F.col("text"), csv_schema(feed.schema).simpleString(), CSV_OPTIONS))
+    values = [typed_value(F.col(f"r.`{f.name}`"), f).alias(f.name) for f in feed.schema.fields]
+    return parsed.select("file_path", "line_no", *values, "file_date")
 
 
 DECLARED_HEADERS = {name: feed.columns for name, feed in FEEDS.items()}
@@ -128,7 +113,7 @@ def require_headers(raw_lines: DataFrame, feed: Feed) -> None:
         check_headers(raw_lines.where(F.col("file_path").startswith(f"raw/{feed.folder}/")))
         .where(~F.col("header_ok"))
         .select("file_path")
-        .limit(5)
+        .orderBy("file_path")
         .collect()
     )
     if bad:
@@ -149,19 +134,20 @@ def quarantine_sessions(raw_lines: DataFrame) -> DataFrame:
         "line_no",
         "line",
         "file_date",
-        split_fields(F.col("text")).alias("f"),
+        field_count(F.col("text")).alias("fields"),
+        F.from_csv(F.col("text"), ", ".join(f"`{c}` string" for c in SESSIONS.columns), CSV_OPTIONS).alias("f"),
         F.from_csv(F.col("text"), SESSIONS.schema.simpleString(), CSV_OPTIONS).alias("r"),
     )
     f = F.col("f")
 
     def empty(i: int) -> Column:
-        return F.coalesce(f.getItem(i), F.lit("")) == ""
+        return F.coalesce(f[SESSIONS.columns[i]], F.lit("")) == ""
 
     def unparsed(i: int, name: str) -> Column:
         return ~empty(i) & F.col(f"r.{name}").isNull()
 
     reason = (
-        F.when(F.size(f) != 9, "field_count")
+        F.when(F.col("fields") != len(SESSIONS.columns), "field_count")
         .when(empty(0) | F.col("r.website_session_id").isNull(), "null_key")
         .when(unparsed(1, "created_at") | unparsed(2, "user_id") | unparsed(3, "is_repeat_session"), "bad_value")
         .when(empty(1), "null_time")

@@ -142,13 +142,12 @@ def stream_session_dedupe(
     checkpoint: str,
     file_format: str = "parquet",
 ) -> None:
-    """Emit each session id once, as first delivered, while files arrive in date order.
+    """Emit each session id once, as first delivered.
 
-    The state store keeps, per id, the best row of its earliest file (latest time,
-    then smallest values, NULL lowest). A micro-batch emits the ids whose earliest
-    file is newer than every file emitted by earlier batches: every id seen before
-    was emitted in the batch of its first file, so only ids arriving for the first
-    time pass.
+    Of an id's rows in a micro-batch, the best one of its earliest file counts (latest
+    time, then smallest values, NULL lowest), unless an earlier micro-batch emitted the
+    id. What was emitted is read from the output table, so files may arrive late and the
+    stream keeps no state of its own.
     """
     rows = landing_stream(spark, SESSIONS, landing_root, file_format).where(F.col("website_session_id").isNotNull())
     best = F.min(
@@ -159,14 +158,13 @@ def stream_session_dedupe(
             F.col("created_at").alias("created_at"),
         )
     )
-    state = rows.groupBy("website_session_id").agg(best.alias("b"))
     emitted = wh.table("sessions_first_seen")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        earlier = None
+        fresh = batch.groupBy("website_session_id").agg(best.alias("b"))
         if W.table_exists(spark, emitted):
-            earlier = spark.table(emitted).where(F.col("batch_id") < batch_id).agg(F.max("file_date")).first()[0]
-        fresh = batch if earlier is None else batch.where(F.col("b.file_date") > F.lit(earlier))
+            earlier = spark.table(emitted).where(F.col("batch_id") < batch_id).select("website_session_id")
+            fresh = fresh.join(earlier, "website_session_id", "left_anti")
         out = fresh.select(
             "website_session_id",
             F.col("b.created_at").alias("created_at"),
@@ -177,7 +175,7 @@ def stream_session_dedupe(
         )
         _batch_sink(spark, emitted)(out, batch_id)
 
-    run_available(state.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    run_available(rows.writeStream.foreachBatch(emit), checkpoint)
 
 
 def first_seen_sessions(spark: SparkSession, wh: W.Warehouse) -> DataFrame:

@@ -8,11 +8,14 @@ folder (``yyyy-mm-dd`` or ``file_date=yyyy-mm-dd``).
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daymark.feeds import PRODUCT_PRICE, PRODUCTS, Feed
+from daymark.sources.files import CSV_OPTIONS, csv_schema, read_typed, typed_value
 
 DATE_IN_PATH = r"(\d{4}-\d{2}-\d{2})/[^/]*$"
 
@@ -32,19 +35,39 @@ def landing_stream(
     max_files_per_trigger: int | None = None,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """The feed's landing files as a stream of rows with ``file_date``."""
-    reader = spark.readStream.format(file_format).schema(schema or stream_schema(feed))
+    """The feed's landing files as a stream of rows with ``file_date`` and ``folder``, where the file lies."""
+    schema = schema or stream_schema(feed)
+    reader = spark.readStream.format(file_format)
     if file_format == "csv":
-        reader = (
-            reader.option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        )
+        reader = reader.options(**CSV_OPTIONS).option("header", True).schema(csv_schema(schema))
+    else:
+        reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(f"{root.rstrip('/')}/{feed.folder}/*/")
-    day = F.regexp_extract(F.col("_metadata.file_path"), DATE_IN_PATH, 1)
-    return df.withColumn("file_date", F.to_date(day))
+    if file_format == "csv":
+        df = df.select(*(typed_value(F.col(f"`{f.name}`"), f).alias(f.name) for f in schema.fields), "_metadata")
+    return _dated(df)
+
+
+def _dated(df: DataFrame) -> DataFrame:
+    path = F.col("_metadata.file_path")
+    return df.withColumns({
+        "file_date": F.to_date(F.regexp_extract(path, DATE_IN_PATH, 1)),
+        "folder": F.regexp_extract(path, "^(.*)/[^/]*$", 1),
+    }).drop("_metadata")
+
+
+def whole_folders(spark: SparkSession, feed: Feed, batch: DataFrame, file_format: str) -> DataFrame:
+    """All files that now lie in the folders of a micro-batch, with ``file_date``.
+
+    A day's files may come in several micro-batches; whoever replaces a day needs all of them.
+    """
+    folders = [unquote(r[0]) for r in batch.select("folder").distinct().collect()]
+    if not folders:
+        return batch.drop("folder")
+    rows = read_typed(spark, folders, stream_schema(feed), header=True, file_format=file_format)
+    return _dated(rows).drop("folder")
 
 
 def run_available(writer, checkpoint: str) -> None:

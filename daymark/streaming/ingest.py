@@ -1,8 +1,8 @@
 """Loading only new landing files, as restartable streams.
 
 Each micro-batch holds whole files. The batch function loads them exactly as the
-daily loaders load a day: facts replace the days of the files in the batch, the
-dimension is upserted with the files applied in date order. Both operations are
+daily loaders load a day: facts replace the days of the files in the batch with all
+files that lie in those days' folders, the dimension is upserted with the files applied in date order. Both operations are
 idempotent, so a micro-batch that is replayed after a failure leaves the same table,
 and rejected rows are kept per file date in a table of their own.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daymark.feeds import PRODUCTS, Feed
 from daymark.plans import loaders as L
 from daymark.plans import warehouse as W
-from daymark.streaming.files import landing_stream, run_available
+from daymark.streaming.files import landing_stream, run_available, whole_folders
 
 
 def _rejects_table(spark: SparkSession, wh: W.Warehouse, feed: Feed, sample: DataFrame) -> str:
@@ -42,7 +42,7 @@ def ingest_new_fact_files(
     name = wh.table(feed.table)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = whole_folders(spark, feed, batch, file_format).persist()
         try:
             days = [r[0] for r in batch.select("file_date").distinct().collect() if r[0] is not None]
             if not days:
@@ -72,7 +72,7 @@ def ingest_new_product_files(
     name = wh.table(PRODUCTS.table)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        source, _ = L.dimension_source(batch, clock)
+        source, _ = L.dimension_source(batch.drop("folder"), clock)
         L.upsert_dimension(spark, name, source)
 
     stream = landing_stream(spark, PRODUCTS, landing_root, file_format, max_files_per_trigger)
