@@ -46,6 +46,7 @@ from daymark.operators.merge import merge_schema, merge_upsert
 from daymark.plans import warehouse as W
 from daymark.plans.runlog import failure_record, log_failures
 from daymark.sources.landing import MissingLandingFile
+from daymark.sources.raw_lines import HeaderMismatch
 
 
 @dataclass
@@ -168,7 +169,7 @@ def load_fact_day(
     day = as_date(day)
     try:
         batch = landing.day(day)
-    except MissingLandingFile as exc:
+    except (MissingLandingFile, HeaderMismatch) as exc:
         _log_and_raise(spark, wh, feed, "read_file", exc)
     try:
         accepted, rejects = split_fact_batch(feed, batch, by)
@@ -311,7 +312,7 @@ def load_products_day(
     day = as_date(day)
     try:
         batch = landing.day(day)
-    except MissingLandingFile as exc:
+    except (MissingLandingFile, HeaderMismatch) as exc:
         _log_and_raise(spark, wh, PRODUCTS, "read_file", exc)
     try:
         source, rejects = dimension_source(batch, clock)

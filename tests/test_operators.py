@@ -106,6 +106,7 @@ def test_read_typed_round_trips_every_format(spark, file_format):
     if file_format == "csv":
         writer = (
             writer.option("header", True)
+            .option("escape", '"')  # landing files double the quotes inside a field
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

@@ -72,7 +72,7 @@ def test_header_check_fails_the_load_logs_and_leaves_the_table(spark):
     with pytest.raises(Exception):
         L.load_fact_day(spark, wh, SESSIONS, strict, "2024-01-31", by="file_date")
     assert spark.table(wh.table("sessions_staging")).count() == 1
-    assert spark.table(wh.table("logs")).where("functionName = 'write_transformed_data'").count() == 1
+    assert spark.table(wh.table("logs")).where("functionName = 'read_file'").count() == 1
 
 
 def test_nightly_chain_stops_at_a_missing_file(spark):
