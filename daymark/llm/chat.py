@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 TURNS = "array<struct<role: string, text: string>>"
+#: Conversations whose tokens a task holds before it passes them on.
+TOGETHER = 64
 
 
 def escape(text: str) -> str:
@@ -87,15 +89,19 @@ def format_conversations(
         if mark not in {t.content for t in tokenizer.get_added_tokens_decoder().values()}:
             raise ValueError(f"{mark!r} is not a special token of {tokenizer_file}")
         for batch in batches:
-            rendered = [render(zip(r, t, strict=True), mark, learn_role) for r, t in zip(batch["roles"], batch["texts"], strict=True)]
-            rows = []
-            for (text, spans), found in zip(rendered, tokenizer.encode_batch([r[0] for r in rendered], add_special_tokens=False), strict=True):
-                offsets = np.array(found.offsets, dtype=np.int64).reshape(-1, 2)
-                mask = tokens_within(offsets, np.array(spans, dtype=np.int64).reshape(-1, 2))
-                rows.append((text, found.ids, mask.astype(np.int8), [{"begin": a, "end": b} for a, b in stretches(offsets, mask)]))
-            out = pd.DataFrame(rows, columns=["formatted", "token_ids", "loss_mask", "loss_spans"])
-            out.insert(0, "conv_id", batch["conv_id"].to_numpy())
-            yield out
+            for start in range(0, len(batch), TOGETHER):
+                yield encoded(batch.iloc[start:start + TOGETHER], tokenizer)
+
+    def encoded(part: pd.DataFrame, tokenizer: Tokenizer) -> pd.DataFrame:
+        rows = []
+        for conversation, roles, said in part[["conv_id", "roles", "texts"]].itertuples(index=False):
+            text, spans = render(zip(roles, said, strict=True), mark, learn_role)
+            found = tokenizer.encode(text, add_special_tokens=False)
+            offsets = np.array(found.offsets, dtype=np.int64).reshape(-1, 2)
+            mask = tokens_within(offsets, np.array(spans, dtype=np.int64).reshape(-1, 2))
+            masked = [{"begin": a, "end": b} for a, b in stretches(offsets, mask)]
+            rows.append((conversation, text, np.array(found.ids, dtype=np.int32), mask.astype(np.int8), masked))
+        return pd.DataFrame(rows, columns=["conv_id", "formatted", "token_ids", "loss_mask", "loss_spans"])
 
     return ordered.mapInPandas(
         formatted,
