@@ -24,7 +24,7 @@ from daymark.plans import metrics as M
 from daymark.plans import reports as R
 from daymark.plans import warehouse as W
 from daymark.plans.publish import derby_memory_url, publish, read_published
-from daymark.sources.landing import MissingLandingFile, TableLanding
+from daymark.sources.landing import FolderLanding, MissingLandingFile, TableLanding
 
 SESSION_FACT_COLUMNS = [
     "website_session_id", "created_at", "user_id", "is_repeat_session", "utm_source", "utm_campaign",
@@ -493,7 +493,7 @@ def nightly_metrics(sessions_fact: DataFrame, orders_fact: DataFrame, day) -> Da
     s = sessions_fact.where(on_day("created_at", day)).select(
         "website_session_id", "utm_source", "utm_campaign"
     ).distinct()
-    o = orders_fact.where(F.col("website_session_id").isNotNull()).select(
+    o = orders_fact.join(s.select("website_session_id"), "website_session_id", "left_semi").select(
         "order_id", "created_at", "website_session_id", "user_id", "product_Id", "amount"
     ).distinct()
     j = s.join(o, "website_session_id", "left")
@@ -515,26 +515,35 @@ def nightly_metrics(sessions_fact: DataFrame, orders_fact: DataFrame, day) -> Da
     )
 
 
+def refresh_day(spark: SparkSession, wh: W.Warehouse, landings: dict[str, TableLanding | FolderLanding], day, url: str) -> DataFrame:
+    """Load one day's products, sessions and orders onto the tables of ``wh``, then compute
+    and publish that day's campaign sales.
+
+    ``landings`` has each feed's landing source by the feed's label. Only the day's files and
+    the months they touch are read and written, and a day can be run again.
+    """
+    L.load_products_day(spark, wh, landings[PRODUCTS.label], day)
+    for feed in (SESSIONS, ORDERS):
+        L.load_fact_day(spark, wh, feed, landings[feed.label], day)
+    metrics = nightly_metrics(spark.table(wh.table(SESSIONS.table)), spark.table(wh.table(ORDERS.table)), day)
+    publish(metrics, url, "campaign_sales_daily")
+    return read_published(spark, url, "campaign_sales_daily")
+
+
 def nightly_refresh(spark: SparkSession, root: str, day=None, url: str | None = None) -> DataFrame:
-    """Load one day's products, sessions and orders onto tables holding all earlier days,
-    then compute and publish that day's campaign sales."""
+    """Bring new tables up to the day before, then run :func:`refresh_day` on them."""
     t = Tables(spark, root)
     day = as_date(day) if day else _common_latest_day(t)
     wh = _seeded(spark, t)
-    first = {f.label: t.landing(f).bounds()[0] for f in (SESSIONS, ORDERS, PRODUCTS)}
+    landings = {f.label: t.landing(f) for f in (SESSIONS, ORDERS, PRODUCTS)}
+    first = {label: landing.bounds()[0] for label, landing in landings.items()}
     before = day - dt.timedelta(days=1)
     for feed in (SESSIONS, ORDERS):
         if first[feed.label] <= before:
-            L.backfill_fact(spark, wh, feed, t.landing(feed), first[feed.label], before)
+            L.backfill_fact(spark, wh, feed, landings[feed.label], first[feed.label], before)
     if first[PRODUCTS.label] <= before:
-        L.backfill_products(spark, wh, t.landing(PRODUCTS), first[PRODUCTS.label], before)
-    L.load_products_day(spark, wh, t.landing(PRODUCTS), day)
-    L.load_fact_day(spark, wh, SESSIONS, t.landing(SESSIONS), day)
-    L.load_fact_day(spark, wh, ORDERS, t.landing(ORDERS), day)
-    metrics = nightly_metrics(spark.table(wh.table(SESSIONS.table)), spark.table(wh.table(ORDERS.table)), day)
-    url = url or derby_memory_url(wh.database)
-    publish(metrics, url, "campaign_sales_daily")
-    return read_published(spark, url, "campaign_sales_daily")
+        L.backfill_products(spark, wh, landings[PRODUCTS.label], first[PRODUCTS.label], before)
+    return refresh_day(spark, wh, landings, day, url or derby_memory_url(wh.database))
 
 
 def publish_metrics(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:

@@ -96,8 +96,11 @@ def late_order_report(order_feed: DataFrame) -> DataFrame:
 def duplicate_session_report(session_feed: DataFrame) -> DataFrame:
     """Session ids delivered more than once: rows, files, first and last file, versions."""
     keyed = session_feed.where(F.col("website_session_id").isNotNull())
+    # Distinct counts write every row once for each of them, so only repeated ids get that far.
+    repeated = keyed.groupBy("website_session_id").count().where("count >= 2").select("website_session_id")
     return (
-        keyed.groupBy("website_session_id")
+        keyed.join(repeated, "website_session_id", "left_semi")
+        .groupBy("website_session_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("file_date").alias("files"),
@@ -105,7 +108,6 @@ def duplicate_session_report(session_feed: DataFrame) -> DataFrame:
             F.max("file_date").alias("last_file"),
             F.count_distinct(F.struct(*SESSION_COLUMNS)).alias("versions"),
         )
-        .where(F.col("rows") >= 2)
     )
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from daymark.feeds import ORDERS, PRODUCTS, SESSIONS
 from daymark.operators.merge import merge_upsert
-from daymark.plans import loaders, models, warehouse
+from daymark.plans import jobs, loaders, models, warehouse
+from daymark.plans.publish import derby_memory_url
 from daymark.sources import files, raw_lines
 from daymark.sources.landing import FolderLanding
 from daymark.streaming import aggregates, ingest
@@ -137,3 +138,17 @@ def test_forecast_of_a_steady_new_campaign_is_steady(spark):
     got = models.forecast_campaign_sessions(feed.withColumn("is_repeat_session", F.lit(0))).collect()
     assert len(got) == 28
     assert all(r.forecast_sessions == pytest.approx(10) for r in got)
+
+
+def test_two_nights_on_the_same_tables(spark, tmp_path):
+    wh = warehouse.prepare_warehouse(spark, warehouse.new_warehouse(spark))
+    landings = {f.label: FolderLanding(spark, f, str(tmp_path)) for f in (SESSIONS, ORDERS, PRODUCTS)}
+    url = derby_memory_url(wh.database)
+    for night, first in ((DAY, 1), (dt.date(2024, 7, 2), 3)):
+        put(tmp_path, SESSIONS, night, "f.csv", [None, session(first, night), session(first + 1, night)])
+        put(tmp_path, ORDERS, night, "f.csv", [None, f"{first},{night} 10:05:00,{first},{first},1,7.50"])
+        put(tmp_path, PRODUCTS, night, "f.csv", [None, f"{first},{night},thing"])
+        row = jobs.refresh_day(spark, wh, landings, night, url).where(F.col("day") == F.lit(night)).first()
+        assert (row.sessions, row.converted_sessions, row.orders, float(row.revenue)) == (2, 1, 1, 7.5)
+    assert spark.table(wh.table(SESSIONS.table)).count() == 4
+    assert spark.table(wh.table(PRODUCTS.table)).count() == 2
