@@ -68,8 +68,8 @@ def cluster(rows: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
-def train(texts: list[str], languages: np.ndarray, size: int, centroids: int) -> LanguageModel:
-    counts = np.concatenate([vectors(texts[i:i + BLOCK], size) for i in range(0, len(texts), BLOCK)])
+def train(counts: np.ndarray, languages: np.ndarray, centroids: int) -> LanguageModel:
+    """Weighs the n-grams of rows from :func:`vectors` and clusters the rows of each language."""
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     rows = unit(counts * weights)
     names, centres = [], []
@@ -87,9 +87,9 @@ def fit(docs: DataFrame, size: int = 4096, centroids: int = 4, max_examples: int
     """Learns from the texts and languages of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     Learns from at most ``max_examples`` documents with a language and a letter, dealt
-    evenly over the languages and chosen by a hash of their id. One task clusters each
-    language's vectors into up to ``centroids`` centroids. ``size``, a power of two, is the
-    number of n-gram slots. A document is near its language while its cosine to the
+    evenly over the languages and chosen by a hash of their id. Their n-grams are counted
+    where the texts are; one task clusters each language's vectors into up to ``centroids``
+    centroids. ``size``, a power of two, is the number of n-gram slots. A document is near its language while its cosine to the
     nearest centroid is at least half of the least one met while learning.
     """
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("mix", "doc_id"))
@@ -102,18 +102,25 @@ def fit(docs: DataFrame, size: int = 4096, centroids: int = 4, max_examples: int
         .orderBy("turn", "mix", "lang").limit(max_examples).select("doc_id", "mix")
     )
 
+    def counted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK):
+                part = batch.iloc[start:start + BLOCK]
+                yield part.assign(row=list(vectors(part["text"], size))).drop(columns="text")
+
     def learned(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(batches)
         if not parts:
             return
-        rows = pd.concat(parts, ignore_index=True).sort_values(["mix", "doc_id", "text"])
-        model = train(rows["text"].tolist(), rows["lang"].to_numpy(), size, centroids)
+        rows = pd.concat(parts, ignore_index=True).sort_values(["mix", "doc_id", "content"])
+        model = train(np.stack(rows["row"]), rows["lang"].to_numpy(), centroids)
         yield pd.DataFrame({
             "lang": [*model.languages, None], "row": [*model.centroids, model.weights], "least": model.least})
 
     found = (
-        docs.select("doc_id", "text", "lang").where("lang is not null")
+        docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("content")).where("lang is not null")
         .join(F.broadcast(chosen), "doc_id")  # max_examples rows of two numbers
+        .mapInPandas(counted, "doc_id bigint, lang string, content bigint, mix bigint, row array<float>")
         .repartition(1).mapInPandas(learned, "lang string, row array<float>, least double").toPandas()
     )
     if found.empty:
