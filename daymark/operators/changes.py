@@ -1,4 +1,4 @@
-"""Deletes and day replacement as predicates over rows.
+"""Deletes as predicates over rows.
 
 The table writer turns these into partition overwrites; here only the row logic
 lives, so it can be tested on plain DataFrames.
@@ -14,13 +14,3 @@ def keep_unless(df: DataFrame, predicate: Column | str) -> DataFrame:
     """Remove rows where the predicate is true; rows where it is false or NULL stay."""
     pred = F.expr(predicate) if isinstance(predicate, str) else predicate
     return df.where(~F.coalesce(pred, F.lit(False)))
-
-
-def delete_where(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Alias of :func:`keep_unless`, named after the SQL statement it replaces."""
-    return keep_unless(df, predicate)
-
-
-def replace_rows(existing: DataFrame, batch: DataFrame, replaced: Column | str) -> DataFrame:
-    """Existing rows minus those matching ``replaced``, plus the batch, aligned by name."""
-    return keep_unless(existing, replaced).unionByName(batch.select(*existing.columns))

@@ -404,22 +404,27 @@ def list_fact_partitions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def purge_user_sessions(spark: SparkSession, root: str, users=(42,)) -> DataFrame:
-    """Delete the given visitors' sessions from the backfilled fact, rewriting only their months."""
-    wh = _backfilled(spark, root, SESSIONS)
+def purge_user_sessions(spark: SparkSession, root: str, users=(42,), wh: W.Warehouse | None = None) -> DataFrame:
+    """Delete the given visitors' sessions from the fact in ``wh``, rewriting only their months.
+
+    Without ``wh`` a new fact is first loaded from the feed.
+    """
+    wh = wh or _backfilled(spark, root, SESSIONS)
     name = wh.table(SESSIONS.table)
     L.purge_rows(spark, name, F.col("user_id").isin(list(users)))
     return spark.table(name).select(*SESSION_FACT_COLUMNS)
 
 
-def overwrite_session_months(spark: SparkSession, root: str, months=(202405, 202406)) -> DataFrame:
-    """Make two months of a backfilled fact hold exactly the deduplicated feed's rows for them.
+def overwrite_session_months(
+    spark: SparkSession, root: str, months=(202405, 202406), wh: W.Warehouse | None = None
+) -> DataFrame:
+    """Make two months of the fact in ``wh`` hold exactly the deduplicated feed's rows for them.
 
     Only those months are rewritten (a month the batch leaves empty is dropped); every
-    other month keeps its files.
+    other month keeps its files. Without ``wh`` a new fact is first loaded from the feed.
     """
     t = Tables(spark, root)
-    wh = _backfilled(spark, root, SESSIONS)
+    wh = wh or _backfilled(spark, root, SESSIONS)
     name = wh.table(SESSIONS.table)
     batch = (
         latest_sessions(t.sessions)
@@ -431,14 +436,6 @@ def overwrite_session_months(spark: SparkSession, root: str, months=(202405, 202
     return spark.table(name).select(*SESSION_FACT_COLUMNS)
 
 
-def compact_session_months(spark: SparkSession, root: str, max_files: int = 10) -> DataFrame:
-    """Rewrite the backfilled fact so each month has at most ``max_files`` files."""
-    wh = _backfilled(spark, root, SESSIONS)
-    name = wh.table(SESSIONS.table)
-    W.compact_partitions(spark, name, max_files)
-    return spark.table(name).select(*SESSION_FACT_COLUMNS)
-
-
 def upsert_session_corrections(spark: SparkSession, root: str, cut: str = "2024-07-01") -> DataFrame:
     """Merge later session deliveries into earlier ones on (session id, month)."""
     t = Tables(spark, root)

@@ -3,15 +3,15 @@
 Both run on Spark: features are built with DataFrame expressions, the classifier is
 Spark ML's logistic regression (distributed gradient steps over partitions), and the
 forecast is a window computation over each campaign's daily series. Nothing is
-collected except model coefficients and category vocabularies, whose size is set by
-the number of distinct tags, not by the number of sessions.
+collected except model coefficients, whose number is fixed, and the totals of at most a
+thousand heavy visitors.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,50 +20,65 @@ from daymark.functions.columns import date_lit
 from daymark.functions.tags import referer_host
 from daymark.operators.dedupe import latest_orders, latest_sessions
 from daymark.plans.metrics import with_outcomes
+from daymark.plans.warehouse import checkpoint_root
 
-CATEGORIES = ["utm_source", "utm_campaign", "utm_content", "device_type", "referer_host"]
+CATEGORIES = ["utm_source", "utm_campaign", "utm_content", "device_type", "referer_host", "hour", "weekday"]
+NUMBERS = ["repeat_f", "user_sessions_f", "no_user_f"]
+#: A visitor with more than one in this many sessions is heavy, so there are fewer of them than this.
+HEAVY_SHARE = 1000
+
+
+def with_user_sessions(sessions: DataFrame) -> DataFrame:
+    """Adds ``user_sessions``, the visitor's total number of sessions (0 without a visitor).
+
+    A crawler may have a tenth of all sessions, so heavy visitors' totals are sent to the
+    sessions. The others' are joined by a key that spreads the remaining rows by session.
+    """
+    checkpoint_root(sessions.sparkSession)
+    totals = (
+        sessions.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
+        .checkpoint()  # used three times
+    )
+    least = (totals.agg(F.sum("total")).first()[0] or 0) / HEAVY_SHARE
+    heavy = totals.where(F.col("total") > least).select("user_id", F.col("total").alias("heavy_total"))
+    light = totals.where(F.col("total") <= least).select(F.concat(F.lit("u"), "user_id").alias("spread"), "total")
+    by_session = F.col("user_id").isNull() | F.col("heavy_total").isNotNull()
+    return (
+        sessions.join(F.broadcast(heavy), "user_id", "left")  # fewer than HEAVY_SHARE rows
+        .withColumn("spread", F.when(by_session, F.concat(F.lit("s"), "website_session_id")).otherwise(
+            F.concat(F.lit("u"), "user_id")))
+        .join(light, "spread", "left")
+        .withColumn("user_sessions", F.coalesce("heavy_total", "total", F.lit(0)))
+        .drop("spread", "heavy_total", "total")
+    )
 
 
 def session_features(sessions: DataFrame) -> DataFrame:
     """Per-session inputs: tags, referrer host, time of day, weekday, repeat flag and the
     visitor's total number of sessions (heavy visitors and crawlers behave differently)."""
-    per_user = sessions.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("user_sessions")
-    )
-    base = sessions.join(per_user, "user_id", "left")
-    return base.select(
+    inputs = {c: F.col(c) for c in CATEGORIES[:4]} | {
+        "referer_host": referer_host(), "hour": F.hour("created_at"), "weekday": F.weekday("created_at")}
+    return with_user_sessions(sessions).select(
         "*",
-        *[F.coalesce(F.col(c), F.lit("<null>")).alias(f"{c}_cat") for c in CATEGORIES[:-1]],
-        F.coalesce(referer_host(), F.lit("<null>")).alias("referer_host_cat"),
-        F.coalesce(F.hour("created_at"), F.lit(-1)).cast("double").alias("hour_f"),
-        F.coalesce(F.weekday("created_at"), F.lit(-1)).cast("double").alias("weekday_f"),
+        *[F.coalesce(value.cast("string"), F.lit("<null>")).alias(f"{c}_cat") for c, value in inputs.items()],
         F.coalesce(F.col("is_repeat_session"), F.lit(-1)).cast("double").alias("repeat_f"),
-        F.log1p(F.coalesce(F.col("user_sessions"), F.lit(0))).cast("double").alias("user_sessions_f"),
+        F.log1p("user_sessions").alias("user_sessions_f"),
         F.col("user_id").isNull().cast("double").alias("no_user_f"),
     )
 
 
-def conversion_pipeline() -> Pipeline:
-    cats = [f"{c}_cat" for c in CATEGORIES] + ["hour_cat", "weekday_cat"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats], handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in cats] + ["repeat_f", "user_sessions_f", "no_user_f"], outputCol="features"
-    )
+def conversion_pipeline(slots: int = 1 << 14) -> Pipeline:
+    """Hashes categories into a fixed number of slots, so no list of their values is kept."""
+    hasher = FeatureHasher(inputCols=[f"{c}_cat" for c in CATEGORIES] + NUMBERS, outputCol="features", numFeatures=slots)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[hasher, model])
 
 
 def predict_session_conversion(session_feed: DataFrame, order_feed: DataFrame, cut: str = "2024-09-01") -> DataFrame:
     """Train on sessions before ``cut`` whether a session leads to an order; score the rest."""
     sessions = latest_sessions(session_feed)
     outcomes = with_outcomes(sessions, latest_orders(order_feed))
-    feats = (
-        session_features(outcomes)
-        .withColumn("hour_cat", F.col("hour_f").cast("int").cast("string"))
-        .withColumn("weekday_cat", F.col("weekday_f").cast("int").cast("string"))
-        .withColumn("label", F.col("converted").cast("double"))
-    )
+    feats = session_features(outcomes).withColumn("label", F.col("converted").cast("double"))
     cut_ts = date_lit(cut).cast("timestamp_ntz")
     train = feats.where(F.col("created_at") < cut_ts)
     score = feats.where(F.col("created_at") >= cut_ts)
