@@ -73,8 +73,17 @@ def product_in_file_order(with_price: bool = False) -> tuple[Column, ...]:
     return order + ((F.col("list_price").desc_nulls_last(),) if with_price else ())
 
 
+#: Marks rows of a maintained table as the latest versions, so that they are not compared again.
+IS_LATEST = "is_latest"
+
+
 def latest_sessions(session_feed: DataFrame) -> DataFrame:
-    """One row per session id, the most recently delivered version."""
+    """One row per session id, the most recently delivered version.
+
+    A feed with the column ``is_latest`` has been reduced before; only its marked rows are read.
+    """
+    if IS_LATEST in session_feed.columns:
+        return session_feed.where(F.col(IS_LATEST)).drop(IS_LATEST)
     return dedupe_by_key(
         session_feed.where(F.col("website_session_id").isNotNull()),
         ["website_session_id"],

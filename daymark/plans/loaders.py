@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.feeds import PRODUCTS, Feed
+from daymark.feeds import PRODUCTS, SESSIONS, Feed
 from daymark.functions.columns import (
     as_date,
     days_between,
@@ -41,7 +41,7 @@ from daymark.functions.columns import (
     year_month,
 )
 from daymark.operators.changes import keep_unless
-from daymark.operators.dedupe import product_survivors
+from daymark.operators.dedupe import IS_LATEST, latest_sessions, product_survivors
 from daymark.operators.merge import merge_schema, merge_upsert
 from daymark.plans import warehouse as W
 from daymark.plans.runlog import failure_record, log_failures
@@ -372,3 +372,21 @@ def purge_rows(spark: SparkSession, name: str, predicate) -> set:
     kept = keep_unless(table.where(null_safe_in(col, hit)), pred)
     W.replace_partitions(spark, kept, name, hit)
     return set(hit)
+
+
+def update_latest_sessions(spark: SparkSession, name: str, delivered: DataFrame) -> None:
+    """Brings ``name``, a table of each session's latest version, up to date with ``delivered``.
+
+    ``delivered`` has the session columns and ``file_date``, for one file or many, in any
+    order of delivery; the table is created at the first call. Only months that hold or
+    receive a delivered session are rewritten. Session metrics accept the table in place of
+    the feed and then skip their own search for the latest versions.
+    """
+    delivered = delivered.select(*SESSIONS.columns, "file_date")
+    month = year_month("created_at").alias("year_month")
+    marked = delivered.select("*", F.lit(True).alias(IS_LATEST), month)
+    W.create_table(spark, name, marked.schema, "year_month")
+    known = spark.table(name).join(delivered.select("website_session_id").distinct(), "website_session_id", "left_semi")
+    W.checkpoint_root(spark)
+    newest = latest_sessions(known.select(*delivered.columns).unionByName(delivered)).checkpoint()
+    upsert_dimension(spark, name, newest.select("*", F.lit(True).alias(IS_LATEST), month), ["website_session_id"])

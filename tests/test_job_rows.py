@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark.feeds import ORDERS, PRODUCTS, SESSIONS
-from daymark.plans import jobs, models
+from daymark.operators.dedupe import latest_sessions
+from daymark.plans import jobs, loaders, metrics, models, warehouse
+from tests.conftest import data_dir
 
 MAY, JUNE, JULY = dt.date(2024, 5, 31), dt.date(2024, 6, 1), dt.date(2024, 7, 2)
 
@@ -150,3 +152,18 @@ def test_no_task_gets_all_sessions_of_a_crawler(spark):
     assert (got["user_sessions"] == sizes).all()
     for rest in (got[got["user_id"] == 1], got[got["user_id"].isna()]):
         assert rest["task"].value_counts().max() < len(rest) / 4
+
+
+def test_metrics_from_maintained_sessions_equal_those_from_the_feed(spark, root):
+    for folder in (root, data_dir("sf0.001")):
+        landed = jobs.Tables(spark, folder)
+        wh = warehouse.new_warehouse(spark)
+        warehouse.create_database(spark, wh)
+        name = wh.table("sessions_latest")
+        for part in (1, 0, 2):  # a later file before earlier ones
+            loaders.update_latest_sessions(spark, name, landed.sessions.where(F.dayofyear("file_date") % 3 == part))
+        columns = [*SESSIONS.columns, "file_date"]
+        assert rows(latest_sessions(spark.table(name)), *columns) == rows(latest_sessions(landed.sessions), *columns)
+        maintained = metrics.daily_campaign_sales(spark.table(name), landed.orders)
+        expected = metrics.daily_campaign_sales(landed.sessions, landed.orders)
+        assert rows(maintained, *expected.columns) == rows(expected, *expected.columns)
