@@ -30,7 +30,7 @@ def exact_percentiles(
     percentiles: Mapping[str, float],
     slices: int | None = None,
 ) -> DataFrame:
-    """Per group: ``n`` (non-null values) and each named percentile, interpolated at p*(n-1)."""
+    """Per group: ``n`` (non-null values), their ``mean`` and each named percentile, interpolated at p*(n-1)."""
     from daymark.plans.warehouse import checkpoint_root
 
     spark = df.sparkSession
@@ -46,13 +46,14 @@ def exact_percentiles(
     ranged = counts.repartitionByRange(slices, *[F.col(c) for c in g], F.col("v"))
     ranged = ranged.withColumn("slice", F.spark_partition_id()).checkpoint(eager=True)
 
-    sizes = ranged.groupBy(*g, "slice").agg(F.sum("c").alias("slice_n"))
+    sizes = ranged.groupBy(*g, "slice").agg(F.sum("c").alias("slice_n"), F.sum(F.col("v") * F.col("c")).alias("slice_sum"))
     by_group = Window.partitionBy(*g)
     offsets = sizes.select(
         *g,
         "slice",
         (F.sum("slice_n").over(by_group.orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)) - F.col("slice_n")).alias("offset"),
         F.sum("slice_n").over(by_group).alias("n"),
+        F.sum("slice_sum").over(by_group).alias("total"),
     )
     within = Window.partitionBy(*g, "slice").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     running = ranged.withColumn("cum", F.sum("c").over(within))
@@ -63,15 +64,16 @@ def exact_percentiles(
         (F.col("o.offset") + F.col("r.cum") - F.col("r.c")).alias("first_pos"),
         (F.col("o.offset") + F.col("r.cum")).alias("end_pos"),
         F.col("o.n").alias("n"),
+        F.col("o.total").alias("total"),
     )
-    aggs = [F.max("n").alias("n")]
+    aggs = [F.max("n").alias("n"), (F.max("total") / F.max("n")).alias("mean")]
     for name, p in percentiles.items():
         pos = F.lit(float(p)) * (F.col("n") - 1)
         for side, idx in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
             hit = (F.col("first_pos") <= idx) & (idx < F.col("end_pos"))
             aggs.append(F.max(F.when(hit, F.col("v"))).alias(f"{name}__{side}"))
     picked = placed.groupBy(*g).agg(*aggs)
-    out = [*g, "n"]
+    out = [*g, "n", "mean"]
     for name, p in percentiles.items():
         pos = F.lit(float(p)) * (F.col("n") - 1)
         lo, hi = F.col(f"{name}__lo"), F.col(f"{name}__hi")

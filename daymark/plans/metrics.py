@@ -467,12 +467,8 @@ def session_to_order_minutes(session_feed: DataFrame, order_feed: DataFrame) ->
 def order_amount_percentiles(order_feed: DataFrame) -> DataFrame:
     """Exact percentiles (linear interpolation at p*(n-1)) and mean of amounts per month."""
     o = latest_orders(order_feed).where(F.col("amount").isNotNull()).withColumn("year_month", year_month("created_at"))
-    means = o.groupBy("year_month").agg(F.avg(F.col("amount").cast("double")).alias("mean_amount"))
     q = exact_percentiles(o, ["year_month"], "amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
-    j = q.alias("q").join(means.alias("m"), F.col("q.year_month").eqNullSafe(F.col("m.year_month")), "inner")
-    return j.select(
-        F.col("q.year_month").alias("year_month"), F.col("n").alias("orders"), "mean_amount", "p50", "p90", "p99"
-    )
+    return q.select("year_month", F.col("n").alias("orders"), F.col("mean").alias("mean_amount"), "p50", "p90", "p99")
 
 
 def session_outcomes(session_feed: DataFrame, order_feed: DataFrame) -> DataFrame:
@@ -484,16 +480,20 @@ def session_outcomes(session_feed: DataFrame, order_feed: DataFrame) -> DataFram
 
 
 def enrich_orders(session_feed: DataFrame, order_feed: DataFrame, products: DataFrame) -> DataFrame:
-    """Each order with its session's tags and the product's current name."""
+    """Each order with its session's tags and the product's current name.
+
+    Orders without a session are spread by their own id, so that no task gets them all.
+    """
     sessions = latest_sessions(session_feed).select(
-        "website_session_id",
+        F.col("website_session_id").alias("session_id"),
         F.col("created_at").alias("session_created_at"),
         "utm_source", "utm_campaign", "utm_content", "device_type", "is_repeat_session",
     )
     names = products.select("product_Id", "product_name")
+    spread = F.coalesce("website_session_id", -F.col("order_id").cast("double"))
     return (
         latest_orders(order_feed)
-        .join(sessions, "website_session_id", "left")
+        .join(sessions, (spread == F.col("session_id")) & F.col("website_session_id").isNotNull(), "left")
         .join(names, "product_Id", "left")
         .select(
             "order_id", "created_at", F.to_date("created_at").alias("order_day"), "amount", "product_Id",
