@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Mapping
+from fractions import Fraction
+from math import lcm
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,42 +23,48 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None,
     return {row["source"]: max(row["chars"] or 0, 1) ** exponent for row in sizes}
 
 
-def whole_parts(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
-    """Shares of ``period`` slots in proportion to the weights, one at least, by largest remainder."""
-    if any(not w > 0 for w in weights.values()):
-        raise ValueError("weights must be positive")
-    names = sorted(weights, key=lambda s: (s is None, s or ""))
-    total, spare = sum(weights.values()), period - len(names)
-    exact = {s: spare * weights[s] / total for s in names}
-    parts = {s: 1 + int(exact[s]) for s in names}
-    for s in sorted(names, key=lambda s: int(exact[s]) - exact[s])[:period - sum(parts.values())]:
-        parts[s] += 1
-    return parts
+def source_key(source: str | None) -> str:
+    """A name that tells a null source from an empty one."""
+    return "" if source is None else f"s{source}"
 
 
-def proportionate_slots(parts: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """Which slots of a period each source gets, as a proportionate-fair schedule.
+def proportionate_slots(
+    weights: Mapping[str | None, float], blocks: Mapping[str | None, int],
+) -> dict[str | None, np.ndarray]:
+    """The slots of each source's blocks, as a proportionate-fair schedule.
 
-    A source's block ``i`` may not begin before the slot at which its share of the period
+    A source's block ``i`` may not begin before the slot at which its share of all slots
     has reached ``i`` blocks, and must be placed before it reaches ``i + 1``. Of the blocks
     that may begin, the one with the earliest deadline goes first, which meets all
-    deadlines: at every slot each source is within one block of its share.
+    deadlines: at every slot each source is within one block of its share. Shares are
+    exact fractions, so no rounding adds up however long the schedule is. When a source
+    has placed all its ``blocks``, the others share the slots from there on anew.
     """
-    period = sum(parts.values())
-    names = list(parts)
-    slots: dict[str | None, list[int]] = {s: [] for s in names}
-    releases = [(0, k) for k in range(len(names))]
-    ready: list[tuple[int, int]] = []
-    for slot in range(period):
-        while releases and releases[0][0] <= slot:
-            _, k = heapq.heappop(releases)
-            heapq.heappush(ready, (-(-(len(slots[names[k]]) + 1) * period // parts[names[k]]), k))
-        _, k = heapq.heappop(ready)
-        placed = slots[names[k]]
-        placed.append(slot)
-        if len(placed) < parts[names[k]]:
-            heapq.heappush(releases, (len(placed) * period // parts[names[k]], k))
-    return slots
+    if any(not 0 < w < float("inf") for w in weights.values()):
+        raise ValueError("weights must be positive")
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    scale = lcm(*(w.denominator for w in exact.values()))
+    names = sorted((s for s in weights if blocks.get(s)), key=lambda s: (s is None, s or ""))
+    slots = {s: array("q") for s in weights}
+    begin = 0
+    while names:
+        parts, placed = [int(exact[s] * scale) for s in names], [slots[s] for s in names]
+        left, done, total = [blocks[s] - len(slots[s]) for s in names], [0] * len(names), sum(parts)
+        releases, ready, slot = [(0, k) for k in range(len(names))], [], 0
+        while True:
+            while releases and releases[0][0] <= slot:
+                _, k = heapq.heappop(releases)
+                heapq.heappush(ready, (-(-(done[k] + 1) * total // parts[k]), k))
+            _, k = heapq.heappop(ready)
+            placed[k].append(begin + slot)
+            done[k] += 1
+            slot += 1
+            if done[k] == left[k]:
+                break
+            heapq.heappush(releases, (done[k] * total // parts[k], k))
+        begin += slot
+        names.pop(k)
+    return {s: np.frombuffer(found, dtype=np.int64) if found else np.zeros(0, np.int64) for s, found in slots.items()}
 
 
 def mix(
@@ -65,25 +76,33 @@ def mix(
     ``docs`` needs ``doc_id``, ``text`` and ``source``; all columns are kept, and ``mix_slot``,
     ``mix_start`` are added (an input column of those names is replaced). Each source's
     documents are shuffled by a hash of their id and laid end to end in blocks of
-    ``block_chars`` characters; a document belongs to the block in which it begins. Blocks
-    take the slots of a schedule that repeats every ``period`` slots, so a block's slot
-    follows from its number alone. Until the first source runs out, each is within one
-    block of its weight, besides what a block's last document reaches over its end; then
-    the others go on in proportion. No document is dropped or repeated.
+    ``block_chars`` characters; a document belongs to the block in which it begins. Until the
+    first source runs out, each is within one block of its weight, besides what a block's
+    last document reaches over its end; then the others go on in proportion. No document
+    is dropped or repeated.
+
+    The driver schedules the blocks and sends their slots to the executors, ``period``
+    blocks of a source in a row: 8 bytes for each block, about 8 MB for 30 GB of text.
 
     ``weights`` must name every source; a null source is one of its own. Null and empty texts
     take no room. The rows come sorted by slot.
     """
-    period = max(period, 10 * len(weights))
-    parts = whole_parts(weights, period) if weights else {}
-    slots = proportionate_slots(parts)
-    spark = docs.sparkSession
-    schedule = F.broadcast(spark.createDataFrame(  # one slot number for each of the period's slots
-        [(s, slots[s]) for s in slots], "mix_source string, mix_slots array<int>"))
-    buckets = 1 + docs.count() // bucket_docs
+    chars = F.coalesce(F.length("text"), F.lit(0)).cast("bigint")
+    sizes = docs.groupBy("source").agg(F.sum(chars).alias("chars"), F.count("*").alias("docs")).collect()
+    slots = proportionate_slots(weights, {row["source"]: row["chars"] // block_chars + 1 for row in sizes})
+    parts = [
+        (source_key(s), start // period, found[start:start + period])
+        for s, found in slots.items() for start in range(0, len(found), period)
+    ]
+    schedule = F.broadcast(docs.sparkSession.createDataFrame(pa.table({
+        "mix_key": pa.array([p[0] for p in parts], pa.string()),
+        "mix_part": pa.array([p[1] for p in parts], pa.int64()),
+        "mix_slots": pa.array([p[2] for p in parts], pa.list_(pa.int64())),
+    })))
+    buckets = 1 + sum(row["docs"] for row in sizes) // bucket_docs
     order = F.xxhash64(F.col("doc_id"))
     rows = docs.drop("mix_slot", "mix_start").withColumns({
-        "mix_chars": F.coalesce(F.length("text"), F.lit(0)).cast("bigint"),
+        "mix_chars": chars,
         "mix_bucket": F.pmod(order, F.lit(buckets)),
         "mix_key": F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")),
     })
@@ -99,12 +118,11 @@ def mix(
     )
     placed = rows.join(sums, ["mix_key", "mix_bucket"]).withColumn(
         "mix_start", F.col("mix_base") + F.coalesce(F.sum("mix_chars").over(within), F.lit(0)))
-    block, count = F.expr(f"mix_start div {block_chars}"), F.size("mix_slots")
-    slot = F.expr(f"(mix_start div {block_chars}) div size(mix_slots)") * sum(parts.values()) + F.get(
-        "mix_slots", (block % count).cast("int"))
+    block = f"mix_start div {block_chars}"
     return (
-        placed.join(schedule, F.col("source").eqNullSafe(F.col("mix_source")), "left")
-        .withColumn("mix_slot", slot)
+        placed.withColumn("mix_part", F.expr(f"({block}) div {period}"))
+        .join(schedule, ["mix_key", "mix_part"], "left")
+        .withColumn("mix_slot", F.expr(f"get(mix_slots, cast(({block}) % {period} as int))"))
         .select(*(c for c in docs.columns if c not in ("mix_slot", "mix_start")), "mix_slot", "mix_start")
         .orderBy("mix_slot", "mix_start", "doc_id")
     )

@@ -125,14 +125,28 @@ def test_long_pages_are_kept_whole():
     assert extraction.main_text("<article>" + "<div>" * 20_000 + "deep") == "deep"
 
 
-@pytest.mark.parametrize("weights", [{"a": 1.0, "b": 1.0, "c": 2.0}, {"a": 97.0, "b": 2.0, None: 1.0}, {"a": 3.0}])
-def test_schedule_stays_within_one_block(weights):
-    parts = mixing.whole_parts(weights, 100)
-    slots = mixing.proportionate_slots(parts)
-    assert sorted(s for each in slots.values() for s in each) == list(range(100))
-    for source, share in parts.items():
-        for slot in range(101):
-            assert abs(sum(s < slot for s in slots[source]) - slot * share / 100) < 1
+@pytest.mark.parametrize("weights", [
+    {"a": 1.0, "b": 1.0, "c": 2.0}, {"a": 97.0, "b": 2.0, None: 1.0}, {"a": 3.0},
+    {"hot": 9.5 ** 0.5} | {f"s{i}": 1.0 for i in range(19)}, {"a": 1.0, "b": 0.5 ** 0.5, "rare": 0.00028},
+])
+def test_schedule_stays_within_one_block_of_the_weights(weights):
+    count, total = 20_000, sum(weights.values())
+    slots = mixing.proportionate_slots(weights, dict.fromkeys(weights, count))
+    assert sorted(s for each in slots.values() for s in each) == list(range(count * len(weights)))
+    until = min(int(each[-1]) for each in slots.values()) + 1
+    assert until >= count
+    for source, weight in weights.items():
+        placed = np.searchsorted(slots[source], np.arange(until + 1))
+        assert np.abs(placed - np.arange(until + 1) * weight / total).max() < 1
+
+
+def test_sources_that_last_longer_go_on_in_proportion():
+    slots = mixing.proportionate_slots({"a": 1.0, "b": 1.0, "c": 3.0}, {"a": 5, "b": 100, "c": 300})
+    first = int(slots["a"][-1]) + 1
+    for source, share in (("b", 0.25), ("c", 0.75)):
+        later = slots[source][slots[source] >= first] - first
+        placed = np.searchsorted(later, np.arange(300))
+        assert np.abs(placed - np.arange(300) * share).max() < 1
 
 
 def test_mix_keeps_all_rows_and_the_weights(spark):
