@@ -30,13 +30,21 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Orders the documents so that every stretch holds the sources at their target weights."""
-    return mixing.mix(docs, mixing.tempered_weights(docs)).select(docs.columns)
+    """Orders the documents so that every stretch holds the sources at their target weights.
+
+    ``mix_slot`` and ``mix_start`` keep the order, which files alone lose when they are read again.
+    """
+    return mixing.mix(docs, mixing.tempered_weights(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenizes the documents and packs them into sequences of 1024 tokens, a row per piece."""
-    return packing.pack(docs, tokenizer("byte_bpe_50k.json"))
+    """Tokenizes the documents and packs them into sequences of 1024 tokens, a row per piece.
+
+    Sequences are numbered in the order of the mix.
+    """
+    order = ["mix_slot", "mix_start", "doc_id"]
+    mixed = docs.select("text", *order).repartitionByRange(*order).sortWithinPartitions(*order)
+    return packing.pack(mixed, tokenizer("byte_bpe_50k.json"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
