@@ -12,17 +12,28 @@ from pyspark.sql import functions as F
 
 #: Documents turned into vectors at a time.
 BLOCK = 256
+#: Examples of similar length that set the least cosine for texts of their length.
+ALIKE = 200
+#: Texts of fewer n-grams say less about their language, so less likeness is asked of them.
+FEW_NGRAMS = 32
 FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 
 
 @dataclass
 class LanguageModel:
-    """Centroids (unit rows), their languages, n-gram weights, and the least cosine that counts as near."""
+    """Centroids (unit rows), their languages, n-gram weights, and the least cosines that count as near.
+
+    ``least`` has one cosine for each power of two of a text's n-grams.
+    """
 
     languages: np.ndarray
     centroids: np.ndarray
     weights: np.ndarray
-    least: float
+    least: np.ndarray
+
+    def near(self, counts: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """Whether rows from :func:`vectors` with these cosines are near enough for their length."""
+        return cosines >= np.interp(lengths(counts), np.arange(len(self.least)), self.least)
 
 
 def has_letter(text: str | None) -> bool:
@@ -49,6 +60,18 @@ def vectors(texts: Iterable[str | None], size: int) -> np.ndarray:
     return np.sqrt(np.stack([count_ngrams(t, size) for t in texts]).astype(np.float32))
 
 
+def lengths(counts: np.ndarray) -> np.ndarray:
+    """The binary logarithm of each row's number of n-grams."""
+    return np.log2(np.maximum((counts * counts).sum(axis=1), 1))
+
+
+def least_cosines(long: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """Half the first percentile of the cosines of texts of similar length, by powers of two."""
+    found = np.array([
+        np.percentile(cosines[np.argsort(np.abs(long - power), kind="stable")[:ALIKE]], 1) / 2 for power in range(32)])
+    return found * np.sqrt(np.minimum(2.0 ** np.arange(32) / FEW_NGRAMS, 1))
+
+
 def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.sqrt((rows * rows).sum(axis=1, keepdims=True)), 1e-12)
 
@@ -80,7 +103,7 @@ def train(counts: np.ndarray, languages: np.ndarray, centroids: int) -> Language
     centres = np.concatenate(centres)
     own = np.array(names)[None, :] == languages[:, None]
     near = np.where(own, rows @ centres.T, -1).max(axis=1)
-    return LanguageModel(np.array(names), centres, weights, float(near.min()) / 2)
+    return LanguageModel(np.array(names), centres, weights, least_cosines(lengths(counts), near))
 
 
 def fit(docs: DataFrame, size: int = 4096, centroids: int = 4, max_examples: int = 4000) -> LanguageModel:
@@ -89,8 +112,9 @@ def fit(docs: DataFrame, size: int = 4096, centroids: int = 4, max_examples: int
     Learns from at most ``max_examples`` documents with a language and a letter, dealt
     evenly over the languages and chosen by a hash of their id. Their n-grams are counted
     where the texts are; one task clusters each language's vectors into up to ``centroids``
-    centroids. ``size``, a power of two, is the number of n-gram slots. A document is near its language while its cosine to the
-    nearest centroid is at least half of the least one met while learning.
+    centroids. ``size``, a power of two, is the number of n-gram slots. A document is near
+    its language while its cosine to the nearest centroid is at least half of what 99% of
+    the examples of similar length reach, so single odd examples do not set the limit.
     """
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("mix", "doc_id"))
     spoken = docs.where("lang is not null and text rlike '[a-zA-Z\\u00c0-\\uffff]'")
@@ -115,18 +139,18 @@ def fit(docs: DataFrame, size: int = 4096, centroids: int = 4, max_examples: int
         rows = pd.concat(parts, ignore_index=True).sort_values(["mix", "doc_id", "content"])
         model = train(np.stack(rows["row"]), rows["lang"].to_numpy(), centroids)
         yield pd.DataFrame({
-            "lang": [*model.languages, None], "row": [*model.centroids, model.weights], "least": model.least})
+            "lang": [*model.languages, None], "row": [*model.centroids, model.weights], "least": [model.least] * (len(model.languages) + 1)})
 
     found = (
         docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("content")).where("lang is not null")
         .join(F.broadcast(chosen), "doc_id")  # max_examples rows of two numbers
         .mapInPandas(counted, "doc_id bigint, lang string, content bigint, mix bigint, row array<float>")
-        .repartition(1).mapInPandas(learned, "lang string, row array<float>, least double").toPandas()
+        .repartition(1).mapInPandas(learned, "lang string, row array<float>, least array<double>").toPandas()
     )
     if found.empty:
-        return LanguageModel(np.array([], dtype=object), np.zeros((0, size), np.float32), np.ones(size, np.float32), 0.0)
+        return LanguageModel(np.array([], dtype=object), np.zeros((0, size), np.float32), np.ones(size, np.float32), np.zeros(1))
     rows, centre = np.stack(found["row"]), found["lang"].notna().to_numpy()
-    return LanguageModel(found["lang"].to_numpy()[centre], rows[centre], rows[~centre][0], float(found["least"][0]))
+    return LanguageModel(found["lang"].to_numpy()[centre], rows[centre], rows[~centre][0], np.array(found["least"][0]))
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
@@ -138,12 +162,14 @@ def identify(text: Column, model: LanguageModel) -> Column:
     """
     @F.pandas_udf("lang string, score double, near boolean")
     def nearest(texts: pd.Series) -> pd.DataFrame:
-        names, scores = np.full(len(texts), "und", dtype=object), np.zeros(len(texts))
+        names, scores, near = np.full(len(texts), "und", dtype=object), np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
         known = np.flatnonzero([has_letter(t) for t in texts]) if len(model.languages) else []
         for start in range(0, len(known), BLOCK):
             part = known[start:start + BLOCK]
-            cosines = unit(vectors(texts.iloc[part], len(model.weights)) * model.weights) @ model.centroids.T
+            counts = vectors(texts.iloc[part], len(model.weights))
+            cosines = unit(counts * model.weights) @ model.centroids.T
             names[part], scores[part] = model.languages[cosines.argmax(axis=1)], np.clip(cosines.max(axis=1), 0, 1)
-        return pd.DataFrame({"lang": names, "score": scores, "near": (names != "und") & (scores >= model.least)})
+            near[part] = model.near(counts, scores[part])
+        return pd.DataFrame({"lang": names, "score": scores, "near": near})
 
     return nearest(text)

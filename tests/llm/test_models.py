@@ -85,3 +85,20 @@ def test_language_of_odd_rows(spark, spoken):
     assert all(0 <= r.f.score <= 1 for r in got)
     empty = language.fit(spoken.limit(0))
     assert spoken.limit(1).select(language.identify(F.col("text"), empty).alias("f")).first().f.lang == "und"
+
+
+def test_unlearned_languages_and_random_letters_are_far(spark, spoken):
+    # Made up: two odd examples, like none of their language.
+    odd = spark.createDataFrame([(2000, "zq.", "en"), (2001, "Xk vv.", "de")], spoken.schema)
+    model = language.fit(spoken.where("doc_id % 4 > 0").unionByName(odd), centroids=1)
+    rng = np.random.default_rng(3)
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    far = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar.",
+        " ".join("".join(rng.choice(letters, rng.integers(3, 10))) for _ in range(60)),
+    ]
+    near = ["the water", "würde", "dans la nuit", "they went with their friends"]
+    got = spark.createDataFrame([(t,) for t in far + near], "text string").select(
+        "text", language.identify(F.col("text"), model).alias("f")).collect()
+    assert {r.text: r.f.near for r in got} == dict.fromkeys(far, False) | dict.fromkeys(near, True)
