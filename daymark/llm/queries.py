@@ -12,10 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.llm import embeddings, extraction, language, mixing, packing, simhash, token_counts, toxicity
+from daymark.llm import clustering, embeddings, extraction, language, mixing, packing, simhash, token_counts, token_files, toxicity
+from daymark.plans.warehouse import scratch_path
 
 #: From this probability on a document counts as toxic.
 TOXIC = 0.3
+#: What :func:`vector_clusters` returns.
+CLUSTERS = "vec_id bigint, cluster int, distance bigint, cluster_inertia bigint, inertia bigint, centroid_sha256 string"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +96,27 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector: how many near-duplicates it has, and the smallest id that they reach."""
     return embeddings.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: where its token ids begin in the written files, how many they are, and their checksum."""
+    path = scratch_path(spark, "token-ids")
+    token_files.write(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), path)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its cluster of eight, how far it is from the centroid, and sums of these distances."""
+    points = clustering.whole_points(table(spark, folder, "embeddings"))
+    first = clustering.drawn(points, count=8, seed=3)
+    if not len(first):
+        return spark.createDataFrame([], CLUSTERS)
+    assigned, centroids = clustering.cluster(spark, points, first)
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = sums.agg(F.sum("cluster_inertia").alias("inertia"))
+    named = spark.createDataFrame(
+        [(c, ",".join(map(str, place))) for c, place in enumerate(centroids.tolist())], "cluster int, components string")
+    per_cluster = sums.join(named, "cluster").crossJoin(total).select(
+        "cluster", "cluster_inertia", "inertia", F.sha2("components", 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(per_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
