@@ -163,6 +163,18 @@ def round_of(blocks: DataFrame, centroids: Centroids) -> DataFrame:
     return blocks.select("block", "vectors", "memory").mapInArrow(assigned, "block bigint, memory binary, sums array<bigint>")
 
 
+def added_up(memory: DataFrame, tasks: int = 64) -> np.ndarray:
+    """The sums of all batches together; the driver gets those of ``tasks`` tasks."""
+
+    def added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.array(row.as_py(), np.int64) for batch in batches for row in batch["sums"])
+        if isinstance(total, np.ndarray):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.int64()))], ["sums"])
+
+    parts = memory.where("sums is not null").select("sums").coalesce(tasks).mapInArrow(added, "sums array<bigint>")
+    return np.sum([r.sums for r in parts.collect()], axis=0, dtype=np.int64)
+
+
 def final_assignment(blocks: DataFrame, centroids: Centroids) -> DataFrame:
     """Per vector: its centroid and the squared distance to it."""
     width = centroids.places.shape[1]
@@ -207,10 +219,7 @@ def cluster(spark: SparkSession, points: DataFrame, first: np.ndarray, rounds: i
     blocks = vectors.withColumn("memory", F.lit(None).cast("binary"))
     for number in range(rounds):
         memory = keep(round_of(blocks, Centroids(places, earlier)), f"memory_{number}")
-        sums = memory.where("sums is not null").select(F.posexplode("sums").alias("place", "value"))
-        found = {r.place: r.total for r in sums.groupBy("place").agg(F.sum("value").alias("total")).collect()}
-        totals = np.array([found.get(i, 0) for i in range(len(places) * (places.shape[1] + 1))], np.int64)
-        totals = totals.reshape(len(places), -1)
+        totals = added_up(memory).reshape(len(places), -1)
         earlier, filled = places, totals[:, 0] > 0
         places = places.copy()
         places[filled] = totals[filled, 1:] // totals[filled, :1]

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from daymark.llm.runs import materialise, run_starts, whole_runs
 #: A word is a maximal run of these letters.
 LETTERS = "A-Za-zÀ-ÿ"
 #: Different words that a task counts before it passes them on.
-COUNTED = 200_000
+COUNTED = 50_000
 #: Words of one length class that share a half; ``first_part`` and ``second_part`` divide large groups.
 GROUP = ["shorter", "side", "half", "first_part", "second_part"]
 
@@ -33,18 +34,23 @@ def count_words(docs: DataFrame, shortest: int = 5, least: int = 3) -> DataFrame
     Returns ``word`` and ``n``.
     """
 
-    def counted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word = re.compile(f"[{LETTERS}]{{{shortest},}}")
         counts: Counter[str] = Counter()
+
+        def taken() -> pa.RecordBatch:
+            columns = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())]
+            counts.clear()
+            return pa.RecordBatch.from_arrays(columns, ["word", "n"])
+
         for batch in batches:
             for text in batch["text"]:
-                counts.update(word.findall(lower_ascii(text)))
+                counts.update(word.findall(lower_ascii(text.as_py())))
                 if len(counts) > COUNTED:
-                    yield pd.DataFrame(counts.items(), columns=["word", "n"])
-                    counts.clear()
-        yield pd.DataFrame(counts.items(), columns=["word", "n"])
+                    yield taken()
+        yield taken()
 
-    parts = docs.where("text is not null").select("text").mapInPandas(counted, "word string, n bigint")
+    parts = docs.where("text is not null").select("text").mapInArrow(counted, "word string, n bigint")
     return parts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
