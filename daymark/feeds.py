@@ -82,6 +82,9 @@ PRODUCT_SCHEMA = StructType(
 
 # Product files gained a price column on 2024-07-01; older files lack it.
 PRODUCT_PRICE = StructField("list_price", DecimalType(10, 2))
+# Set where product files with and without that column are read together. A row without the
+# column says nothing about the price; an empty price takes the stored one away.
+HAS_PRICE = "has_price"
 
 FACT_COLUMNS = StructType(
     [

@@ -23,8 +23,9 @@ from daymark.plans import loaders as L
 from daymark.plans import metrics as M
 from daymark.plans import reports as R
 from daymark.plans import warehouse as W
+from daymark.plans.nights import catch_up, refresh_day
 from daymark.plans.publish import derby_memory_url, publish, read_published
-from daymark.sources.landing import FolderLanding, MissingLandingFile, TableLanding
+from daymark.sources.landing import LinesLanding, MissingLandingFile, TableLanding
 
 SESSION_FACT_COLUMNS = [
     "website_session_id", "created_at", "user_id", "is_repeat_session", "utm_source", "utm_campaign",
@@ -471,62 +472,13 @@ def log_load_failures(
 
 
 def _common_latest_day(t: Tables) -> dt.date:
-    days = None
-    for feed in (PRODUCTS, SESSIONS, ORDERS):
-        present = set(t.landing(feed).present_days())
-        days = present if days is None else days & present
+    """The latest day with a session file and an order file; a night needs no product file."""
+    days = set(t.landing(SESSIONS).present_days()) & set(t.landing(ORDERS).present_days())
     if not days:
-        raise MissingLandingFile("no day has files for every feed")
+        raise MissingLandingFile("no day has both a session and an order file")
     return max(days)
 
 
-def nightly_metrics(sessions_fact: DataFrame, orders_fact: DataFrame, day) -> DataFrame:
-    """Campaign sales for one day from the loaded facts.
-
-    Sessions are the fact's rows for the day, counted as distinct ids per tag pair;
-    an order counts for a session when the orders fact holds it with that session id,
-    whatever its day. Exact repeats in either fact count once.
-    """
-    s = sessions_fact.where(on_day("created_at", day)).select(
-        "website_session_id", "utm_source", "utm_campaign"
-    ).distinct()
-    o = orders_fact.join(s.select("website_session_id"), "website_session_id", "left_semi").select(
-        "order_id", "created_at", "website_session_id", "user_id", "product_Id", "amount"
-    ).distinct()
-    j = s.join(o, "website_session_id", "left")
-    out = j.groupBy("utm_source", "utm_campaign").agg(
-        F.count_distinct("website_session_id").alias("sessions"),
-        F.count_distinct(F.when(F.col("order_id").isNotNull(), F.col("website_session_id"))).alias("converted_sessions"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("amount").alias("revenue"),
-    )
-    return out.select(
-        date_lit(day).alias("day"),
-        "utm_source",
-        "utm_campaign",
-        "sessions",
-        "converted_sessions",
-        "orders",
-        M.money("revenue").alias("revenue"),
-        M.ratio("converted_sessions", "sessions").alias("conversion_rate"),
-    )
-
-
-def refresh_day(spark: SparkSession, wh: W.Warehouse, landings: dict[str, TableLanding | FolderLanding], day, url: str) -> DataFrame:
-    """Load one day's products, sessions and orders onto the tables of ``wh``, then compute
-    and publish that day's campaign sales.
-
-    ``landings`` has each feed's landing source by the feed's label. Only the day's files and
-    the months they touch are read and written, and a day can be run again.
-    """
-    L.load_products_day(spark, wh, landings[PRODUCTS.label], day)
-    for feed in (SESSIONS, ORDERS):
-        L.load_fact_day(spark, wh, feed, landings[feed.label], day)
-    metrics = nightly_metrics(spark.table(wh.table(SESSIONS.table)), spark.table(wh.table(ORDERS.table)), day)
-    publish(metrics, url, "campaign_sales_daily")
-    return read_published(spark, url, "campaign_sales_daily")
-
-
 def nightly_refresh(spark: SparkSession, root: str, day=None, url: str | None = None) -> DataFrame:
     """Bring new tables up to the day before, then run :func:`refresh_day` on them."""
     t = Tables(spark, root)
@@ -543,6 +495,17 @@ def nightly_refresh(spark: SparkSession, root: str, day=None, url: str | None =
     return refresh_day(spark, wh, landings, day, url or derby_memory_url(wh.database))
 
 
+def catch_up_nights(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Load the history once, then every night of raw landing files onto it; return each night's row counts."""
+    t = Tables(spark, root)
+    wh = _seeded(spark, t)
+    L.backfill_products(spark, wh, t.landing(PRODUCTS))
+    for feed in (SESSIONS, ORDERS):
+        L.backfill_fact(spark, wh, feed, t.landing(feed))
+    landings = {f.label: LinesLanding(spark, f, t.raw_lines) for f in (PRODUCTS, SESSIONS, ORDERS)}
+    return catch_up(spark, wh, landings, url or derby_memory_url(wh.database))
+
+
 def publish_metrics(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
     """Publish the daily campaign sales twice (the rerun replaces) and read them back."""
     t = Tables(spark, root)

@@ -16,7 +16,8 @@ Dimension load (products)
     Keyless rows are rejected, one row per key survives (latest ``created_at``, then the
     greatest name), and the survivors are upserted: matched products take every source
     value, new ones are inserted, others keep their values and ``ingestion_date``. New
-    source columns are added to the table first.
+    source columns are added to the table first. Files without a price column leave stored
+    prices as they are, alone or together with files that have one.
 
 Every step that fails appends one row to the failure log and re-raises.
 """
@@ -27,10 +28,10 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daymark.feeds import PRODUCTS, SESSIONS, Feed
+from daymark.feeds import HAS_PRICE, PRODUCT_PRICE, PRODUCTS, SESSIONS, Feed
 from daymark.functions.columns import (
     as_date,
     days_between,
@@ -41,7 +42,7 @@ from daymark.functions.columns import (
     year_month,
 )
 from daymark.operators.changes import keep_unless
-from daymark.operators.dedupe import IS_LATEST, latest_sessions, product_survivors
+from daymark.operators.dedupe import IS_LATEST, latest_sessions, product_in_file_order, product_survivors
 from daymark.operators.merge import merge_schema, merge_upsert
 from daymark.plans import warehouse as W
 from daymark.plans.runlog import failure_record, log_failures
@@ -254,9 +255,28 @@ def check_requested_days(
 
 # ---------------------------------------------------------------- dimension
 
+def with_latest_price(batch: DataFrame) -> DataFrame:
+    """Each product's newest price among the files that have a price column, on all its rows."""
+    price = PRODUCT_PRICE.name
+    order = (F.col("file_date").desc_nulls_last(), *product_in_file_order(with_price=True))
+    whole = Window.partitionBy("product_Id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    told = batch.withColumn("told", F.first(F.when(F.col(HAS_PRICE), F.struct(price)), ignorenulls=True).over(whole))
+    return told.withColumns({price: F.col(f"told.{price}"), HAS_PRICE: F.col("told").isNotNull()}).drop("told")
+
+
+def keep_stored_price(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source rows that no file gave a price take the stored one."""
+    price = PRODUCT_PRICE.name
+    stored = target.select(*keys, F.col(price).alias("stored_price"))
+    known = F.when(F.col(HAS_PRICE), F.col(price)).otherwise(F.col("stored_price"))
+    return source.join(stored, list(keys), "left").withColumn(price, known).drop("stored_price", HAS_PRICE)
+
+
 def dimension_source(batch: DataFrame, clock: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """(survivors stamped with the load time, rejected keyless rows)."""
     rejects = batch.where(F.col("product_Id").isNull())
+    if HAS_PRICE in batch.columns:
+        batch = with_latest_price(batch.where(F.col("product_Id").isNotNull()))
     survivors = product_survivors(batch).drop("file_date").withColumn("ingestion_date", ingestion_time(clock))
     return survivors, rejects
 
@@ -284,8 +304,10 @@ def upsert_dimension(
     hold matched rows or receive rows, and drops those that end empty (an update can
     move a row to another partition).
     """
-    W.add_columns(spark, name, merge_schema(spark.table(name), source))
+    W.add_columns(spark, name, merge_schema(spark.table(name), source.drop(HAS_PRICE)))
     target = spark.table(name)
+    if HAS_PRICE in source.columns:
+        source = keep_stored_price(target, source, keys)
     parts = W.partition_columns(spark, name)
     if not parts:
         W.overwrite_table(spark, merge_upsert(target, source, list(keys)), name)

@@ -1,30 +1,33 @@
 """Landing sources: where a feed's daily files come from.
 
 Loaders ask a landing source for one day's file, for a range of days, or for which
-days have a file. Two layouts are supported:
+days have a file. Three layouts are supported:
 
 * :class:`FolderLanding` - dated folders ``<root>/<feed folder>/<yyyy-mm-dd>/<file>``,
   read with the feed's declared schema. Only the requested folders are listed.
 * :class:`TableLanding` - files already landed into one typed table with a
   ``file_date`` column (one "file" per distinct ``file_date``). Day filters are
   pushed down to the Parquet scan.
+* :class:`LinesLanding` - files kept as lines of text in one table. Files with a wrong
+  header are refused, and lines that can't be loaded are told apart.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from daymark.feeds import PRODUCT_PRICE, PRODUCTS, Feed
+from daymark.feeds import HAS_PRICE, PRODUCT_PRICE, PRODUCTS, Feed
 from daymark.functions.columns import as_date, date_lit
 from daymark.sources.files import read_typed
-from daymark.sources.raw_lines import HeaderMismatch, clean_line
+from daymark.sources.raw_lines import HeaderMismatch, check_headers, clean_line, file_date_of, judged_lines
 
 
 class MissingLandingFile(FileNotFoundError):
@@ -38,6 +41,47 @@ def _file_columns(feed: Feed, df: DataFrame) -> list[str]:
     return cols
 
 
+def files_in(spark: SparkSession, folders: list[str]) -> list[str]:
+    """The files that lie in the folders; their contents are not read."""
+    return [r[0] for r in spark.read.format("binaryFile").load(folders).select("path").collect()]
+
+
+def column_names(spark: SparkSession, files: list[str], file_format: str) -> dict[str, list[str]]:
+    """The columns that each file has, from its first line or its footer."""
+
+    def names(file: str) -> list[str]:
+        if file_format != "csv":
+            return spark.read.format(file_format).load(file).columns
+        line = spark.read.text(file).select(clean_line("value")).first()
+        return line[0].split(",") if line else []
+
+    with ThreadPoolExecutor(16) as pool:
+        return dict(zip(files, pool.map(names, files), strict=True))
+
+
+def with_file_date(rows: DataFrame) -> DataFrame:
+    day = F.regexp_extract(F.col("_metadata.file_path"), r"(\d{4}-\d{2}-\d{2})/[^/]*$", 1)
+    return rows.withColumn("file_date", F.to_date(day))
+
+
+def read_product_files(spark: SparkSession, columns: dict[str, list[str]], file_format: str) -> DataFrame:
+    """Product files with ``file_date``, given their column names.
+
+    Prices are read where files have them. When only some do, ``has_price`` tells the rows apart.
+    """
+    priced = [file for file, names in columns.items() if PRODUCT_PRICE.name in names]
+    plain = [file for file in columns if file not in set(priced)]
+    with_price = StructType([*PRODUCTS.schema.fields, PRODUCT_PRICE])
+    found = [
+        with_file_date(read_typed(spark, files, schema, True, file_format))
+        for files, schema in ((plain, PRODUCTS.schema), (priced, with_price)) if files]
+    if len(found) == 1:
+        return found[0]
+    known = F.lit(False), F.lit(True)
+    without, having = (rows.withColumn(HAS_PRICE, flag) for rows, flag in zip(found, known, strict=True))
+    return having.unionByName(without, allowMissingColumns=True)
+
+
 @dataclass
 class TableLanding:
     """A feed whose files sit in one typed table, one file per ``file_date``."""
@@ -102,39 +146,22 @@ class FolderLanding:
     def path_for(self, day) -> str:
         return f"{self.folder_for(day)}/{self.feed.file_name}"
 
-    def _headers(self, paths: list[str]) -> dict[str, str]:
-        """The first line of each file, by path."""
-        lines = self.spark.read.text(paths).select(
-            F.col("_metadata.file_path").alias("path"), clean_line("value").alias("line"),
-            F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("place"))
-        first = lines.where("start = 0").groupBy("path").agg(F.min_by("line", "place"))
-        return {path: line for path, line in first.collect()}
-
-    def _schema(self, paths: list[str]) -> StructType:
-        """The declared columns, and the price where product files have one."""
-        if self.feed is not PRODUCTS or not self.header:
-            if self.header and self.check_header and self.file_format == "csv":
-                self._require(self._headers(paths), {",".join(self.feed.columns)})
-            return self.feed.schema
-        priced = StructType([*self.feed.schema.fields, PRODUCT_PRICE])
-        if self.file_format != "csv":
-            found = self.spark.read.format(self.file_format).load(paths).columns
-            return priced if PRODUCT_PRICE.name in found else self.feed.schema
-        headers = self._headers(paths)
-        if self.check_header:
-            self._require(headers, {",".join(self.feed.columns), ",".join(priced.names)})
-        return priced if any(PRODUCT_PRICE.name in line.split(",") for line in headers.values()) else self.feed.schema
-
-    @staticmethod
-    def _require(headers: dict[str, str], allowed: set[str]) -> None:
-        wrong = sorted(path for path, line in headers.items() if line not in allowed)
+    def _require_headers(self, columns: dict[str, list[str]]) -> None:
+        """Fails where a header doesn't name the declared columns; product files may add the price."""
+        allowed = [self.feed.columns, [*self.feed.columns, PRODUCT_PRICE.name]][:2 if self.feed is PRODUCTS else 1]
+        wrong = sorted(file for file, names in columns.items() if names not in allowed)
         if wrong:
             raise HeaderMismatch("header does not match declared columns: " + ", ".join(wrong))
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        df = read_typed(self.spark, paths, self._schema(paths), self.header, self.file_format)
-        day = F.regexp_extract(F.col("_metadata.file_path"), r"(\d{4}-\d{2}-\d{2})/[^/]*$", 1)
-        return df.withColumn("file_date", F.to_date(day))
+    def _read(self, folders: list[str]) -> DataFrame:
+        by_name = self.header and self.feed is PRODUCTS
+        check = self.header and self.check_header and self.file_format == "csv"
+        columns = column_names(self.spark, files_in(self.spark, folders), self.file_format) if by_name or check else {}
+        if check:
+            self._require_headers(columns)
+        if by_name and columns:
+            return read_product_files(self.spark, columns, self.file_format)
+        return with_file_date(read_typed(self.spark, folders, self.feed.schema, self.header, self.file_format))
 
     def present_days(self, start=None, end=None) -> list[dt.date]:
         """Days in ``[start, end]`` with a landing folder, from one listing of the feed folder.
@@ -171,3 +198,35 @@ class FolderLanding:
         if not paths:
             return self.spark.createDataFrame([], self.feed.schema).withColumn("file_date", F.lit(None).cast("date"))
         return self._read(paths)
+
+
+@dataclass
+class LinesLanding:
+    """A feed whose files are kept as rows of ``file_path``, ``line_no`` and ``line``."""
+
+    spark: SparkSession
+    feed: Feed
+    lines: DataFrame
+
+    def path_for(self, day) -> str:
+        return f"raw/{self.feed.folder}/{as_date(day).isoformat()}/"
+
+    def present_days(self) -> list[dt.date]:
+        """Days with a file, accepted or not."""
+        mine = self.lines.where(F.col("file_path").startswith(f"raw/{self.feed.folder}/"))
+        return sorted(r[0] for r in mine.select(file_date_of()).distinct().collect() if r[0] is not None)
+
+    def headers(self, day) -> list[Row]:
+        """The day's files with ``header_ok`` and ``data_lines``, as :func:`check_headers` reports them."""
+        return check_headers(self.lines.where(F.col("file_path").startswith(self.path_for(day)))).collect()
+
+    def judged(self, day) -> DataFrame:
+        """Typed rows of the day's accepted files, with ``reason`` where one can't be loaded."""
+        accepted = [file.file_path for file in self.headers(day) if file.header_ok]
+        if not accepted:
+            raise MissingLandingFile(f"no landing file with the declared header: {self.path_for(day)}")
+        return judged_lines(self.lines.where(F.col("file_path").isin(accepted)), self.feed)
+
+    def day(self, day) -> DataFrame:
+        """The rows to load from the day's accepted files, with ``file_date``; raises when there is none."""
+        return self.judged(day).where("reason is null").select(*self.feed.columns, "file_date")

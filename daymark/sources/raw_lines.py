@@ -163,3 +163,17 @@ def quarantine_sessions(raw_lines: DataFrame) -> DataFrame:
         "file_date",
     )
 
+
+def judged_lines(raw_lines: DataFrame, feed: Feed) -> DataFrame:
+    """Each data line of a feed as a typed row, with the ``reason`` for which it can't be loaded, if any.
+
+    Sessions are judged as :func:`quarantine_sessions` does, orders by ``null_key``, ``null_time``
+    and ``off_day``, products by ``null_key``.
+    """
+    if feed is SESSIONS:
+        return quarantine_sessions(raw_lines).drop("status", "line")
+    key, time = F.col(feed.key[0]), F.col(feed.time_column)
+    reason = F.when(key.isNull(), "null_key")
+    if feed.partition_column:
+        reason = reason.when(time.isNull(), "null_time").when(F.to_date(time) != F.col("file_date"), "off_day")
+    return parse_lines(raw_lines, feed).withColumn("reason", reason)

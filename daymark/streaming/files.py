@@ -35,7 +35,7 @@ def landing_stream(
     max_files_per_trigger: int | None = None,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """The feed's landing files as a stream of rows with ``file_date`` and ``folder``, where the file lies."""
+    """The feed's landing files as a stream of rows with ``file_date`` and ``file``, the file's path."""
     schema = schema or stream_schema(feed)
     reader = spark.readStream.format(file_format)
     if file_format == "csv":
@@ -54,20 +54,25 @@ def _dated(df: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     return df.withColumns({
         "file_date": F.to_date(F.regexp_extract(path, DATE_IN_PATH, 1)),
-        "folder": F.regexp_extract(path, "^(.*)/[^/]*$", 1),
+        "file": path,
     }).drop("_metadata")
 
 
+def batch_files(batch: DataFrame) -> list[str]:
+    """The files of a micro-batch."""
+    return sorted(unquote(r[0]) for r in batch.select("file").distinct().collect())
+
+
 def whole_folders(spark: SparkSession, feed: Feed, batch: DataFrame, file_format: str) -> DataFrame:
     """All files that now lie in the folders of a micro-batch, with ``file_date``.
 
     A day's files may come in several micro-batches; whoever replaces a day needs all of them.
     """
-    folders = [unquote(r[0]) for r in batch.select("folder").distinct().collect()]
+    folders = sorted({file.rsplit("/", 1)[0] for file in batch_files(batch)})
     if not folders:
-        return batch.drop("folder")
+        return batch.drop("file")
     rows = read_typed(spark, folders, stream_schema(feed), header=True, file_format=file_format)
-    return _dated(rows).drop("folder")
+    return _dated(rows).drop("file")
 
 
 def run_available(writer, checkpoint: str) -> None:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from daymark.feeds import PRODUCTS, Feed
 from daymark.plans import loaders as L
 from daymark.plans import warehouse as W
-from daymark.streaming.files import landing_stream, run_available, whole_folders
+from daymark.sources.landing import column_names, read_product_files
+from daymark.streaming.files import batch_files, landing_stream, run_available, whole_folders
 
 
 def _rejects_table(spark: SparkSession, wh: W.Warehouse, feed: Feed, sample: DataFrame) -> str:
@@ -68,12 +69,18 @@ def ingest_new_product_files(
     clock: dt.datetime | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Upsert every product file not applied before into the dimension, in file date order."""
+    """Upsert every product file not applied before into the dimension, in file date order.
+
+    Files without a price column leave stored prices as they are.
+    """
     name = wh.table(PRODUCTS.table)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        source, _ = L.dimension_source(batch.drop("folder"), clock)
-        L.upsert_dimension(spark, name, source)
+        files = batch_files(batch)
+        if files:
+            rows = read_product_files(spark, column_names(spark, files, file_format), file_format)
+            source, _ = L.dimension_source(rows, clock)
+            L.upsert_dimension(spark, name, source)
 
     stream = landing_stream(spark, PRODUCTS, landing_root, file_format, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(apply), checkpoint)

@@ -87,6 +87,39 @@ def test_product_files_without_prices_leave_them(spark, tmp_path, partitioned):
     assert (row.product_name, float(row.list_price)) == ("new", 9.5)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_all_ways_of_loading_leave_the_same_prices(spark, tmp_path, partitioned, file_format):
+    """Files with a price, with an empty one and without the column, for products that are stored and new."""
+    days = [dt.date(2024, 7, d) for d in (1, 2, 3)]
+    header = "product_Id,created_at,product_name,list_price"
+    put(tmp_path / "csv", PRODUCTS, days[0], "f.csv", [None, f"1,{DAY},b", f"2,{DAY},b", f"3,{DAY},b"])
+    put(tmp_path / "csv", PRODUCTS, days[1], "f.csv", [header, f"2,{DAY},c,", f"4,{DAY},c,4.00", f"5,{DAY},c,5.00", ",,c,1.00"])
+    put(tmp_path / "csv", PRODUCTS, days[2], "f.csv", [None, f"4,{DAY},d", f"6,{DAY},d"])
+    root = str(tmp_path / file_format)
+    if file_format == "parquet":
+        for day in days:
+            rows = FolderLanding(spark, PRODUCTS, str(tmp_path / "csv")).day(day).drop("file_date")
+            rows.coalesce(1).write.parquet(f"{root}/{PRODUCTS.folder}/{day}")
+    landing = FolderLanding(spark, PRODUCTS, root, file_format=file_format)
+
+    def prices(load):
+        wh = warehouse.new_warehouse(spark)
+        warehouse.prepare_warehouse(spark, wh, "created_at" if partitioned else None)
+        stored = spark.createDataFrame([(1, DAY, "a", 1), (2, DAY, "a", 2), (9, DAY, "a", 9)], "product_Id int, created_at date, product_name string, list_price int")
+        loaders.seed_dimension(spark, wh, stored.withColumn("list_price", F.col("list_price").cast("decimal(10,2)")))
+        load(wh)
+        rows = spark.table(wh.table("products")).collect()
+        assert len(rows) == 7
+        return {r.product_Id: (r.product_name, None if r.list_price is None else float(r.list_price)) for r in rows}
+
+    want = {1: ("b", 1), 2: ("c", None), 3: ("b", None), 4: ("d", 4), 5: ("c", 5), 6: ("d", None), 9: ("a", 9)}
+    assert prices(lambda wh: [loaders.load_products_day(spark, wh, landing, day) for day in days]) == want
+    assert prices(lambda wh: loaders.backfill_products(spark, wh, landing)) == want
+    assert prices(lambda wh: ingest.ingest_new_product_files(
+        spark, wh, root, str(tmp_path / "progress"), file_format=file_format)) == want
+
+
 def test_quarantine_of_very_long_quoted_fields(spark):
     long = '"' + 'a, ""b"" ' * 12_000 + '"'
     lines = [session(1) + long, session(2) + long + ",one more", session(3) + "plain", '4,"2024-07-01 10:00:00",4,0,5" screen,b,c,d,']

@@ -75,10 +75,20 @@ def test_header_check_fails_the_load_logs_and_leaves_the_table(spark):
     assert spark.table(wh.table("logs")).where("functionName = 'read_file'").count() == 1
 
 
-def test_nightly_chain_stops_at_a_missing_file(spark):
+def test_nights_need_no_product_file(spark):
     root = data_dir("sf0.001")
     product_days = set(jobs.Tables(spark, root).landing(jobs.PRODUCTS).present_days())
     session_days = jobs.Tables(spark, root).landing(jobs.SESSIONS).present_days()
     day = next(d for d in reversed(session_days) if d not in product_days)
+    assert jobs.nightly_refresh(spark, root, day=day).count() > 0
+
+
+@pytest.mark.parametrize("missing", ["sessions", "orders"])
+def test_nightly_chain_stops_at_a_missing_fact_file(spark, missing):
+    t = jobs.Tables(spark, data_dir("sf0.001"))
+    wh = W.prepare_warehouse(spark, W.new_warehouse(spark, "test"))
+    landings = {f.label: t.landing(f) for f in (jobs.SESSIONS, jobs.ORDERS, jobs.PRODUCTS)}
+    landings[missing] = FolderLanding(spark, jobs.SESSIONS if missing == "sessions" else jobs.ORDERS, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     with pytest.raises(jobs.MissingLandingFile):
-        jobs.nightly_refresh(spark, root, day=day)
+        jobs.refresh_day(spark, wh, landings, "2024-10-30", "jdbc:derby:memory:unused;create=true")
+    assert spark.table(wh.table("logs")).where(f"source = '{missing}'").count() == 1
