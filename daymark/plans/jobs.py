@@ -19,6 +19,7 @@ from daymark.feeds import ORDERS, PRODUCTS, SESSIONS, Feed
 from daymark.functions.columns import as_date, date_lit, ingestion_time, on_day, year_month
 from daymark.operators.dedupe import dedupe_by_key, latest_orders, latest_sessions, product_in_file_order
 from daymark.operators.merge import merge_on_condition
+from daymark.plans import anomalies, attribution, catalogue, kpis
 from daymark.plans import loaders as L
 from daymark.plans import metrics as M
 from daymark.plans import reports as R
@@ -63,6 +64,10 @@ class Tables:
     def product_feed(self) -> DataFrame:
         return self.read("product_feed")
 
+    @property
+    def price_feed(self) -> DataFrame:
+        return self.read("price_feed")
+
     @property
     def product_dim(self) -> DataFrame:
         return self.read("product_dim")
@@ -238,6 +243,56 @@ def dedupe_orders_latest(spark: SparkSession, root: str) -> DataFrame:
     return latest_orders(Tables(spark, root).orders)
 
 
+def multi_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue shared among all channels on paths to orders, by the conversions lost without each."""
+    t = Tables(spark, root)
+    return attribution.multi_touch_attribution(spark, t.sessions, t.orders)
+
+
+def last_touch_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue credited to the channel that last brought the buyer to the shop."""
+    t = Tables(spark, root)
+    return attribution.last_touch_revenue(t.sessions, t.orders)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products with common buyers and their lift."""
+    return catalogue.products_bought_together(Tables(spark, root).orders)
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's list prices with the dates between which they held."""
+    t = Tables(spark, root)
+    return catalogue.product_price_history(t.price_feed, t.product_feed)
+
+
+def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How each price change moved a product's share of all orders."""
+    t = Tables(spark, root)
+    return catalogue.price_change_effect(t.price_feed, t.product_feed, t.orders)
+
+
+def traffic_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a channel's sessions surged or broke down against the same weekday before."""
+    return anomalies.traffic_anomalies(Tables(spark, root).sessions)
+
+
+def refresh_published_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the headline figures, then bring them up to date with the last landing date.
+
+    Returns which days each landing date changed, with the figures before and after.
+    """
+    t = Tables(spark, root)
+    wh = W.new_warehouse(spark)
+    W.create_database(spark, wh)
+    W.checkpoint_root(spark)
+    changes = kpis.kpi_changes(t.sessions, t.orders).checkpoint()
+    newest = F.col("file_date") == changes.agg(F.max("file_date")).first()[0]
+    for landed in (changes.where(~newest), changes.where(newest)):
+        kpis.publish_changed_days(spark, wh.table("daily_kpis"), landed)
+    return changes
+
+
 # ---------------------------------------------------------------- reports
 
 def feed_quality_profile(spark: SparkSession, root: str) -> DataFrame:

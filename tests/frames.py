@@ -51,7 +51,7 @@ def assert_same_rows(actual, expected, columns) -> None:
             assert close(x, y), f"row {i} column {c}: {x!r} != {y!r}\n{ra}\n{re_}"
 
 
-def duckdb_rows(folder: str, sql: str, tables=("session_feed", "order_feed", "product_feed", "product_dim", "raw_lines")):
+def duckdb_rows(folder: str, sql: str, tables=("session_feed", "order_feed", "product_feed", "product_dim", "price_feed", "raw_lines")):
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
