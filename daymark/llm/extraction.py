@@ -40,25 +40,41 @@ LAYOUT_WORDS = frozenset("has no with".split())
 #: Elements that a sibling ends where its end tag is missing.
 IMPLIED = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
+#: Those of reader comments, which may well be longer than the article.
+COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
+
 UNKNOWN, ARTICLE, SURROUNDINGS = 0, 1, 2
 
 
+@dataclass
+class Element:
+    """An element around blocks: what its tag, role and class say of it, and the words in it outside links."""
+
+    parent: int
+    tag: str
+    says: int
+    comments: bool
+    main: bool
+    words: int = 0
+
+
 @dataclass
 class Block:
     text: str
     words: int
     linked: int
-    zone: int
+    element: int
     main: bool
 
 
 class Blocks(HTMLParser):
-    """Reads a page into flat blocks of text, each with the words in links and the zone it is in."""
+    """Reads a page into flat blocks of text, each with the words in links and the element it is in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[Block] = []
-        self.open: list[tuple[str, int, bool]] = []
+        self.elements = [Element(0, "", UNKNOWN, False, False)]
+        self.open: list[int] = []
         self.silent, self.link = [], False
         self.parts: list[str] = []
         self.linked = 0
@@ -67,26 +83,26 @@ class Blocks(HTMLParser):
         if self.parts:
             words = "".join(self.parts).split()
             if words:
-                _, zone, main = self.open[-1] if self.open else ("", UNKNOWN, False)
-                self.found.append(Block(" ".join(words), len(words), self.linked, zone, main))
+                inside = self.open[-1] if self.open else 0
+                self.elements[inside].words += len(words) - self.linked
+                self.found.append(Block(" ".join(words), len(words), self.linked, inside, self.elements[inside].main))
             self.parts, self.linked = [], 0
 
-    def zone_of(self, tag: str, attributes: dict[str, str | None], zone: int) -> int:
-        if tag in ("html", "body"):
-            return zone
-        if tag == "main" or attributes.get("role") == "main":
-            return ARTICLE
+    def element(self, tag: str, attributes: dict[str, str | None]) -> Element:
+        parent = self.open[-1] if self.open else 0
         named = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
         words = set("".join(c if c.isalpha() else " " for c in named).split())
-        if tag in AROUND or attributes.get("role") in ROLES or "hidden" in attributes:
-            return SURROUNDINGS
-        if words & AROUND_WORDS and not words & LAYOUT_WORDS:
-            return SURROUNDINGS
-        if tag == "header" and zone == UNKNOWN:
-            return SURROUNDINGS
-        if tag == "article" and zone == UNKNOWN:
-            return ARTICLE
-        return zone
+        role = attributes.get("role")
+        if tag in ("html", "body"):
+            says = UNKNOWN
+        elif tag == "main" or role == "main":
+            says = ARTICLE
+        elif tag in AROUND or role in ROLES or "hidden" in attributes or words & AROUND_WORDS and not words & LAYOUT_WORDS:
+            says = SURROUNDINGS
+        else:
+            says = UNKNOWN
+        main = attributes["data-main"] == "1" if "data-main" in attributes else self.elements[parent].main
+        return Element(parent, tag, says, bool(words & COMMENT_WORDS), main)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SILENT:
@@ -95,14 +111,12 @@ class Blocks(HTMLParser):
         elif tag in BLOCKS:
             self.silent = [s for s in self.silent if s != "head"]
             self.end_block()
-            while self.open and tag in IMPLIED.get(self.open[-1][0], ()):
+            while self.open and tag in IMPLIED.get(self.elements[self.open[-1]].tag, ()):
                 self.open.pop()
             if tag in VOID:
                 return
-            attributes = dict(attrs)
-            _, zone, main = self.open[-1] if self.open else ("", UNKNOWN, False)
-            main = attributes["data-main"] == "1" if "data-main" in attributes else main
-            self.open.append((tag, self.zone_of(tag, attributes, zone), main))
+            self.elements.append(self.element(tag, dict(attrs)))
+            self.open.append(len(self.elements) - 1)
         elif tag == "br":
             self.parts.append(" ")
         elif tag == "a":
@@ -114,7 +128,7 @@ class Blocks(HTMLParser):
         elif tag in BLOCKS:
             self.end_block()
             for depth in range(len(self.open) - 1, -1, -1):
-                if self.open[depth][0] == tag:
+                if self.elements[self.open[depth]].tag == tag:
                     del self.open[depth:]
                     break
         elif tag == "a":
@@ -127,20 +141,61 @@ class Blocks(HTMLParser):
                 self.linked += len(data.split())
 
 
-def read_blocks(html: str | None) -> list[Block]:
+def wrappers(elements: list[Element]) -> set[int]:
+    """Elements that enclose the article, whatever their names say.
+
+    The article is the longest ``main`` or else the longest ``article`` outside the comments. On a page
+    with neither, elements with over half of its words count as wrappers, but for comments.
+    """
+    for element in reversed(elements[1:]):
+        elements[element.parent].words += element.words
+    for element in elements[1:]:
+        element.comments |= elements[element.parent].comments
+    marked = [i for i, e in enumerate(elements) if e.says == ARTICLE]
+    marked = marked or [i for i, e in enumerate(elements) if e.tag == "article" and not e.comments and e.words]
+    if not marked:
+        return {i for i, e in enumerate(elements) if 2 * e.words > elements[0].words and not e.comments}
+    inside, found = max(marked, key=lambda i: elements[i].words), set()
+    while inside:
+        inside = elements[inside].parent
+        found.add(inside)
+    return found
+
+
+def zones(elements: list[Element]) -> list[int]:
+    """For each element, whether it seems to belong to the article or to what surrounds it.
+
+    What is in no named element surrounds the article if the page marks one.
+    """
+    around, found = wrappers(elements), [UNKNOWN]
+    for i, element in enumerate(elements[1:], 1):
+        zone = found[element.parent]
+        if element.says == ARTICLE:
+            zone = ARTICLE
+        elif element.says == SURROUNDINGS and i not in around or element.tag == "header" and zone == UNKNOWN and i not in around:
+            zone = SURROUNDINGS
+        elif element.tag == "article" and zone == UNKNOWN:
+            zone = ARTICLE
+        found.append(zone)
+    marked = any(zone == ARTICLE and e.words for zone, e in zip(found, elements, strict=True))
+    return [SURROUNDINGS if marked and zone == UNKNOWN else zone for zone in found]
+
+
+def read_page(html: str | None) -> tuple[list[Block], np.ndarray]:
+    """The blocks of a page and their features.
+
+    These are the zone, the link density of the block and of its denser neighbour, and the
+    words of the block and of both neighbours.
+    """
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.found
-
-
-def features(blocks: list[Block]) -> np.ndarray:
-    """Per block: its zone, then words and link density of itself and of its neighbours."""
-    own = np.array([(b.words, b.linked / b.words) for b in blocks], dtype=float).reshape(-1, 2)
-    around = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
-    zone = np.array([b.zone for b in blocks], dtype=float).reshape(-1, 1)
-    return np.hstack([zone, own, around[:-2], around[2:]])
+    blocks, zone = parser.found, zones(parser.elements)
+    place = np.array([zone[b.element] for b in blocks], dtype=float)
+    density, words = np.array([(b.linked / b.words, b.words) for b in blocks], dtype=float).reshape(-1, 2).T
+    beside, before, after = np.r_[0, density, 0], np.r_[0, words][:-1], np.r_[words, 0][1:]
+    return blocks, np.column_stack([place, density, np.maximum(beside[:-2], beside[2:]), words, before, after])
 
 
 @dataclass
@@ -185,16 +240,16 @@ def grow(rows: np.ndarray, labels: np.ndarray, depth: int) -> Tree:
 @cache
 def classifier() -> Tree:
     """The tree learned from the labelled pages that come with the library."""
-    pages = [read_blocks(page) for page in PAGES]
-    labels = np.array([block.main for page in pages for block in page])
-    return grow(np.vstack([features(page) for page in pages]), labels, depth=5)
+    pages = [read_page(page) for page in PAGES]
+    labels = np.array([block.main for blocks, _ in pages for block in blocks])
+    return grow(np.vstack([features for _, features in pages]), labels, depth=6)
 
 
 def main_text(html: str | None) -> str:
-    blocks = read_blocks(html)
+    blocks, features = read_page(html)
     if not blocks:
         return ""
-    kept = classifier().decide(features(blocks))
+    kept = classifier().decide(features)
     return "\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 
 

@@ -47,4 +47,21 @@ PAGES = [
     <p data-main="1">It is the sort of page that people made when they had just learned how to make one, and it is none the worse for it.</p></body></html>""",
     """<html><body data-main="0"><div>Page 4</div><article data-main="1"><p>Heavy snow fell in the night and closed the pass to all but skiers.</p><p>More soon.</p></article></body></html>""",
     """<html><body data-main="0"><article data-main="1"><h2>Sold</h2></article></body></html>""",
+    """<html><body data-main="0"><form id="page-form"><div class="layout sidebar"><div><a href="/">Front page</a> <a href="/m">Map</a></div>
+    <article data-main="1"><h1>The clock on the town hall</h1><p>It has shown ten past four since the war, and twice a day the whole square agrees with it.</p>
+    <p><a href="/tower">Climb the tower</a></p><p>A watchmaker from the next town has now offered to mend it.</p><p>He asks for nothing.</p>
+    <ul data-main="0"><li><a href="/1">Bridge to be painted</a></li><li><a href="/2">Mayor opens the fair</a></li><li><a href="/3">Lost dog comes home alone</a></li>
+    <li><a href="/4">Rain until the weekend</a></li></ul>
+    <p>The council will talk about it in June, when everybody is back from the fields.</p></article></div></form></body></html>""",
+    """<html><body data-main="0"><article data-main="1"><h1>Kites</h1><p>On the first windy Sunday of the year the children of the village let their kites fly from the dyke.</p>
+    <p><a href="/photos">Photos</a></p><p>The longest tail won, and the shortest one, which belonged to the youngest, was never found again.</p>
+    <p><a href="/rules">Rules of the contest and all its winners since the war</a></p><p>Next year there will be two prizes.</p><div data-main="0"><a href="/5">How to build a kite from paper</a></div><div data-main="0"><a href="/6">Winds of the coast</a></div>
+    <div data-main="0"><a href="/7">More about the village</a></div></article><div>All rights kept</div></body></html>""",
+    """<html><body data-main="0"><div class="widget"><div data-main="1"><p>The old orchard behind the school has been sold to a man who wants to keep it as it is.</p>
+    <p>He will let the children pick what falls down, as they have always done.</p><p>So they will.</p>
+    <p>In return they help him to carry the ladders in the autumn, when the late apples are ripe and the days are short.</p></div></div>
+    <div class="promo">Order ten trees before March and pay for nine of them.</div></body></html>""",
+    """<html><body data-main="0"><article data-main="1"><h1>Salt</h1><p>For three hundred years the people of the island made salt from the sea and sold it to the fishermen.</p>
+    <p>Then came the railway.</p><p>Today two pans are left, and one of them is open to visitors who don't mind getting their feet wet.</p>
+    <ul data-main="0"><li><a href="/8">Boats</a></li><li><a href="/9">The last lamplighter</a></li><li><a href="/10">Old schools</a></li><li><a href="/11">Churches</a></li><li><a href="/12">More</a></li></ul></article></body></html>""",
 ]

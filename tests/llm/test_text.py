@@ -119,6 +119,28 @@ def test_main_text_of_pages(spark):
         assert row.text == row.want, row.html
 
 
+STORY = [
+    "A heron has moved in", "It stands in the mill pond every morning and looks as if it had always stood there, grey and patient.",
+    "Nobody minds.", "The miller says that it eats the fish nobody else wants, and that he has grown used to company at breakfast.",
+]
+STORY_HTML = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{p}</p>" for p in STORY[1:])
+MENU = "<div><a href=/>Front page</a> <a href=/a>Archive</a></div>"
+STORIES = "<ul>" + "".join(f"<li><a href=/{i}>Another story, number {i}</a></li>" for i in range(8)) + "</ul>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<form>{MENU}<article>{STORY_HTML}</article><p>Send us your own story of a heron by the end of May</p></form>",
+    f"<div class=widget>{MENU}<article>{STORY_HTML}</article></div>",
+    f"<div class='layout sidebar'><article>{STORY_HTML}</article><aside>Most read this week</aside></div>",
+    f"<article>{STORY_HTML}{STORIES}</article>",
+    f"<article>{STORY_HTML}<ul><li><a href=/1>Birds</a><li><a href=/2>Ponds</a><li><a href=/3>Mills and millers</a></ul></article>",
+    f"<form id=page><div class=ads><main>{STORY_HTML}{STORIES}</main></div><footer>Printed by the river</footer></form>",
+    f"<article>{STORY_HTML}</article><section class=comments>" + "<article><p>I saw it too, and it was huge.</p></article>" * 40 + "</section>",
+])
+def test_articles_in_misleading_places(page):
+    assert extraction.main_text(f"<html><body>{page}</body></html>") == "\n".join(STORY)
+
+
 def test_long_pages_are_kept_whole():
     page = "<article>" + "<p>word <i>word</i></p>" * 30_000 + "</article>"
     assert extraction.main_text(page) == "\n".join(["word word"] * 30_000)
