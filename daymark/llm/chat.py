@@ -73,7 +73,8 @@ def format_conversations(
     end of each masked stretch in ``formatted``, in code points).
 
     Turns follow their number; null numbers come first, and equal ones are ordered by role
-    and text. Repeated rows are turns of their own. Null roles and texts are empty. ``mark``
+    and text. Repeated rows are turns of their own, and turns with a null ``conv_id`` form a
+    conversation. Null roles and texts are empty. ``mark``
     must be a special token of the tokenizer: it is never merged with the text beside it, so
     masked tokens cover exactly the texts of ``learn_role``. Control strings inside roles and
     texts are escaped; :func:`read_turns` restores them.
@@ -81,7 +82,7 @@ def format_conversations(
     ordered = (
         turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(
             "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))).alias("turns"))
-        .select("conv_id", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
+        .select(F.col("conv_id").cast("string"), F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
     )
 
     def formatted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,11 +104,12 @@ def format_conversations(
             rows.append((conversation, text, np.array(found.ids, dtype=np.int32), mask.astype(np.int8), masked))
         return pd.DataFrame(rows, columns=["conv_id", "formatted", "token_ids", "loss_mask", "loss_spans"])
 
+    # Ids pass pandas as text, which would round large ones beside a null.
     return ordered.mapInPandas(
         formatted,
-        "conv_id bigint, formatted string, token_ids array<int>, loss_mask array<tinyint>,"
+        "conv_id string, formatted string, token_ids array<int>, loss_mask array<tinyint>,"
         " loss_spans array<struct<begin: bigint, end: bigint>>",
-    )
+    ).withColumn("conv_id", F.col("conv_id").cast("bigint"))
 
 
 def read_turns(formatted: Column, mark: str = "<|endoftext|>") -> Column:

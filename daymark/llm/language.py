@@ -123,7 +123,7 @@ def fit(docs: DataFrame, size: int = 4096, centroids: int = 4, max_examples: int
         spoken.select("doc_id", "lang", F.xxhash64("doc_id").alias("mix"))
         .join(F.broadcast(enough), "lang").where(F.pmod("mix", F.lit(1 << 30)) < F.col("share") * (1 << 30))  # two numbers per language
         .withColumn("turn", turn).where(F.col("turn") <= max_examples)
-        .orderBy("turn", "mix", "lang").limit(max_examples).select("doc_id", "mix")
+        .orderBy("turn", "mix", "lang").limit(max_examples).select("doc_id", "mix").distinct()
     )
 
     def counted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,6 +145,7 @@ def fit(docs: DataFrame, size: int = 4096, centroids: int = 4, max_examples: int
         docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("content")).where("lang is not null")
         .join(F.broadcast(chosen), "doc_id")  # max_examples rows of two numbers
         .mapInPandas(counted, "doc_id bigint, lang string, content bigint, mix bigint, row array<float>")
+        .limit(max_examples)  # an id may stand on many rows
         .repartition(1).mapInPandas(learned, "lang string, row array<float>, least array<double>").toPandas()
     )
     if found.empty:

@@ -11,6 +11,7 @@ import pandas as pd
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: How byte-level vocabularies split text before merging: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,13 +49,13 @@ class Packer:
 
     def __init__(self, length: int, linear: float, first_sequence: int):
         self.length, self.linear, self.next = length, linear, first_sequence
-        self.pool: list[tuple[int, int, np.ndarray, int]] = []
+        self.pool: list[tuple[str | None, int, np.ndarray, int]] = []
         self.rows: list[tuple] = []
 
-    def place(self, doc: int, start: int, ids: np.ndarray, total: int, sequence: int, offset: int) -> None:
+    def place(self, doc: str | None, start: int, ids: np.ndarray, total: int, sequence: int, offset: int) -> None:
         self.rows.append((doc, start, len(ids), ids.tobytes(), total, sequence, offset))
 
-    def add(self, doc: int, ids: np.ndarray) -> None:
+    def add(self, doc: str | None, ids: np.ndarray) -> None:
         whole = len(ids) - len(ids) % self.length
         for start in range(0, whole, self.length):
             self.place(doc, start, ids[start:start + self.length], len(ids), self.next, 0)
@@ -67,7 +68,7 @@ class Packer:
         count = sum(len(p[2]) for p in self.pool) // self.length
         if not count:
             return
-        waiting = sorted(self.pool, key=lambda p: (-len(p[2]), p[0], p[1]))
+        waiting = sorted(self.pool, key=lambda p: (-len(p[2]), p[0] or "", p[1]))
         cost, room, self.pool = np.zeros(count), np.full(count, self.length), []
         for doc, start, ids, total in waiting:
             while len(ids):
@@ -114,8 +115,8 @@ def pack(
     """Packs every token of ``docs`` (``doc_id``, ``text``) into sequences of ``length`` tokens.
 
     A document's tokens are the ids of its text by ``tokenizer_file``, a byte-level BPE in
-    the ``tokenizers`` format, then ``end_id``; null and empty texts have only that. Returns
-    one row per piece: ``doc_id``, ``start`` (tokens of its document before it), ``length``,
+    the ``tokenizers`` format, then ``end_id``; null and empty texts have only that. Null and
+    repeated ids are kept as they are. Returns one row per piece: ``doc_id``, ``start`` (tokens of its document before it), ``length``,
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset``
     (where it begins in the sequence). Each token lies in exactly one piece. All sequences
     are full but for a partition's last few, whose lengths are powers of two.
@@ -141,7 +142,8 @@ def pack(
         packer.finish()
         yield packer.taken()
 
-    return docs.select("doc_id", "text").mapInPandas(
+    # Ids pass pandas as text, which would round large ones beside a null.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
         packed,
-        "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint",
-    )
+        "doc_id string, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint",
+    ).withColumn("doc_id", F.col("doc_id").cast("bigint"))

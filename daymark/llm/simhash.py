@@ -144,16 +144,17 @@ def linked_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2, also: tuple[str, ...] = ()) -> DataFrame:
     """Groups documents whose fingerprints are linked, directly or through others.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one row
-    per row of ``docs``: ``doc_id``, ``fingerprint`` (bigint) and ``component_id``, the
-    smallest id in the group. Null and empty texts share fingerprint 0 and link like any
-    other. Equal fingerprints are brought together before any comparison, so a text
-    copied many times costs as much as one.
+    ``docs`` needs ``doc_id`` and ``text``; of other columns only those named in ``also`` are
+    kept. Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` (bigint),
+    ``component_id``, the smallest id in the group (null if it has none), and ``component``, its
+    smallest fingerprint, which tells groups apart where ids repeat. Null and empty texts
+    share fingerprint 0 and link like any other. Equal fingerprints are brought together
+    before any comparison, so a text copied many times costs as much as one.
     """
-    prints = materialise(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
+    prints = materialise(docs.select("doc_id", *also, fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     distinct = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     groups = connected_components(linked_fingerprints(distinct.select("fingerprint"), distance))
     grouped = materialise(
@@ -161,9 +162,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2)
         .select("fingerprint", "component", "first")
     )
     names = grouped.groupBy("component").agg(F.min("first").alias("smallest"))
-    renamed = grouped.join(names, "component").select("fingerprint", "smallest")
+    renamed = grouped.join(names, "component").select("fingerprint", "component", "smallest")
     labels = materialise(
         distinct.join(renamed, "fingerprint", "left")
-        .select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
+        .select("fingerprint", F.coalesce("component", "fingerprint").alias("component"),
+                F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("smallest")).alias("component_id"))
     )
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id", "component", *also)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from daymark.llm import chat, extraction, mixing, order_minhash, packing, token_counts
+from daymark.llm.queries import tokenizer
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 BPE = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
@@ -229,3 +230,13 @@ def test_signatures_of_odd_texts(spark):
     assert found[0] == found[1] == found[2]
     assert len(set(found.values())) == 6
     assert all(re.fullmatch("[0-9a-f]{256}", s) for s in found.values())
+
+
+def test_large_ids_stay_exact_beside_null_ones(spark):
+    large = 1152921504606846977
+    docs = spark.createDataFrame([(large, "one"), (None, "two"), (3, None)], "doc_id bigint, text string").coalesce(1)
+    pieces = packing.pack(docs, tokenizer("byte_bpe_50k.json")).collect()
+    assert {r.doc_id for r in pieces} == {large, None, 3}
+    turns = docs.selectExpr("doc_id as conv_id", "0 as turn", "'user' as role", "text").coalesce(1)
+    rows = chat.format_conversations(turns, tokenizer("byte_bpe_50k.json")).collect()
+    assert {r.conv_id for r in rows} == {large, None, 3}
