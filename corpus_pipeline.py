@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daymark.llm import language, mixing, packing, simhash, toxicity
@@ -13,20 +13,34 @@ from daymark.plans.warehouse import scratch_path
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that are probably toxic."""
+    """Drops documents that are probably toxic.
+
+    Null and empty texts stay, repeated rows are judged alike, and an empty table stays empty.
+    """
     weights = toxicity_weights(docs, table(spark, folder, "labels"))
     return docs.where(toxicity.score(F.col("text"), weights) < TOXIC)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a letter or far from every learned language."""
+    """Drops documents without a letter, null and empty ones too, or far from every learned language.
+
+    Repeated rows are judged alike, and an empty table stays empty.
+    """
     return docs.where(language.identify(F.col("text"), language_model(docs))["near"])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    """Keeps one document of each group of near-duplicates: the smallest id, null ones last.
+
+    Of repeated rows one stays, whether their id is repeated or null. Null and empty texts
+    form a group.
+    """
+    marked = docs.withColumn("content", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(marked, shingle_words=3, distance=2, also=("content",))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "content"))["content"]
+    kept = groups.groupBy("component").agg(first.alias("content")).select("content").distinct()
+    row = F.row_number().over(Window.partitionBy("content").orderBy("doc_id"))
+    return marked.join(kept, "content", "left_semi").withColumn("row", row).where("row = 1").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

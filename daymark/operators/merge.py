@@ -10,14 +10,17 @@ affected data and written back by :mod:`daymark.plans.warehouse`.
   ``src``. It is a full outer join with a presence marker on each side, so a source
   NULL overwrites a target value (``coalesce`` would not), duplicate target rows are
   each updated and one-sided columns survive. A condition without an equality is
-  planned as a nested-loop join, which costs the product of both sides.
+  planned as a nested-loop join, which costs the product of both sides. Where it demands
+  that a target value lies between two source values, pass ``within``: both sides are then
+  dealt into buckets of that range and joined on the bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,6 +28,21 @@ class MergeCardinalityError(ValueError):
     """Two or more source rows matched the same target row."""
 
 
+@dataclass(frozen=True)
+class Within:
+    """The target's ``point`` lies between the source's ``low`` and ``high``, ends included.
+
+    ``width`` is the size of a bucket, in days for dates, in seconds for times. A source row is
+    copied into each bucket that it touches, so a width near the usual distance from
+    ``low`` to ``high`` serves best.
+    """
+
+    point: str
+    low: str
+    high: str
+    width: float
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Type-1 upsert for unique keys.
 
@@ -48,10 +66,30 @@ def _marked(target: DataFrame, source: DataFrame):
     return t, s
 
 
-def check_merge_cardinality(target: DataFrame, source: DataFrame, condition: str) -> None:
+def _bucket(df: DataFrame, column: str, width: float) -> Column:
+    kind, value = dict(df.dtypes)[column], F.col(f"`{column}`")
+    if kind == "date":
+        value = F.unix_date(value)
+    elif kind.startswith("timestamp"):
+        start = f"{'TIMESTAMP_NTZ' if kind == 'timestamp_ntz' else 'TIMESTAMP'}'1970-01-01 00:00:00'"
+        value = F.expr(f"timestampdiff(SECOND, {start}, `{column}`)")
+    return F.floor(value.cast("double") / width)
+
+
+def _pairs(t: DataFrame, s: DataFrame, condition: str, within: Within | None) -> DataFrame:
+    """Rows of both sides that match, under the aliases ``tgt`` and ``src``."""
+    if within is None:
+        return t.join(s, F.expr(condition), "inner")
+    low, high = (_bucket(s, c, within.width) for c in (within.low, within.high))
+    dealt = t.withColumn("__bucket", _bucket(t, within.point, within.width)).alias("tgt")
+    # A target row stands in one bucket, so no pair is found twice.
+    spread = s.withColumn("__bucket", F.explode(F.when(low <= high, F.sequence(low, high)))).alias("src")
+    inside = f"tgt.`{within.point}` BETWEEN src.`{within.low}` AND src.`{within.high}`"
+    return dealt.join(spread, F.expr(f"tgt.__bucket = src.__bucket AND {inside} AND ({condition})"), "inner")
+
+
+def _require_one_match(pairs: DataFrame, condition: str) -> None:
     """Raise when two source rows match one target row; runs before anything is written."""
-    t, s = _marked(target, source)
-    pairs = t.join(s, F.expr(condition), "inner")
     clash = (
         pairs.groupBy(F.col("tgt.__tgt_row"))
         .agg(F.count_distinct(F.col("src.__src_row")).alias("n"))
@@ -71,17 +109,32 @@ def merge_on_condition(
     condition: str,
     *,
     check_cardinality: bool = True,
+    within: Within | None = None,
 ) -> DataFrame:
     """Update-all / insert-all merge under an arbitrary condition.
 
     Result columns are the target's followed by source-only columns. A matched row
     takes each source value where the source has the column and keeps its own value
     for target-only columns; an inserted row holds NULL in target-only columns.
+    ``within`` adds a range to the condition and joins by its buckets.
     """
-    if check_cardinality:
-        check_merge_cardinality(target, source, condition)
     t, s = _marked(target, source)
-    joined = t.join(s, F.expr(condition), "full")
+    if within is not None:
+        from daymark.plans.warehouse import checkpoint_root
+
+        checkpoint_root(target.sparkSession)
+        t, s = t.checkpoint().alias("tgt"), s.checkpoint().alias("src")  # row numbers must not change between joins
+    pairs = _pairs(t, s, condition, within)
+    if check_cardinality:
+        _require_one_match(pairs, condition)
+    if within is None:
+        joined = t.join(s, F.expr(condition), "full")
+    else:
+        numbers = pairs.select(F.col("tgt.__tgt_row").alias("__t"), F.col("src.__src_row").alias("__s"))
+        joined = (
+            t.join(numbers, F.col("tgt.__tgt_row") == F.col("__t"), "left")
+            .join(s, F.col("__s") == F.col("src.__src_row"), "full")
+        )
     src_present = F.col("src.__src_row").isNotNull()
     out = []
     for c in target.columns:

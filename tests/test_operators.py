@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.tags import is_untagged, referer_host
 from daymark.operators.dedupe import latest_sessions, product_survivors
+from daymark.operators.merge import Within, merge_on_condition
 from daymark.operators.quantiles import exact_percentiles
 
 
@@ -131,3 +132,25 @@ def test_require_headers_names_the_bad_files(spark):
     with pytest.raises(HeaderMismatch, match="2024-11-06"):
         require_headers(raw, PRODUCTS)
     require_headers(raw.where(F.col("file_path").contains("11-05")), PRODUCTS)
+
+
+@pytest.mark.parametrize("kind", ["int", "date", "timestamp_ntz"])
+def test_range_merge_equals_the_nested_loop_and_avoids_it(spark, kind):
+    rng = random.Random(8)
+    day = f"cast(date_add(date'2024-01-01', {{}}) as {kind})" if kind != "int" else "{}"
+    points = [(i, rng.choice([None, *range(-60, 60)]), rng.choice("ab")) for i in range(80)]
+    ranges, low = [], -50
+    while low < 50:
+        high = low + rng.randrange(9)
+        ranges.append((low, high, rng.choice(["a", "b"])))
+        low = high + rng.randrange(1, 6)
+    ranges += [(None, 3, "a"), (7, None, "b"), (5, 1, "a")]
+    target = spark.createDataFrame(points, "id int, at int, name string").selectExpr("id", day.format("at") + " at", "name")
+    source = spark.createDataFrame(ranges, "low int, high int, name string").selectExpr(day.format("low") + " low", day.format("high") + " high", "name", "'new' extra")
+    whole = merge_on_condition(target, source, "tgt.name = src.name AND tgt.at BETWEEN src.low AND src.high")
+    width = 10 if kind != "timestamp_ntz" else 10 * 86400
+    dealt = merge_on_condition(target, source, "tgt.name = src.name", within=Within("at", "low", "high", width))
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, whole.collect()))
+    free = merge_on_condition(target, source, "true", within=Within("at", "low", "high", width))
+    plan = free._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
