@@ -19,7 +19,7 @@ from daymark.feeds import ORDERS, PRODUCTS, SESSIONS, Feed
 from daymark.functions.columns import as_date, date_lit, ingestion_time, on_day, year_month
 from daymark.operators.dedupe import dedupe_by_key, latest_orders, latest_sessions, product_in_file_order
 from daymark.operators.merge import merge_on_condition
-from daymark.plans import anomalies, attribution, catalogue, kpis
+from daymark.plans import anomalies, attribution, catalogue, kpis, reach
 from daymark.plans import loaders as L
 from daymark.plans import metrics as M
 from daymark.plans import reports as R
@@ -277,6 +277,14 @@ def traffic_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return anomalies.traffic_anomalies(Tables(spark, root).sessions)
 
 
+def visitor_reach(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Visitors that channels reached and share in a period, from stored sketches of each day."""
+    wh = W.new_warehouse(spark)
+    W.create_database(spark, wh)
+    reach.store_sketches(spark, wh.table("visitor_sketches"), reach.visitor_sketches(Tables(spark, root).sessions))
+    return reach.visitor_reach(spark.table(wh.table("visitor_sketches")), start, end)
+
+
 def refresh_published_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Publish the headline figures, then bring them up to date with the last landing date.
 

@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark.feeds import SESSIONS
-from daymark.plans import anomalies, attribution, catalogue, kpis
+from daymark.plans import anomalies, attribution, catalogue, jobs, kpis, reach
 from daymark.plans import metrics as M
 from daymark.plans import warehouse as W
+from tests.conftest import data_dir
 
 DAY = dt.date(2024, 3, 1)
 START = dt.datetime(2024, 3, 1, 9)
@@ -197,3 +198,21 @@ def test_publishing_leaves_other_days_alone(spark):
     assert len(kept) == 2 and kept.items() <= files().items()
     summary = M.daily_kpi_summary(sessions, orders).select("day", *kpis.FIGURES).collect()
     assert sorted(spark.table(name).select("day", *kpis.FIGURES).collect()) == sorted(summary)
+
+
+def test_reach_and_overlap_come_from_the_sketches(spark):
+    root = data_dir("sf0.01")
+    sessions = [r for r in M.metric_sessions(jobs.Tables(spark, root).sessions).select("day", "user_id", "utm_source", "utm_campaign").collect()
+                if r.user_id is not None]
+    for start, end in ((None, None), (dt.date(2024, 5, 1), dt.date(2024, 5, 9))):
+        sets = defaultdict(set)
+        for day, user, *channel in sessions:
+            if (start or day) <= day <= (end or day):
+                sets[tuple(channel)].add(user)
+        rows = jobs.visitor_reach(spark, root, start, end).collect()
+        assert len(rows) == len(sets) * (len(sets) + 1) // 2
+        for r in rows:
+            one, other = sets[r.utm_source, r.utm_campaign], sets[r.other_source, r.other_campaign]
+            assert abs(r.visitors - len(one & other)) <= 0.08 * len(one | other)
+            if len(one | other) < 2 ** reach.DETAIL // 2:
+                assert r.visitors == len(one & other)
