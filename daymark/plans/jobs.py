@@ -19,7 +19,7 @@ from daymark.feeds import ORDERS, PRODUCTS, SESSIONS, Feed
 from daymark.functions.columns import as_date, date_lit, ingestion_time, on_day, year_month
 from daymark.operators.dedupe import dedupe_by_key, latest_orders, latest_sessions, product_in_file_order
 from daymark.operators.merge import merge_on_condition
-from daymark.plans import anomalies, attribution, catalogue, kpis, reach
+from daymark.plans import anomalies, attribution, catalogue, kpis, reach, recommend
 from daymark.plans import loaders as L
 from daymark.plans import metrics as M
 from daymark.plans import reports as R
@@ -266,6 +266,11 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.product_price_history(t.price_feed, t.product_feed)
 
 
+def recommend_products(spark: SparkSession, root: str, before: str = "2024-09-01") -> DataFrame:
+    """Ten products for each buyer, learned from all orders before a day."""
+    return recommend.recommend_products(Tables(spark, root).orders, before)
+
+
 def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
     """How each price change moved a product's share of all orders."""
     t = Tables(spark, root)

@@ -216,3 +216,27 @@ def test_reach_and_overlap_come_from_the_sketches(spark):
             assert abs(r.visitors - len(one & other)) <= 0.08 * len(one | other)
             if len(one | other) < 2 ** reach.DETAIL // 2:
                 assert r.visitors == len(one & other)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_recommendations_are_new_to_the_buyer_and_worth_giving(spark, folder):
+    root, cut = data_dir(folder), dt.datetime(2024, 9, 1)
+    before, after = defaultdict(set), defaultdict(set)
+    for r in jobs.dedupe_orders_latest(spark, root).select("user_id", "product_Id", "created_at").collect():
+        if r.user_id is not None:
+            (before if r.created_at < cut else after)[r.user_id].add(r.product_Id)
+    given = defaultdict(list)
+    for r in jobs.recommend_products(spark, root).orderBy("user_id", "rank").collect():
+        given[r.user_id].append((r.rank, r.product_Id))
+    sold = Counter(p for products in before.values() for p in products)
+    best = sorted(sold, key=lambda p: (-sold[p], p))
+    assert set(given) == set(before)
+    hits = plain = 0
+    for user, rows in given.items():
+        products = [p for _, p in rows]
+        assert [rank for rank, _ in rows] == list(range(1, 1 + min(10, len(sold) - len(before[user]))))
+        assert len(set(products)) == len(products) and not before[user] & set(products) and set(products) <= set(sold)
+        hits += len(after[user] & set(products))
+        plain += len(after[user] & set([p for p in best if p not in before[user]][:10]))
+    print(folder, hits, plain)
+    assert plain < 50 or hits >= 0.9 * plain
