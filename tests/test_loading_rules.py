@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daymark.feeds import ORDERS, PRODUCTS, SESSIONS
 from daymark.operators.merge import merge_upsert
-from daymark.plans import jobs, loaders, models, warehouse
+from daymark.plans import erasure, jobs, loaders, models, warehouse
 from daymark.plans.publish import derby_memory_url
 from daymark.sources import files, raw_lines
 from daymark.sources.landing import FolderLanding
@@ -185,3 +185,30 @@ def test_two_nights_on_the_same_tables(spark, tmp_path):
         assert (row.sessions, row.converted_sessions, row.orders, float(row.revenue)) == (2, 1, 1, 7.5)
     assert spark.table(wh.table(SESSIONS.table)).count() == 4
     assert spark.table(wh.table(PRODUCTS.table)).count() == 2
+
+
+def test_erased_visitors_do_not_come_back(spark):
+    # Made up: visitor 1 was last seen in June; a row without a visitor shares a session with them, another doesn't.
+    days = [dt.date(2024, 6, 1), dt.date(2024, 7, 1)]
+    visits = [(1, 1, days[0]), (1, 1, days[0]), (1, None, days[1]), (2, 2, days[0]), (3, 2, days[1]), (4, None, days[0])]
+    sessions = spark.createDataFrame(
+        [(float(i), dt.datetime.combine(day, dt.time(9)), user, day) for i, user, day in visits],
+        "website_session_id double, created_at timestamp_ntz, user_id int, file_date date")
+    orders = sessions.select(F.lit(7).cast("bigint").alias("order_id"), "*").where("user_id = 1")
+    wh = warehouse.prepare_warehouse(spark, warehouse.new_warehouse(spark))
+    landing = {}
+    for feed, rows in ((SESSIONS, sessions), (ORDERS, orders)):
+        for field in feed.schema.fields:
+            if field.name not in rows.columns:
+                rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+        landing[feed.label] = wh.table(f"landed_{feed.label}")
+        warehouse.write_or_create(spark, rows.select(*feed.columns, "file_date"), landing[feed.label], partition_by="file_date")
+        loaders.replace_fact_days(spark, wh.table(feed.table), loaders.fact_rows(feed, spark.table(landing[feed.label])), days)
+    for erased in (True, False):
+        rows = erasure.erase_inactive_visitors(spark, wh, landing, "2024-07-01").collect()
+        assert [sum(r.rows_erased for r in rows if (r.store, r.feed) == ("landing", feed)) for feed in ("website_sessions", "orders")] == (
+            [3, 2] if erased else [0, 0])
+        for name in (landing["sessions"], wh.table("sessions_staging")):
+            left = sorted((r.website_session_id, r.user_id or 0) for r in spark.table(name).collect())
+            assert left == [(2, 2), (3, 2), (4, 0)]
+        assert spark.table(landing["orders"]).isEmpty() and spark.table(wh.table("orders_staging")).isEmpty()
