@@ -19,7 +19,7 @@ from daymark.feeds import ORDERS, PRODUCTS, SESSIONS, Feed
 from daymark.functions.columns import as_date, date_lit, ingestion_time, on_day, year_month
 from daymark.operators.dedupe import dedupe_by_key, latest_orders, latest_sessions, product_in_file_order
 from daymark.operators.merge import merge_on_condition
-from daymark.plans import anomalies, attribution, catalogue, kpis, reach, recommend
+from daymark.plans import anomalies, attribution, catalogue, kpis, reach, recommend, withdrawal
 from daymark.plans import loaders as L
 from daymark.plans import metrics as M
 from daymark.plans import reports as R
@@ -574,6 +574,22 @@ def catch_up_nights(spark: SparkSession, root: str, url: str | None = None) -> D
     return catch_up(spark, wh, landings, url or derby_memory_url(wh.database))
 
 
+def withdraw_deliveries(
+    spark: SparkSession, root: str, start="2024-08-05", end="2024-08-11", wh: W.Warehouse | None = None,
+) -> DataFrame:
+    """Load everything, then undo the files of a week in every table; return the rows withdrawn.
+
+    With ``wh`` its tables are used as they are.
+    """
+    t = Tables(spark, root)
+    if wh is None:
+        wh = _seeded(spark, t)
+        L.backfill_products(spark, wh, t.landing(PRODUCTS))
+        for feed in (SESSIONS, ORDERS):
+            L.backfill_fact(spark, wh, feed, t.landing(feed))
+    return withdrawal.withdraw_deliveries(spark, wh, t.product_dim, t.landing(PRODUCTS), start, end)
+
+
 def publish_metrics(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
     """Publish the daily campaign sales twice (the rerun replaces) and read them back."""
     t = Tables(spark, root)

@@ -112,3 +112,30 @@ def test_a_night_goes_on_without_refused_and_missing_files(spark):
     logged = {r.remarks.split(":")[0] for r in spark.table(wh.table("logs")).collect()}
     assert logged == {"header does not match declared columns", "landing file not found"}
     assert read_published(spark, url, nights.PUBLISHED).select("sessions").first() == (1,)
+
+
+def test_withdrawn_files_leave_no_trace(spark):
+    t = jobs.Tables(spark, data_dir("sf0.001"))
+    start, end = dt.date(2024, 8, 5), dt.date(2024, 8, 30)
+
+    def loaded(spans):
+        wh = W.prepare_warehouse(spark, W.new_warehouse(spark, "test"))
+        L.seed_dimension(spark, wh, t.product_dim)
+        for first, last in spans:
+            L.backfill_products(spark, wh, t.landing(PRODUCTS), first, last)
+            for feed in (SESSIONS, ORDERS):
+                L.backfill_fact(spark, wh, feed, t.landing(feed), first, last)
+        return wh
+
+    def rows(wh):
+        return {f.table: sorted(map(str, spark.table(wh.table(f.table)).drop("ingestion_date").collect())) for f in (SESSIONS, ORDERS, PRODUCTS)}
+
+    first, last = t.landing(SESSIONS).bounds()
+    want = rows(loaded([(first, start - dt.timedelta(days=1)), (end + dt.timedelta(days=1), last)]))
+    wh = loaded([(first, last)])
+    assert rows(wh) != want
+    counts = jobs.withdraw_deliveries(spark, t.root, start, end, wh).collect()
+    assert rows(wh) == want
+    assert {r.table for r in counts} == set(want) and all(start <= r.file_date <= end for r in counts)
+    jobs.withdraw_deliveries(spark, t.root, start, end, wh)
+    assert rows(wh) == want
