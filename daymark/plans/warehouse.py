@@ -101,13 +101,14 @@ def create_table(
     spark: SparkSession,
     name: str,
     schema: StructType,
-    partition_by: str | None = None,
+    partition_by: str | Sequence[str] | None = None,
 ) -> None:
     """Create a Parquet table if absent; partitioned tables overwrite dynamically."""
     parts = ""
     options = ""
     if partition_by:
-        parts = f" PARTITIONED BY (`{partition_by}`)"
+        columns = [partition_by] if isinstance(partition_by, str) else partition_by
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in columns)})"
         options = " OPTIONS ('partitionOverwriteMode' 'dynamic')"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns(schema)}) USING parquet{options}{parts}"
@@ -303,9 +304,8 @@ def overwrite_partitions(
     Refuses tables without the dynamic-overwrite table option, which would otherwise
     lose every partition absent from ``df``.
     """
-    parts = partition_columns(spark, name)
-    if len(parts) != 1:
-        raise ValueError(f"{name} must have exactly one partition column")
+    if not partition_columns(spark, name):
+        raise ValueError(f"{name} must be partitioned")
     if not _has_dynamic_overwrite(spark, name):
         raise ValueError(f"{name} lacks the table option partitionOverwriteMode=dynamic")
     aligned = align_to_table(spark, df, name)

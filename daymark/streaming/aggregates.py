@@ -1,55 +1,52 @@
-"""Stateful streams over the landing feeds.
+"""Results kept current while landing files arrive.
 
-Every stream writes through ``foreachBatch`` into a table partitioned by micro-batch
-id, overwriting that batch's partition. A batch replayed after a failure is computed
-from the same checkpointed state and replaces its own earlier output, so restarts
-never lose or repeat rows. State lives in Spark's state store, keyed and distributed
-like a shuffle, so each micro-batch touches only the keys it carries.
+Every micro-batch writes whole partitions that it alone decides: counts are totals from
+the checkpointed state, all other rows lie in a partition of the batch that found them. A
+batch replayed after a failure writes the same partitions again, so restarts never lose or
+repeat rows, and late rows count however late they arrive.
 
-No watermark is set by default: late rows are counted however late they arrive,
-and state grows with the number of distinct keys. Passing ``watermark`` bounds the
-state at the cost of ignoring rows later than it.
+What must be remembered of every session id lies in Spark's state store. For more ids than
+executors can hold in memory, use its RocksDB provider (see the README). Joining orders to
+sessions keeps no such state: both lie in tables by day, and a batch reads the days around
+its own rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from daymark.feeds import ORDERS, SESSIONS
+from daymark.feeds import ORDERS, SESSIONS, Feed
 from daymark.plans import warehouse as W
 from daymark.streaming.files import landing_stream, run_all_available, run_available
 
 GROUP = ["day", "utm_source", "utm_campaign"]
 
 
-def _batch_sink(spark: SparkSession, name: str, transform=None):
-    """A foreachBatch function writing each batch, tagged with its id, into ``name``."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        out = out.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if not W.table_exists(spark, name):
-            W.create_table(spark, name, out.schema, "batch_id")
-        W.overwrite_partitions(spark, out, name)
-
-    return sink
+def _store_batch(spark: SparkSession, name: str, rows: DataFrame, batch_id: int, *by: str) -> None:
+    """Write a batch's rows to partitions of its own, within those of the columns ``by``."""
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    W.create_table(spark, name, rows.schema, [*by, "batch_id"])
+    W.overwrite_partitions(spark, rows, name)
 
 
 def event_time(col: str) -> F.Column:
     """A zone-aware copy of a wall-clock time, for watermarks (which need TIMESTAMP).
 
-    Only state eviction uses it; matching and grouping keep the wall-clock value.
+    Only state eviction uses it; grouping keeps the wall-clock value.
     """
     return F.col(col).cast("timestamp")
 
 
-def _counted_sessions(stream: DataFrame) -> DataFrame:
-    return stream.where(
-        F.col("website_session_id").isNotNull() & F.col("created_at").isNotNull()
-    ).withColumn("day", F.to_date("created_at"))
+def _with_id_and_time(spark: SparkSession, feed: Feed, root: str, file_format: str) -> DataFrame:
+    rows = landing_stream(spark, feed, root, file_format)
+    for column in (*feed.key, "website_session_id", feed.time_column):
+        rows = rows.where(F.col(column).isNotNull())
+    return rows
 
 
 def stream_campaign_traffic(
@@ -62,67 +59,58 @@ def stream_campaign_traffic(
 ) -> None:
     """Keep rows and distinct sessions per day, source and campaign current as files arrive.
 
-    Two queries run together over the same files: one counts rows per group and batch;
-    the other drops repeated (group, session) pairs in the state store and counts the
-    first arrivals. After every micro-batch of either, the result table
-    ``campaign_traffic_current`` is rebuilt from the per-batch counts; it holds one row
-    per group, so the rebuild costs groups, not rows.
+    Two queries run together over the same files: one counts rows, the other the first row
+    of each session in a group. Each passes on the new totals of the groups that a batch
+    changed, and only the days of those groups are rewritten in ``campaign_traffic_current``.
+
+    Without ``watermark`` the sessions seen are remembered for ever. With it they are
+    forgotten after that time, and one delivered again later counts twice.
     """
-    rows = _counted_sessions(landing_stream(spark, SESSIONS, landing_root, file_format))
+    rows = _with_id_and_time(spark, SESSIONS, landing_root, file_format).withColumn("day", F.to_date("created_at"))
+    keys = [*GROUP, "website_session_id"]
     if watermark:
         rows = rows.withColumn("event_time", event_time("created_at")).withWatermark("event_time", watermark)
-    lock = threading.Lock()
-
-    def per_group(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return batch.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"))
-
-    def counted(table: str):
-        write = _batch_sink(spark, wh.table(table), per_group)
-
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            with lock:
-                write(batch, batch_id)
-                _refresh_traffic(spark, wh)
-
-        return sink
-
-    keys = [*GROUP, "website_session_id"]
-    firsts = rows.dropDuplicates(keys) if not watermark else rows.dropDuplicatesWithinWatermark(keys)
-    run_all_available(
-        [
-            (rows.writeStream.foreachBatch(counted("traffic_rows")), f"{checkpoint}/rows"),
-            (firsts.writeStream.foreachBatch(counted("traffic_sessions")), f"{checkpoint}/sessions"),
-        ]
-    )
-
-
-def _traffic_totals(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
-    def totals(table: str, column: str) -> DataFrame:
-        if not W.table_exists(spark, wh.table(table)):
-            schema = "day date, utm_source string, utm_campaign string, " + column + " bigint"
-            return spark.createDataFrame([], schema)
-        return spark.table(wh.table(table)).groupBy(*GROUP).agg(F.sum("n").cast("long").alias(column))
-
-    rows, sessions = totals("traffic_rows", "rows"), totals("traffic_sessions", "sessions")
-    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in GROUP]
-    return rows.alias("r").join(sessions.alias("s"), cond, "full").select(
-        *[F.coalesce(F.col(f"r.{c}"), F.col(f"s.{c}")).alias(c) for c in GROUP],
-        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
-    )
-
-
-def _refresh_traffic(spark: SparkSession, wh: W.Warehouse) -> None:
+        firsts = rows.dropDuplicatesWithinWatermark(keys)
+    else:
+        firsts = rows.dropDuplicates(keys)
     name = wh.table("campaign_traffic_current")
-    current = _traffic_totals(spark, wh)
-    if not W.table_exists(spark, name):
-        W.create_table(spark, name, current.schema)
-    W.overwrite_table(spark, current, name)
+    W.create_table(spark, name, StructType.fromDDL(
+        "utm_source string, utm_campaign string, rows bigint, sessions bigint, day date"), "day")
+    one_at_a_time = threading.Lock()
+
+    def merge(totals: DataFrame, _batch_id: int) -> None:
+        totals = totals.persist()
+        try:
+            days = W.partition_values(totals, "day")
+            if days:
+                with one_at_a_time:
+                    _raise_totals(spark, name, totals, days)
+        finally:
+            totals.unpersist()
+
+    def totals(counted: DataFrame, column: str):
+        grouped = counted.groupBy(*GROUP).agg(F.count(F.lit(1)).alias(column))
+        return grouped.writeStream.outputMode("update").foreachBatch(merge)
+
+    run_all_available([
+        (totals(rows, "rows"), f"{checkpoint}/rows"),
+        (totals(firsts, "sessions"), f"{checkpoint}/sessions"),
+    ])
+    W.refresh(spark, name)
+
+
+def _raise_totals(spark: SparkSession, name: str, totals: DataFrame, days: set[dt.date]) -> None:
+    """Totals only grow, so the greatest one of a group is the latest."""
+    W.refresh(spark, name)
+    stored = spark.table(name).where(F.col("day").isin(*days))
+    merged = stored.unionByName(totals, allowMissingColumns=True).groupBy(*GROUP).agg(
+        *(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("rows", "sessions")))
+    W.overwrite_partitions(spark, merged, name)
 
 
 def campaign_traffic_result(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
     """The current counts per day, source and campaign."""
-    return spark.table(wh.table("campaign_traffic_current"))
+    return spark.table(wh.table("campaign_traffic_current")).select(*GROUP, "rows", "sessions")
 
 
 def _micros_desc(col: str) -> F.Column:
@@ -145,37 +133,27 @@ def stream_session_dedupe(
     """Emit each session id once, as first delivered.
 
     Of an id's rows in a micro-batch, the best one of its earliest file counts (latest
-    time, then smallest values, NULL lowest), unless an earlier micro-batch emitted the
-    id. What was emitted is read from the output table, so files may arrive late and the
-    stream keeps no state of its own.
+    time, then smallest values, NULL lowest), unless an earlier micro-batch had the id.
+    The state holds each id's first row and the times of the first and last batch that had
+    it; an id is new while the two are the same. A batch keeps its time when it is replayed.
     """
     rows = landing_stream(spark, SESSIONS, landing_root, file_format).where(F.col("website_session_id").isNotNull())
-    best = F.min(
-        F.struct(
-            F.col("file_date").alias("file_date"),
-            _micros_desc("created_at").alias("rank_time"),
-            *[F.col(c).alias(c) for c in SESSION_VALUE_COLUMNS],
-            F.col("created_at").alias("created_at"),
-        )
+    first = F.struct(
+        "arrived", "file_date", _micros_desc("created_at").alias("rank_time"), *SESSION_VALUE_COLUMNS, "created_at")
+    fresh = (
+        rows.withColumn("arrived", F.current_timestamp())
+        .groupBy("website_session_id").agg(F.min(first).alias("first"), F.max("arrived").alias("last_arrived"))
+        .where(F.col("first.arrived") == F.col("last_arrived"))
+        .select("website_session_id", *(f"first.{c}" for c in (
+            "created_at", "user_id", "is_repeat_session", *SESSION_VALUE_COLUMNS[:5], "file_date")))
     )
-    emitted = wh.table("sessions_first_seen")
+    name = wh.table("sessions_first_seen")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.groupBy("website_session_id").agg(best.alias("b"))
-        if W.table_exists(spark, emitted):
-            earlier = spark.table(emitted).where(F.col("batch_id") < batch_id).select("website_session_id")
-            fresh = fresh.join(earlier, "website_session_id", "left_anti")
-        out = fresh.select(
-            "website_session_id",
-            F.col("b.created_at").alias("created_at"),
-            F.col("b.user_id").alias("user_id"),
-            F.col("b.is_repeat_session").alias("is_repeat_session"),
-            *[F.col(f"b.{c}").alias(c) for c in SESSION_VALUE_COLUMNS[:5]],
-            F.col("b.file_date").alias("file_date"),
-        )
-        _batch_sink(spark, emitted)(out, batch_id)
-
-    run_available(rows.writeStream.foreachBatch(emit), checkpoint)
+        _store_batch(spark, name, batch, batch_id)
+
+    run_available(fresh.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    W.refresh(spark, name)
 
 
 def first_seen_sessions(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
@@ -189,53 +167,68 @@ def stream_order_session_join(
     landing_root: str,
     checkpoint: str,
     file_format: str = "parquet",
-    within: str = "2 hours",
-    watermark: str | None = None,
+    within: dt.timedelta = dt.timedelta(hours=2),
 ) -> None:
-    """Join the order stream to the session stream on session id, within ``within`` of the start."""
-    sessions = landing_stream(spark, SESSIONS, landing_root, file_format).where(
-        F.col("website_session_id").isNotNull() & F.col("created_at").isNotNull()
-    ).select(
-        F.col("website_session_id").alias("s_id"),
-        F.col("created_at").alias("session_created_at"),
-        "utm_source",
-        "utm_campaign",
-    )
-    orders = landing_stream(spark, ORDERS, landing_root, file_format).where(
-        F.col("order_id").isNotNull() & F.col("website_session_id").isNotNull() & F.col("created_at").isNotNull()
-    ).select(
-        "order_id",
-        "website_session_id",
-        F.col("created_at").alias("order_created_at"),
-        "amount",
-    )
-    cond = (
-        (F.col("website_session_id") == F.col("s_id"))
-        & (F.col("order_created_at") >= F.col("session_created_at"))
-        & (F.col("order_created_at") <= F.col("session_created_at") + F.expr(f"INTERVAL {within}"))
-    )
-    if watermark:
-        sessions = sessions.withColumn("s_event", event_time("session_created_at")).withWatermark("s_event", watermark)
-        orders = orders.withColumn("o_event", event_time("order_created_at")).withWatermark("o_event", watermark)
-        # A slightly wider range on the zone-aware copies lets the state store evict old
-        # rows; the wall-clock condition above still decides every match.
-        cond = cond & (
-            (F.col("o_event") >= F.col("s_event") - F.expr("INTERVAL 1 DAY"))
-            & (F.col("o_event") <= F.col("s_event") + F.expr(f"INTERVAL {within}") + F.expr("INTERVAL 1 DAY"))
-        )
-    joined = orders.join(sessions, cond, "inner").select(
-        "order_id", "website_session_id", "order_created_at", "session_created_at", "utm_source", "utm_campaign", "amount"
-    )
-
-    def distinct_rows(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return batch.distinct()
+    """Match each order to its session's start, if that lies at most ``within`` before it.
 
-    run_available(
-        joined.writeStream.foreachBatch(_batch_sink(spark, wh.table("order_session_matches"), distinct_rows)),
-        checkpoint,
+    New rows of both feeds are added to the tables ``joined_sessions`` and ``joined_orders``,
+    and matched with all rows there of the days around them. So a late order finds its
+    session, a late session its orders, and no state grows in the executors. Rows delivered
+    again are left out, so each match is found once.
+    """
+    sides = {
+        "session": (SESSIONS, ["website_session_id", "created_at", "utm_source", "utm_campaign"]),
+        "order": (ORDERS, ["order_id", "website_session_id", "created_at", "amount"]),
+    }
+    streams = [
+        _with_id_and_time(spark, feed, landing_root, file_format).select(
+            F.to_date("created_at").alias("day"), F.struct(*columns).alias(side))
+        for side, (feed, columns) in sides.items()
+    ]
+    reach = range(-within.days - 1, within.days + 2)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            days = W.partition_values(batch, "day")
+            near = {day + dt.timedelta(days=n) for day in days for n in reach}
+            sessions, orders = (
+                _add_new(spark, wh.table(f"joined_{side}s"), batch.where(F.col(side).isNotNull()).select("day", f"{side}.*"),
+                         batch_id, days).where(F.col("day").isin(*near))
+                for side in sides
+            )
+            new = F.col("batch_id") == batch_id
+            found = _matches(orders.where(new), sessions, within).union(
+                _matches(orders.where(~new), sessions.where(new), within))
+            _store_batch(spark, wh.table("order_session_matches"), found, batch_id)
+        finally:
+            batch.unpersist()
+
+    both = streams[0].unionByName(streams[1], allowMissingColumns=True)
+    run_available(both.writeStream.foreachBatch(match), checkpoint)
+    W.refresh(spark, wh.table("order_session_matches"))
+
+
+def _add_new(spark: SparkSession, name: str, rows: DataFrame, batch_id: int, days: set[dt.date]) -> DataFrame:
+    """Add the rows that no earlier batch had to a table by day; returns it up to this batch."""
+    if W.table_exists(spark, name):
+        earlier = spark.table(name).where(F.col("day").isin(*days) & (F.col("batch_id") < batch_id))
+        rows = rows.subtract(earlier.select(*rows.columns))
+    else:
+        rows = rows.distinct()
+    _store_batch(spark, name, rows, batch_id, "day")
+    return spark.table(name).where(F.col("batch_id") <= batch_id)
+
+
+def _matches(orders: DataFrame, sessions: DataFrame, within: dt.timedelta) -> DataFrame:
+    start, placed = F.col("s.created_at"), F.col("o.created_at")
+    same = F.col("o.website_session_id") == F.col("s.website_session_id")
+    return orders.alias("o").join(sessions.alias("s"), same & placed.between(start, start + F.lit(within))).select(
+        "order_id", "o.website_session_id", placed.alias("order_created_at"), start.alias("session_created_at"),
+        "utm_source", "utm_campaign", "amount",
     )
 
 
 def order_session_matches(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
     """The distinct order-to-session matches found by the stream so far."""
-    return spark.table(wh.table("order_session_matches")).drop("batch_id").distinct()
+    return spark.table(wh.table("order_session_matches")).drop("batch_id")

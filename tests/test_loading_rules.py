@@ -162,6 +162,48 @@ def test_sessions_in_late_files_are_emitted_once(spark, tmp_path):
     assert sorted((int(r.website_session_id), r.utm_source) for r in got) == [(1, "first"), (2, "search"), (3, "search")]
 
 
+def test_late_orders_and_late_sessions_match_once(spark, tmp_path):
+    wh = warehouse.prepare_warehouse(spark, warehouse.new_warehouse(spark))
+    root, progress = str(tmp_path / "landing"), str(tmp_path / "progress")
+
+    def order(number, of, time):
+        return f"{number},{time},{of},1,1,5.00"
+
+    deliveries = [
+        ([session(1), session(2)], [order(1, 1, f"{DAY} 12:00:00"), order(3, 3, f"{DAY} 10:30:00")]),
+        ([session(3), session(1)], [order(2, 2, f"{DAY} 12:00:01"), order(1, 1, f"{DAY} 12:00:00")]),
+        (["4,2024-07-01 23:30:00,4,0,search,brand,x,mobile,"], [order(4, 4, "2024-07-02 01:00:00"), order(5, "", f"{DAY} 10:00:00")]),
+    ]
+    found = []
+    for night, (sessions, orders) in enumerate(deliveries):
+        put(root, SESSIONS, DAY + dt.timedelta(days=night), "f.csv", [None, *sessions])
+        put(root, ORDERS, DAY + dt.timedelta(days=night), "f.csv", [None, *orders])
+        aggregates.stream_order_session_join(spark, wh, root, progress, file_format="csv")
+        found.append(sorted(r.order_id for r in aggregates.order_session_matches(spark, wh).collect()))
+    assert found == [[1], [1, 3], [1, 3, 4]]
+
+
+def test_campaign_counts_rewrite_only_the_days_of_new_rows(spark, tmp_path):
+    wh = warehouse.prepare_warehouse(spark, warehouse.new_warehouse(spark))
+    root, progress = str(tmp_path / "landing"), str(tmp_path / "progress")
+    second = DAY + dt.timedelta(days=1)
+
+    def files():
+        rows = aggregates.campaign_traffic_result(spark, wh).select("day", F.input_file_name().alias("file")).distinct()
+        return {r.day: r.file for r in rows.collect()}
+
+    put(root, SESSIONS, DAY, "f.csv", [None, session(1), session(1), session(2, tag="")])
+    put(root, SESSIONS, second, "f.csv", [None, session(3, second)])
+    aggregates.stream_campaign_traffic(spark, wh, root, progress, file_format="csv")
+    before = files()
+    put(root, SESSIONS, second, "late.csv", [None, session(3, second), session(4, second)])
+    aggregates.stream_campaign_traffic(spark, wh, root, progress, file_format="csv")
+    after = files()
+    assert after[DAY] == before[DAY] and after[second] != before[second]
+    got = {(r.day, r.utm_source): (r.rows, r.sessions) for r in aggregates.campaign_traffic_result(spark, wh).collect()}
+    assert got == {(DAY, "search"): (2, 1), (DAY, None): (1, 1), (second, "search"): (3, 2)}
+
+
 def test_forecast_of_a_steady_new_campaign_is_steady(spark):
     start = dt.datetime(2024, 3, 1, 12)
     rows = [(float(day * 10 + i), start + dt.timedelta(days=day), 1, DAY) for day in range(35) for i in range(10)]
