@@ -148,13 +148,22 @@ def test_long_pages_are_kept_whole():
     assert extraction.main_text("<article>" + "<div>" * 20_000 + "deep") == "deep"
 
 
+def slots_of_blocks(weights, blocks):
+    slots = {source: np.zeros(0, np.int64) for source in weights}
+    for x in mixing.schedule(weights, blocks):
+        assert x.first == len(slots[x.source])
+        turn, place = np.divmod(np.arange(x.blocks), len(x.slots))
+        slots[x.source] = np.r_[slots[x.source], x.begin + turn * x.period + x.slots[place]]
+    return slots
+
+
 @pytest.mark.parametrize("weights", [
-    {"a": 1.0, "b": 1.0, "c": 2.0}, {"a": 97.0, "b": 2.0, None: 1.0}, {"a": 3.0},
+    {"a": 1.0, "b": 1.0, "c": 2.0}, {"a": 31_415, "b": 4, None: 68_581}, {"a": 97.0, "b": 2.0, None: 1.0}, {"a": 3.0},
     {"hot": 9.5 ** 0.5} | {f"s{i}": 1.0 for i in range(19)}, {"a": 1.0, "b": 0.5 ** 0.5, "rare": 0.00028},
 ])
 def test_schedule_stays_within_one_block_of_the_weights(weights):
     count, total = 20_000, sum(weights.values())
-    slots = mixing.proportionate_slots(weights, dict.fromkeys(weights, count))
+    slots = slots_of_blocks(weights, dict.fromkeys(weights, count))
     assert sorted(s for each in slots.values() for s in each) == list(range(count * len(weights)))
     until = min(int(each[-1]) for each in slots.values()) + 1
     assert until >= count
@@ -164,7 +173,7 @@ def test_schedule_stays_within_one_block_of_the_weights(weights):
 
 
 def test_sources_that_last_longer_go_on_in_proportion():
-    slots = mixing.proportionate_slots({"a": 1.0, "b": 1.0, "c": 3.0}, {"a": 5, "b": 100, "c": 300})
+    slots = slots_of_blocks({"a": 1.0, "b": 1.0, "c": 3.0}, {"a": 5, "b": 100, "c": 300})
     first = int(slots["a"][-1]) + 1
     for source, share in (("b", 0.25), ("c", 0.75)):
         later = slots[source][slots[source] >= first] - first
@@ -172,13 +181,20 @@ def test_sources_that_last_longer_go_on_in_proportion():
         assert np.abs(placed - np.arange(300) * share).max() < 1
 
 
+def test_a_schedule_of_billions_of_blocks_is_short():
+    weights, blocks = {"a": 70_000, "b": 29_999, "c": 1}, {"a": 3_000_000_000, "b": 50, "c": 20_000}
+    found = mixing.schedule(weights, blocks)
+    assert sum(len(x.slots) for x in found) < 300_000
+    assert {s: sum(x.blocks for x in found if x.source == s) for s in weights} == blocks
+
+
 def test_mix_keeps_all_rows_and_the_weights(spark):
     rng = random.Random(8)
     rows = [(i, "w" * rng.randrange(50, 150), "abc"[min(i % 6, 2)], i) for i in range(3000)]
     rows += [(5000, None, "a", 1), (5001, "", None, 1), (5002, "x" * 9000, None, 1)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, mix_slot int")
     weights = {"a": 1.0, "b": 1.0, "c": 2.0, None: 0.01}
-    got = mixing.mix(docs, weights, block_chars=1000, period=100, bucket_docs=500).collect()
+    got = mixing.mix(docs, weights, block_chars=1000, part_slots=100, bucket_docs=500).collect()
     assert Counter(r.doc_id for r in got) == Counter(r[0] for r in rows)
     assert [(r.mix_slot, r.mix_start) for r in got] == sorted((r.mix_slot, r.mix_start) for r in got)
     share = Counter()
@@ -186,6 +202,8 @@ def test_mix_keeps_all_rows_and_the_weights(spark):
         share[r.source] += len(r.text or "")
     assert share["c"] / share["a"] == pytest.approx(2, rel=0.1)
     assert share["b"] / share["a"] == pytest.approx(1, rel=0.1)
+    with pytest.raises(ValueError, match="without a weight"):
+        mixing.mix(docs, {"a": 1.0})
     assert mixing.mix(docs.limit(0), mixing.tempered_weights(docs.limit(0))).collect() == []
 
 
