@@ -46,33 +46,41 @@ def _numbered(repeats: Column) -> Column:
             x.bitwiseAND(F.lit(POSITIONS))))))
 
 
-def signature(text: Column, size: int = 64, shingle_words: int = 3, tuple_length: int = 2) -> Column:
+def signature(text: Column, size: int = 64, shingle_words: int = 3, tuple_length: int = 2, orders: int = 4) -> Column:
     """A text's Order MinHash signature: an array of ``size`` bigints below 65,536.
 
     Elements are word shingles with their occurrence number. Each entry of the signature
     takes the ``tuple_length`` smallest elements in an order of its own, puts them back in
     text order and hashes them together; so moved passages change it, not only changed
-    ones. The orders are rotations of one hashed order: the elements that follow the
-    entry's mark on a ring. ``size`` must be a power of two.
+    ones. Entries take turns among ``orders`` independently hashed orders; those that share
+    one start at marks of their own on it, as on a ring. More orders make the likeness of
+    short texts steadier and take longer. ``size`` and ``orders`` must be powers of two, and
+    ``orders`` smaller than ``size``.
 
     Words end at white space. A text with fewer words than a shingle is one element; null,
     empty and blank texts have no element and share one signature. Past 8 million words
     the text order of elements is no longer told apart.
     """
-    bits = size.bit_length() - 1
-    marks = F.array(*(F.lit((i - size // 2) << (64 - bits)).cast("bigint") for i in range(size)))
+    count = size // orders
+    bits = count.bit_length() - 1
+    marks = F.array(*(F.lit((i - count // 2) << (64 - bits)).cast("bigint") for i in range(count)))
 
     def elements(words: Column) -> Column:
-        count = F.when(F.size(words) == 0, 0).otherwise(F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        return F.transform(F.slice(words, 1, count), lambda word, i: _element(
+        shingles = F.when(F.size(words) == 0, 0).otherwise(F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
+        return F.transform(F.slice(words, 1, shingles), lambda word, i: _element(
             F.xxhash64(word, *(F.get(words, i + k) for k in range(1, shingle_words))),
             F.least(i + 1, F.lit(LAST_POSITION))))
 
-    def ring(items: Column) -> Column:
-        """Sorted elements and marks, with repeated shingles told apart."""
+    def told_apart(items: Column) -> Column:
+        """Sorted elements, the later ones of repeated shingles rehashed."""
         repeated = F.filter(items, lambda x, i: (i > 0) & _same_hash(x, F.get(items, i - 1)))
         return _once(repeated, lambda again: F.when(F.size(again) == 0, items).otherwise(
-            F.sort_array(F.concat(F.array_except(items, again), _numbered(again)))))
+            F.concat(F.array_except(items, again), _numbered(again))))
+
+    def ring(items: Column, order: Column) -> Column:
+        """Elements in one of the orders, with its marks."""
+        return F.sort_array(F.concat(marks, F.transform(items, lambda x: _element(
+            F.xxhash64(F.shiftrightunsigned(x, POSITION_BITS), order), x.bitwiseAND(F.lit(POSITIONS))))))
 
     def entries(items: Column) -> Column:
         behind = F.array_compact(F.transform(items, lambda x, i: F.when(
@@ -81,7 +89,7 @@ def signature(text: Column, size: int = 64, shingle_words: int = 3, tuple_length
         around = _once(ordered, lambda o: F.concat(o, F.slice(o, 1, tuple_length)))
         in_text_order = lambda x: F.shiftleft(x, 64 - POSITION_BITS).bitwiseOR(F.shiftrightunsigned(x, POSITION_BITS))
         hashes = F.lit((1 << (64 - POSITION_BITS)) - 1)
-        total = F.size(items) - size
+        total = F.size(items) - count
         return _once(around, lambda o: F.transform(behind, lambda place, mark: F.xxhash64(F.transform(
             F.sort_array(F.transform(
                 F.slice(o, F.when(place - mark >= total, 1).otherwise(place - mark + 1), F.least(total, F.lit(tuple_length))),
@@ -89,8 +97,9 @@ def signature(text: Column, size: int = 64, shingle_words: int = 3, tuple_length
             lambda x: x.bitwiseAND(hashes))).bitwiseAND(F.lit(0xFFFF))))
 
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
-    sorted_items = _once(words, lambda w: F.sort_array(F.concat(elements(w), marks)))
-    return _once(_once(sorted_items, ring), entries)
+    distinct = _once(_once(words, lambda w: F.sort_array(elements(w))), told_apart)
+    return _once(distinct, lambda items: F.flatten(F.transform(
+        F.array(*map(F.lit, range(orders))), lambda order: _once(ring(items, order), entries))))
 
 
 def as_text(entries: Column) -> Column:

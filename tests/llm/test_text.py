@@ -241,6 +241,18 @@ def test_likeness_follows_shared_and_ordered_shingles(spark):
     assert near[5, 6] < 0.7
 
 
+def test_half_edited_short_texts_share_entries(spark):
+    rng = random.Random(10)
+    words = [[f"w{rng.randrange(10**6)}" for _ in range(22)] for _ in range(400)]
+    rows = [" ".join(t) for text in words for t in (text, [*text[:12], *(f"v{rng.randrange(10**6)}" for _ in range(10))])]
+    pairs = texts(spark, rows).select(F.expr("doc_id div 2").alias("pair"), order_minhash.signature(F.col("text")).alias("s"))
+    near = pairs.groupBy("pair").agg(F.collect_list("s").alias("s")).select(
+        order_minhash.likeness(F.col("s")[0], F.col("s")[1]).alias("near"))
+    found = np.array([r.near for r in near.collect()])
+    assert found.mean() == pytest.approx((10 / 30) ** 2, abs=0.03)
+    assert (found == 0).mean() < 0.01
+
+
 def test_signatures_of_odd_texts(spark):
     rows = [None, "", " \n", "one", "one two", "a a a a a a", "a a a a a", "word " * 60_000]
     got = texts(spark, rows).select("doc_id", order_minhash.as_text(order_minhash.signature(F.col("text"))).alias("s")).collect()
