@@ -20,7 +20,7 @@ from daymark.functions.columns import date_lit
 from daymark.functions.tags import referer_host
 from daymark.operators.dedupe import latest_orders, latest_sessions
 from daymark.plans.metrics import with_outcomes
-from daymark.plans.warehouse import checkpoint_root
+from daymark.plans.warehouse import checkpoint_root, stored
 
 CATEGORIES = ["utm_source", "utm_campaign", "utm_content", "device_type", "referer_host", "hour", "weekday"]
 NUMBERS = ["repeat_f", "user_sessions_f", "no_user_f"]
@@ -75,10 +75,16 @@ def conversion_pipeline(slots: int = 1 << 14) -> Pipeline:
 
 
 def predict_session_conversion(session_feed: DataFrame, order_feed: DataFrame, cut: str = "2024-09-01") -> DataFrame:
-    """Train on sessions before ``cut`` whether a session leads to an order; score the rest."""
-    sessions = latest_sessions(session_feed)
-    outcomes = with_outcomes(sessions, latest_orders(order_feed))
-    feats = session_features(outcomes).withColumn("label", F.col("converted").cast("double"))
+    """Train on sessions before ``cut`` whether a session leads to an order; score the rest.
+
+    Training reads its sessions several times, so outcomes and features are each worked out
+    once and stored with only the columns that count.
+    """
+    outcomes = with_outcomes(latest_sessions(session_feed), latest_orders(order_feed)).select(
+        "website_session_id", "created_at", "user_id", "is_repeat_session", *CATEGORIES[:4], "http_referer",
+        F.col("converted").cast("double").alias("label"))
+    feats = stored(session_features(stored(outcomes, "session-outcomes")).select(
+        "website_session_id", "created_at", "label", *[f"{c}_cat" for c in CATEGORIES], *NUMBERS), "session-features")
     cut_ts = date_lit(cut).cast("timestamp_ntz")
     train = feats.where(F.col("created_at") < cut_ts)
     score = feats.where(F.col("created_at") >= cut_ts)

@@ -66,3 +66,8 @@ def test_scans_read_only_the_columns_they_need(spark):
     assert "ReadSchema: struct<utm_source:string>" in plan
     plan = plan_of(jobs.late_session_report(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<website_session_id:double,created_at:timestamp_ntz,file_date:date>" in plan
+
+
+def test_scores_come_from_features_stored_once(spark):
+    plan = plan_of(jobs.predict_session_conversion(spark, data_dir("sf0.001")))
+    assert "session_feed" not in plan and "order_feed" not in plan and "Exchange" not in plan
