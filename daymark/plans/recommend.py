@@ -15,6 +15,17 @@ DOUBT = 20.0
 NEIGHBOURS = 100
 
 
+def with_taste(bought: DataFrame) -> DataFrame:
+    """Each buyer's number of products, ``owned``, and ``taste``, which buyers of the same single product share.
+
+    Most buyers have one product. What goes with it is then worked out once, not for each of them.
+    """
+    single = (F.col("owned") == 1) & F.col("only").isNotNull()
+    return bought.groupBy("user_id").agg(F.count("*").alias("owned"), F.min("product_Id").alias("only")).select(
+        "user_id", "owned",
+        F.when(single, 2 * F.col("only").cast("bigint") + 1).otherwise(2 * F.col("user_id").cast("bigint")).alias("taste"))
+
+
 def recommend_products(order_feed: DataFrame, before="2024-09-01", count: int = 10) -> DataFrame:
     """``count`` products for each buyer that others ordered before a day and the buyer did not, best first.
 
@@ -24,13 +35,15 @@ def recommend_products(order_feed: DataFrame, before="2024-09-01", count: int =
     ``count`` products left, all of them are given. Orders from the day on are not used.
     """
     orders = latest_orders(order_feed).where((F.col("created_at") < date_lit(before)) & F.col("user_id").isNotNull())
-    own = orders.select("user_id", "product_Id").distinct()
-    popular = own.groupBy("product_Id").agg(F.count("*").alias("buyers"))
+    bought = orders.select("user_id", "product_Id").distinct()
+    popular = bought.groupBy("product_Id").agg(F.count("*").alias("buyers"))
+    shoppers = with_taste(bought)
+    own = bought.join(shoppers, "user_id").select("taste", "owned", "product_Id").distinct()
+    owned = own.select("taste", "owned").distinct()
     # One row per product: places among the best sellers.
     ranked = popular.withColumn("place", F.row_number().over(Window.orderBy(F.desc("buyers"), "product_Id")))
-    enough = own.groupBy("user_id").agg(F.count("*").alias("owned")).select(
-        "user_id", "owned", F.explode(F.sequence(F.lit(1), (F.col("owned") + count).cast("int"))).alias("place"))
-    best_sellers = enough.join(ranked, "place").select("user_id", "product_Id", F.lit(0.0).alias("more"))
+    enough = owned.select("taste", F.explode(F.sequence(F.lit(1), (F.col("owned") + count).cast("int"))).alias("place"))
+    best_sellers = enough.join(ranked, "place").select("taste", "product_Id", F.lit(0.0).alias("more"))
 
     pairs = products_bought_together(orders)
     expected = F.col("buyers_both") / F.col("lift")
@@ -39,13 +52,13 @@ def recommend_products(order_feed: DataFrame, before="2024-09-01", count: int =
         pairs.select(F.col("product_b"), F.col("product_a"), F.col("buyers_a"), more))
     closest = Window.partitionBy("bought").orderBy(F.desc(F.col("buyers") * (1 + F.col("more"))), "product_Id")
     links = links.withColumn("nearness", F.row_number().over(closest)).where(F.col("nearness") <= NEIGHBOURS)
-    related = own.withColumnRenamed("product_Id", "bought").join(links, "bought").select("user_id", "product_Id", "more")
+    related = own.withColumnRenamed("product_Id", "bought").join(links, "bought").select("taste", "product_Id", "more")
 
-    chosen = best_sellers.unionByName(related).groupBy("user_id", "product_Id").agg(F.sum("more").alias("more"))
-    owned = own.groupBy("user_id").agg(F.count("*").alias("owned"))
+    chosen = best_sellers.unionByName(related).groupBy("taste", "product_Id").agg(F.sum("more").alias("more"))
     scored = (
-        chosen.join(own, ["user_id", "product_Id"], "left_anti").join(popular, "product_Id").join(owned, "user_id")
+        chosen.join(own, ["taste", "product_Id"], "left_anti").join(popular, "product_Id").join(owned, "taste")
         .withColumn("score", F.col("buyers") * (1 + F.col("more") / F.col("owned")))
     )
-    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_Id")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("user_id", "rank", "product_Id")
+    best = Window.partitionBy("taste").orderBy(F.desc("score"), "product_Id")
+    choice = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
+    return shoppers.join(choice.select("taste", "rank", "product_Id"), "taste").select("user_id", "rank", "product_Id")

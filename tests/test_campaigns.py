@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark.feeds import SESSIONS
-from daymark.plans import anomalies, attribution, catalogue, jobs, kpis, reach
+from daymark.plans import anomalies, attribution, catalogue, jobs, kpis, reach, recommend
 from daymark.plans import metrics as M
 from daymark.plans import warehouse as W
 from tests.conftest import data_dir
@@ -240,3 +240,9 @@ def test_recommendations_are_new_to_the_buyer_and_worth_giving(spark, folder):
         plain += len(after[user] & set([p for p in best if p not in before[user]][:10]))
     print(folder, hits, plain)
     assert plain < 50 or hits >= 0.9 * plain
+
+
+def test_buyers_of_the_same_single_product_share_their_choice(spark):
+    bought = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, 7), (4, 8), (5, 7), (5, 8)], "user_id int, product_Id int")
+    taste = {r.user_id: r.taste for r in recommend.with_taste(bought).collect()}
+    assert taste[1] == taste[2] and len(set(taste.values())) == 4
