@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daymark.feeds import PRODUCT_PRICE, PRODUCTS, Feed
-from daymark.sources.files import CSV_OPTIONS, csv_schema, read_typed, typed_value
-
-DATE_IN_PATH = r"(\d{4}-\d{2}-\d{2})/[^/]*$"
+from daymark.sources.files import CSV_OPTIONS, csv_schema, folder_date, read_typed, typed_value
 
 
 def stream_schema(feed: Feed, with_price: bool = True) -> StructType:
@@ -53,7 +51,7 @@ def landing_stream(
 def _dated(df: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     return df.withColumns({
-        "file_date": F.to_date(F.regexp_extract(path, DATE_IN_PATH, 1)),
+        "file_date": folder_date(path),
         "file": path,
     }).drop("_metadata")
 
@@ -63,14 +61,12 @@ def batch_files(batch: DataFrame) -> list[str]:
     return sorted(unquote(r[0]) for r in batch.select("file").distinct().collect())
 
 
-def whole_folders(spark: SparkSession, feed: Feed, batch: DataFrame, file_format: str) -> DataFrame:
-    """All files that now lie in the folders of a micro-batch, with ``file_date``.
+def whole_folders(spark: SparkSession, feed: Feed, files: list[str], file_format: str) -> DataFrame:
+    """All files that now lie in the folders of a micro-batch's ``files``, with ``file_date``.
 
     A day's files may come in several micro-batches; whoever replaces a day needs all of them.
     """
-    folders = sorted({file.rsplit("/", 1)[0] for file in batch_files(batch)})
-    if not folders:
-        return batch.drop("file")
+    folders = sorted({file.rsplit("/", 1)[0] for file in files})
     rows = read_typed(spark, folders, stream_schema(feed), header=True, file_format=file_format)
     return _dated(rows).drop("file")
 

@@ -43,19 +43,20 @@ def ingest_new_fact_files(
     name = wh.table(feed.table)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = whole_folders(spark, feed, batch, file_format).persist()
-        try:
-            days = [r[0] for r in batch.select("file_date").distinct().collect() if r[0] is not None]
-            if not days:
-                return
-            accepted, rejects = L.split_fact_batch(feed, batch, by)
-            L.replace_fact_days(spark, name, L.fact_rows(feed, accepted, clock), days, feed.time_column, by)
-            rej = rejects.select(*feed.columns, "reject_reason", "file_date")
-            W.overwrite_partitions(spark, rej, _rejects_table(spark, wh, feed, rej))
-        finally:
-            batch.unpersist()
-
-    stream = landing_stream(spark, feed, landing_root, file_format, max_files_per_trigger)
+        files = batch_files(batch)
+        if not files:
+            return
+        landed = whole_folders(spark, feed, files, file_format)
+        days = [r[0] for r in landed.select("file_date").distinct().collect() if r[0] is not None]
+        if not days:
+            return
+        accepted, rejects = L.split_fact_batch(feed, landed, by)
+        L.replace_fact_days(spark, name, L.fact_rows(feed, accepted, clock), days, feed.time_column, by)
+        rej = rejects.select(*feed.columns, "reject_reason", "file_date")
+        W.overwrite_partitions(spark, rej, _rejects_table(spark, wh, feed, rej))
+
+    # Only the names of new files are needed: their folders are read as a whole.
+    stream = landing_stream(spark, feed, landing_root, file_format, max_files_per_trigger).select("file")
     run_available(stream.writeStream.foreachBatch(load), checkpoint)
 
 
@@ -82,7 +83,7 @@ def ingest_new_product_files(
             source, _ = L.dimension_source(rows, clock)
             L.upsert_dimension(spark, name, source)
 
-    stream = landing_stream(spark, PRODUCTS, landing_root, file_format, max_files_per_trigger)
+    stream = landing_stream(spark, PRODUCTS, landing_root, file_format, max_files_per_trigger).select("file")
     run_available(stream.writeStream.foreachBatch(apply), checkpoint)
 
 

@@ -12,6 +12,7 @@ from daymark.feeds import SESSIONS
 from daymark.functions.columns import on_day
 from daymark.plans import jobs
 from daymark.plans import warehouse as W
+from daymark.sources.landing import with_file_date
 from tests.conftest import data_dir
 
 
@@ -71,3 +72,11 @@ def test_scans_read_only_the_columns_they_need(spark):
 def test_scores_come_from_features_stored_once(spark):
     plan = plan_of(jobs.predict_session_conversion(spark, data_dir("sf0.001")))
     assert "session_feed" not in plan and "order_feed" not in plan and "Exchange" not in plan
+
+
+def test_file_dates_are_taken_without_a_pattern_search(spark, tmp_path):
+    for folder in ("2024-07-01", "file_date=2024-07-02"):
+        spark.range(2).write.parquet(f"{tmp_path}/{folder}")
+    rows = with_file_date(spark.read.parquet(f"{tmp_path}/2024-07-01", f"{tmp_path}/file_date=2024-07-02"))
+    assert sorted(str(r.file_date) for r in rows.collect()) == ["2024-07-01"] * 2 + ["2024-07-02"] * 2
+    assert "regexp" not in plan_of(rows)
