@@ -21,16 +21,28 @@ def inactive_visitors(landed: list[DataFrame], since) -> DataFrame:
     return last.where(F.col("last") < date_lit(since)).select("user_id")
 
 
-def marked(rows: DataFrame, visitors: DataFrame, sessions: DataFrame) -> DataFrame:
-    """``rows`` with ``erased``: they name one of the visitors, or nobody but one of the visitors' sessions."""
+def sessions_to_erase(landed: list[DataFrame], visitors: DataFrame) -> DataFrame:
+    """``website_session_id`` of the visitors' sessions that also stand in rows naming nobody."""
+    nameless = reduce(DataFrame.unionByName, [rows.where("user_id is null").select("website_session_id") for rows in landed])
+    named = reduce(DataFrame.unionByName, [rows.where("user_id is not null").select("user_id", "website_session_id") for rows in landed])
     return (
-        rows.join(visitors.select("user_id", F.lit(True).alias("named")), "user_id", "left")
-        .join(sessions.select(F.col("website_session_id").alias("theirs")),
-              F.col("user_id").isNull() & (F.col("website_session_id") == F.col("theirs")), "left")
-        .select(*(F.col(f"`{c}`") for c in rows.columns), (F.col("named").isNotNull() | F.col("theirs").isNotNull()).alias("erased"))
+        named.join(nameless.distinct(), "website_session_id", "left_semi")
+        .join(visitors, "user_id", "left_semi").select("website_session_id").distinct()
     )
 
 
+def marked(rows: DataFrame, visitors: DataFrame, sessions: DataFrame) -> DataFrame:
+    """``rows`` with ``erased``: they name one of the visitors, or nobody but one of the visitors' sessions.
+
+    Rows meet the visitors or the sessions, never both, so each is moved once.
+    """
+    parts = [
+        rows.where(which).join(keys.withColumn("found", F.lit(True)), keys.columns, "left")
+        .select(*(F.col(f"`{c}`") for c in rows.columns), F.col("found").isNotNull().alias("erased"))
+        for which, keys in (("user_id is not null", visitors), ("user_id is null", sessions))]
+    return parts[0].unionByName(parts[1])
+
+
 def erase_inactive_visitors(spark: SparkSession, wh: W.Warehouse, landing: dict[str, str], since) -> DataFrame:
     """Erases the rows of visitors unseen since a day, in the landing tables and in the facts of ``wh``.
 
@@ -44,8 +56,7 @@ def erase_inactive_visitors(spark: SparkSession, wh: W.Warehouse, landing: dict[
     W.checkpoint_root(spark)
     landed = {feed.label: spark.table(landing[feed.label]) for feed in FEEDS}
     visitors = inactive_visitors(list(landed.values()), since).checkpoint()
-    theirs = [rows.join(visitors, "user_id", "left_semi").select("website_session_id") for rows in landed.values()]
-    sessions = theirs[0].unionByName(theirs[1]).where("website_session_id is not null").distinct().checkpoint()
+    sessions = sessions_to_erase(list(landed.values()), visitors).checkpoint()
     counts = []
     for store, names in (("landing", landing), ("table", {feed.label: wh.table(feed.table) for feed in FEEDS})):
         for feed in FEEDS:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daymark.feeds import SESSIONS
 from daymark.functions.columns import on_day
-from daymark.plans import jobs
+from daymark.plans import erasure, jobs
 from daymark.plans import warehouse as W
 from daymark.sources.landing import with_file_date
 from tests.conftest import data_dir
@@ -74,6 +74,23 @@ def test_scores_come_from_features_stored_once(spark):
     assert "session_feed" not in plan and "order_feed" not in plan and "Exchange" not in plan
 
 
+def test_erasing_moves_each_row_once(spark):
+    feed = spark.read.parquet(f"{data_dir('sf0.001')}/session_feed.parquet")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = plan_of(erasure.marked(feed, feed.select("user_id").limit(5), feed.select("website_session_id").limit(5)))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    moved = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    keys = [line for line in moved if "website_session_id" in line]
+    assert len(moved) == 4 and len(keys) == 2
+    assert "isnull(user_id" in plan and "isnotnull(user_id" in plan
+
+
 def test_file_dates_are_taken_without_a_pattern_search(spark, tmp_path):
     for folder in ("2024-07-01", "file_date=2024-07-02"):
         spark.range(2).write.parquet(f"{tmp_path}/{folder}")
